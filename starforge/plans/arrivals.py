@@ -24,6 +24,7 @@ from starforge.operators.quality import (
     union_reports,
 )
 from starforge.sources.readers import ingest_sas
+from starforge.sources.sinks import write_partitioned
 
 # Section names and the markers that open them in the label description file.
 SECTION_MARKERS = [
@@ -245,8 +246,7 @@ def write_snowflake(tables: dict[str, DataFrame], out: str) -> dict[str, DataFra
     spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
         if name == "fact_arrivals":
-            df.repartition("us_address_state_code").write.mode("overwrite") \
-                .partitionBy("us_address_state_code").parquet(f"{out}/{name}")
+            write_partitioned(df, f"{out}/{name}", ["us_address_state_code"])
         else:
             df.write.mode("overwrite").parquet(f"{out}/{name}")
     written = {name: spark.read.parquet(f"{out}/{name}") for name in tables}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.operators.quality import check_has_rows, raise_on_failure
+from starforge.sources.sinks import write_partitioned
 
 TRIP_SCHEMA = T.StructType([
     T.StructField("trip_id", T.LongType()),
@@ -123,8 +124,7 @@ def _load_periods(trips: DataFrame, periods: list[tuple[int, int]], out: str) ->
     parts = F.regexp_extract("source_file", r"^trips/(\d+)/(\d+)/", 1)
     month = F.regexp_extract("source_file", r"^trips/(\d+)/(\d+)/", 2)
     rows = rows.withColumn("year", parts.cast("int")).withColumn("month", month.cast("int"))
-    (rows.select(*PERIOD_COLUMNS).repartition("year", "month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(out))
+    write_partitioned(rows.select(*PERIOD_COLUMNS), out, ["year", "month"], dynamic=True)
     stored = trips.sparkSession.read.schema(
         T.StructType(TRIP_SCHEMA.fields + [T.StructField("year", T.IntegerType()),
                                            T.StructField("month", T.IntegerType())])).parquet(out)
