@@ -49,11 +49,14 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence,
     """One row per key: the first (or last) row in ``order``.
 
     Ordering structs compare field by field with NULLs first, so string column
-    names order ascending, NULLs first.
+    names order ascending, NULLs first.  Rows tied on ``order`` are decided by
+    their values (smallest for the first row, largest for the last), so the
+    winner never depends on how the rows were partitioned.
     """
     values = [c for c in (values or df.columns) if c not in key]
     pick = F.max_by if last else F.min_by
-    agg = pick(F.struct(*_cols(values)), _order_struct(order)).alias("_row")
+    row = F.struct(*_cols(values))
+    agg = pick(row, F.struct(_order_struct(order).alias("o"), row.alias("v"))).alias("_row")
     return df.groupBy(*_cols(key)).agg(agg).select(*_cols(key), "_row.*")
 
 
@@ -97,9 +100,10 @@ def upsert_columns(target: DataFrame | None, incoming: DataFrame, key: Sequence[
         tgt = target.select(*_cols(key), *_cols(keep), *_cols(update),
                             _null_order_struct(order, incoming, rank=0).alias("_ord"))
         frames = tgt.unionByName(inc)
+    first, latest = F.struct(*_cols(keep)), F.struct(*_cols(update))
     out = frames.groupBy(*_cols(key)).agg(
-        F.min_by(F.struct(*_cols(keep)), "_ord").alias("_first"),
-        F.max_by(F.struct(*_cols(update)), "_ord").alias("_last"),
+        F.min_by(first, F.struct(F.col("_ord"), first)).alias("_first"),
+        F.max_by(latest, F.struct(F.col("_ord"), latest)).alias("_last"),
     )
     return out.select(*_cols(key), "_first.*", "_last.*").select(*incoming.columns)
 
@@ -139,7 +143,8 @@ def upsert_last_write(target: DataFrame | None, incoming: DataFrame, key: Sequen
         tgt = target.select(*_cols(key), *_cols(values),
                             _null_order_struct(order, incoming, rank=0).alias("_ord"))
         frames = tgt.unionByName(inc)
-    out = frames.groupBy(*_cols(key)).agg(F.max_by(F.struct(*_cols(values)), "_ord").alias("_row"))
+    row = F.struct(*_cols(values))
+    out = frames.groupBy(*_cols(key)).agg(F.max_by(row, F.struct(F.col("_ord"), row)).alias("_row"))
     return out.select(*_cols(key), "_row.*")
 
 

@@ -14,7 +14,9 @@ USERS_AT_LATEST_PLAY_SQL = """
 SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
 FROM play_log WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''
 QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC NULLS LAST, sessionId DESC NULLS LAST,
-                                                         itemInSession DESC NULLS LAST) = 1
+                                                         itemInSession DESC NULLS LAST, firstName DESC NULLS LAST,
+                                                         lastName DESC NULLS LAST, gender DESC NULLS LAST,
+                                                         level DESC NULLS LAST) = 1
 """
 
 PLAY_START_TIMES_SQL = """
@@ -77,9 +79,11 @@ GROUP BY 1 HAVING count(*) > 1
 USERS_FIRST_NAMES_LAST_LEVEL_SQL = """
 WITH p AS (SELECT * FROM play_log WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''),
 f AS (SELECT userId, firstName, lastName, gender FROM p QUALIFY row_number() OVER (PARTITION BY userId
-        ORDER BY log_file NULLS FIRST, ts NULLS FIRST, sessionId NULLS FIRST, itemInSession NULLS FIRST) = 1),
+        ORDER BY log_file NULLS FIRST, ts NULLS FIRST, sessionId NULLS FIRST, itemInSession NULLS FIRST,
+                 firstName NULLS FIRST, lastName NULLS FIRST, gender NULLS FIRST) = 1),
 l AS (SELECT userId, level FROM p QUALIFY row_number() OVER (PARTITION BY userId
-        ORDER BY log_file DESC NULLS LAST, ts DESC NULLS LAST, sessionId DESC NULLS LAST, itemInSession DESC NULLS LAST) = 1)
+        ORDER BY log_file DESC NULLS LAST, ts DESC NULLS LAST, sessionId DESC NULLS LAST, itemInSession DESC NULLS LAST,
+                 level DESC NULLS LAST) = 1)
 SELECT f.userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
 FROM f JOIN l USING (userId)
 """
@@ -100,7 +104,8 @@ LISTENER_SONG_TITLES_SQL = _EXACT_MATCH + """,
 u AS (SELECT userId AS user_id, firstName AS first_name, lastName AS last_name
       FROM play_log WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''
       QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC NULLS LAST, sessionId DESC NULLS LAST,
-                                 itemInSession DESC NULLS LAST) = 1),
+                                 itemInSession DESC NULLS LAST, firstName DESC NULLS LAST, lastName DESC NULLS LAST,
+                                 gender DESC NULLS LAST, level DESC NULLS LAST) = 1),
 d AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog)
 SELECT u.first_name, u.last_name, d.title FROM f JOIN u ON f.user_id = u.user_id JOIN d ON f.song_id = d.song_id
 WHERE f.song_id IS NOT NULL
@@ -118,7 +123,8 @@ _LAST_BY_ARRIVAL = """ORDER BY log_file DESC NULLS LAST, ts DESC NULLS LAST, ses
 SONG_AT_SESSION_23_ITEM_2_SQL = f"""
 SELECT artist, song, CAST(length AS DECIMAL(18,5)) AS length FROM play_log
 WHERE artist IS NOT NULL AND artist <> '' AND sessionId = 23 AND itemInSession = 2
-QUALIFY row_number() OVER ({_LAST_BY_ARRIVAL}) = 1
+QUALIFY row_number() OVER ({_LAST_BY_ARRIVAL}, artist DESC NULLS LAST, song DESC NULLS LAST,
+                              CAST(length AS DECIMAL(18,5)) DESC NULLS LAST) = 1
 """
 
 USER_42_FIRST_SESSION_SQL = f"""
@@ -126,7 +132,8 @@ WITH r AS (SELECT * FROM play_log WHERE artist IS NOT NULL AND artist <> ''
            AND TRY_CAST(userId AS INTEGER) = 42 AND regexp_matches(userId, '^[+-]?[0-9]+$')),
 s AS (SELECT * FROM r WHERE sessionId = (SELECT min(sessionId) FROM r))
 SELECT itemInSession AS item_in_session, artist, song, firstName AS first_name, lastName AS last_name
-FROM s QUALIFY row_number() OVER (PARTITION BY itemInSession {_LAST_BY_ARRIVAL}) = 1
+FROM s QUALIFY row_number() OVER (PARTITION BY itemInSession {_LAST_BY_ARRIVAL}, artist DESC NULLS LAST,
+                                   song DESC NULLS LAST, firstName DESC NULLS LAST, lastName DESC NULLS LAST) = 1
 ORDER BY item_in_session
 """
 
@@ -137,14 +144,16 @@ u AS (SELECT *, CAST(userId AS INTEGER) AS uid FROM r
       WHERE song = (SELECT song FROM t) AND regexp_matches(userId, '^[+-]?[0-9]+$')
         AND TRY_CAST(userId AS INTEGER) IS NOT NULL)
 SELECT uid AS user_id, firstName AS first_name, lastName AS last_name
-FROM u QUALIFY row_number() OVER (PARTITION BY uid {_LAST_BY_ARRIVAL}) = 1
+FROM u QUALIFY row_number() OVER (PARTITION BY uid {_LAST_BY_ARRIVAL}, firstName DESC NULLS LAST,
+                                   lastName DESC NULLS LAST) = 1
 """
 
 SESSION_ITEM_TABLE_SQL = f"""
 SELECT sessionId AS session_id, itemInSession AS item_in_session, artist, song,
        CAST(length AS DECIMAL(18,5)) AS length
 FROM play_log WHERE artist IS NOT NULL AND artist <> ''
-QUALIFY row_number() OVER (PARTITION BY sessionId, itemInSession {_LAST_BY_ARRIVAL}) = 1
+QUALIFY row_number() OVER (PARTITION BY sessionId, itemInSession {_LAST_BY_ARRIVAL}, artist DESC NULLS LAST,
+                           song DESC NULLS LAST, CAST(length AS DECIMAL(18,5)) DESC NULLS LAST) = 1
 """
 
 SONG_LINE_COUNTS_SQL = """
