@@ -257,8 +257,14 @@ def write_snowflake(tables: dict[str, DataFrame], out: str) -> dict[str, DataFra
 def arrivals_etl(raw: DataFrame, lines: DataFrame, demographics: DataFrame, airports: DataFrame,
                  out: str) -> dict[str, DataFrame]:
     """Extract, clean, write the eight tables, check what was written (raising
-    with every failure) and return the tables as read back."""
-    codes = code_tables(lines)
+    with every failure) and return the tables as read back.
+
+    The code tables are written once and read back, so the five code
+    dimensions and the fact do not each parse the label file again.
+    """
+    spark = lines.sparkSession
+    code_tables(lines).write.mode("overwrite").parquet(f"{out}/code_tables")
+    codes = spark.read.parquet(f"{out}/code_tables")
     dims = code_dimensions(codes)
     fact = fact_arrivals(clean_arrivals(raw), dims)
     tables = {"fact_arrivals": fact, **dims,

@@ -448,6 +448,11 @@ SOURCE_TABLES = ["play_log", "song_catalog", "bike_trips", "bike_stations", "arr
                  "city_demographics", "airport_codes", "access_lines", "shop_transactions", "forum_posts"]
 
 
+SOURCE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in SOURCE_TABLES]
+    + ["SELECT 'play_log:NextSong' AS table_name, count(*) AS n_rows FROM play_log WHERE page = 'NextSong'"])
+
+
 def run_source_row_counts(spark: SparkSession, base: str) -> DataFrame:
     """Rows per raw input table plus the plays in the log."""
     from functools import reduce
