@@ -632,6 +632,11 @@ def log_file_of_day(day: str, template: str = "log_data/{year}/{month}/{date}-ev
     return template.format(year=year, month=month, date=day)
 
 
+DAY_SONGPLAYS_SCHEMA = ("songplay_id string, start_time timestamp_ntz, user_id string, level string, "
+                        "song_id string, artist_id string, session_id int, location string, "
+                        "user_agent string, load_day string")
+
+
 def music_scheduled_load(log: DataFrame, catalog: DataFrame, day: str, out: str) -> DataFrame:
     """Load one day: stage that day's file, replace the day's hashed songplays,
     reload the dimensions and check row counts."""
@@ -653,10 +658,12 @@ def music_scheduled_load(log: DataFrame, catalog: DataFrame, day: str, out: str)
     }
     for name, df in dims.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
-    loaded = spark.read.parquet(f"{out}/songplays").where(F.col("load_day") == day).drop("load_day")
+    loaded = (spark.read.schema(DAY_SONGPLAYS_SCHEMA).parquet(f"{out}/songplays")
+              .where(F.col("load_day") == day).drop("load_day"))
     times = loaded.select("start_time").distinct().select("start_time", *time_parts(F.col("start_time")))
     times.write.mode("overwrite").parquet(f"{out}/time")
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in ("users", "songs", "artists", "time")}
+    written = {name: spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in dims.items()}
+    written["time"] = spark.read.schema(times.schema).parquet(f"{out}/time")
     raise_on_failure(check_has_rows({"staging_events": staged, "staging_songs": songs_staged,
                                      "songplays": loaded, **written}))
     return loaded.select("songplay_id", "start_time", "user_id", "level", "song_id", "artist_id",
