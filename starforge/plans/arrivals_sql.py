@@ -112,3 +112,36 @@ SELECT DISTINCT ident AS id, name AS airport_name, coalesce(iata_code, local_cod
        CASE WHEN contains(iso_region, '-') THEN split_part(iso_region, '-', 2) END AS state_code
 FROM airport_codes WHERE iso_country = 'US' AND coalesce(iata_code, local_code) IS NOT NULL
 """
+
+SNOWFLAKE_CHECKS_SQL = _CODES + """,
+airports AS (SELECT DISTINCT ident AS id, name AS airport_name, coalesce(iata_code, local_code) AS airport_code,
+                    CASE WHEN contains(iso_region, '-') THEN split_part(iso_region, '-', 2) END AS state_code
+             FROM airport_codes WHERE iso_country = 'US' AND coalesce(iata_code, local_code) IS NOT NULL),
+demo AS (SELECT DISTINCT city, state_code, total_population, foreign_born FROM city_demographics),
+counts(t, n) AS (
+  SELECT 'fact_arrivals', count(*) FROM fact UNION ALL
+  SELECT 'dim_countries', count(*) FROM countries UNION ALL
+  SELECT 'dim_ports', count(*) FROM ports UNION ALL
+  SELECT 'dim_modes', count(*) FROM codes WHERE section = 'mode' UNION ALL
+  SELECT 'dim_states', count(*) FROM codes WHERE section = 'state' UNION ALL
+  SELECT 'dim_visas', count(*) FROM codes WHERE section = 'visa' UNION ALL
+  SELECT 'dim_airports', count(*) FROM airports UNION ALL
+  SELECT 'dim_demographics', count(*) FROM demo),
+orphans(c, n) AS (
+  SELECT 'country_of_origin_code', count(*) FROM fact f
+    WHERE NOT EXISTS (SELECT 1 FROM countries d WHERE d.country_code = f.country_of_origin_code) UNION ALL
+  SELECT 'country_of_residence_code', count(*) FROM fact f
+    WHERE NOT EXISTS (SELECT 1 FROM countries d WHERE d.country_code = f.country_of_residence_code) UNION ALL
+  SELECT 'port_of_entry_code', count(*) FROM fact f
+    WHERE NOT EXISTS (SELECT 1 FROM ports d WHERE d.port_code = f.port_of_entry_code) UNION ALL
+  SELECT 'travel_mode_code', count(*) FROM fact f
+    WHERE NOT EXISTS (SELECT 1 FROM codes d WHERE d.section = 'mode' AND d.code = f.travel_mode_code) UNION ALL
+  SELECT 'us_address_state_code', count(*) FROM fact f
+    WHERE NOT EXISTS (SELECT 1 FROM codes d WHERE d.section = 'state' AND d.code = f.us_address_state_code) UNION ALL
+  SELECT 'visa_mode_code', count(*) FROM fact f
+    WHERE NOT EXISTS (SELECT 1 FROM codes d WHERE d.section = 'visa' AND d.code = f.visa_mode_code))
+SELECT 'has_rows' AS "check", t AS table_name, '' AS column_name, CAST(n AS BIGINT) AS observed,
+       CAST(1 AS BIGINT) AS expected, n >= 1 AS passed FROM counts
+UNION ALL
+SELECT 'foreign_key', 'fact_arrivals', c, CAST(n AS BIGINT), CAST(0 AS BIGINT), n = 0 FROM orphans
+"""

@@ -178,3 +178,40 @@ EVENTS_WITH_ARTIST_SQL = """
 SELECT artist, firstName, gender, itemInSession, lastName, length, level, location, sessionId, song, userId
 FROM play_log WHERE artist IS NOT NULL AND artist <> ''
 """
+
+STAR_CHECKS_SQL = _EXACT_MATCH + """,
+users AS (SELECT userId AS user_id FROM play_log WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> ''
+          GROUP BY userId),
+songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog),
+artists AS (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalog),
+times AS (SELECT DISTINCT epoch_ms(ts) AS start_time FROM play_log WHERE page = 'NextSong' AND ts IS NOT NULL),
+report("check", table_name, column_name, observed, expected) AS (
+  SELECT 'has_rows', 'songplays', '', (SELECT count(*) FROM f), 1 UNION ALL
+  SELECT 'has_rows', 'users', '', (SELECT count(*) FROM users), 1 UNION ALL
+  SELECT 'has_rows', 'songs', '', (SELECT count(*) FROM songs), 1 UNION ALL
+  SELECT 'has_rows', 'artists', '', (SELECT count(*) FROM artists), 1 UNION ALL
+  SELECT 'has_rows', 'time', '', (SELECT count(*) FROM times), 1 UNION ALL
+  SELECT 'not_null', 'songplays', 'start_time', (SELECT count(*) FROM f WHERE start_time IS NULL), 0 UNION ALL
+  SELECT 'not_null', 'users', 'user_id', (SELECT count(*) FROM users WHERE user_id IS NULL), 0 UNION ALL
+  SELECT 'not_null', 'songs', 'song_id', (SELECT count(*) FROM songs WHERE song_id IS NULL), 0 UNION ALL
+  SELECT 'not_null', 'artists', 'artist_id', (SELECT count(*) FROM artists WHERE artist_id IS NULL), 0 UNION ALL
+  SELECT 'unique', 'users', 'user_id',
+         (SELECT count(*) FROM (SELECT user_id FROM users GROUP BY 1 HAVING count(*) > 1)), 0 UNION ALL
+  SELECT 'unique', 'songs', 'song_id',
+         (SELECT count(*) FROM (SELECT song_id FROM songs GROUP BY 1 HAVING count(*) > 1)), 0 UNION ALL
+  SELECT 'unique', 'artists', 'artist_id',
+         (SELECT count(*) FROM (SELECT artist_id FROM artists GROUP BY 1 HAVING count(*) > 1)), 0 UNION ALL
+  SELECT 'unique', 'time', 'start_time',
+         (SELECT count(*) FROM (SELECT start_time FROM times GROUP BY 1 HAVING count(*) > 1)), 0 UNION ALL
+  SELECT 'foreign_key', 'songplays', 'user_id', (SELECT count(*) FROM f WHERE user_id IS NOT NULL
+         AND NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = f.user_id)), 0 UNION ALL
+  SELECT 'foreign_key', 'songplays', 'song_id', (SELECT count(*) FROM f WHERE song_id IS NOT NULL
+         AND NOT EXISTS (SELECT 1 FROM songs s WHERE s.song_id = f.song_id)), 0 UNION ALL
+  SELECT 'foreign_key', 'songplays', 'artist_id', (SELECT count(*) FROM f WHERE artist_id IS NOT NULL
+         AND NOT EXISTS (SELECT 1 FROM artists a WHERE a.artist_id = f.artist_id)), 0 UNION ALL
+  SELECT 'foreign_key', 'songplays', 'start_time', (SELECT count(*) FROM f WHERE start_time IS NOT NULL
+         AND NOT EXISTS (SELECT 1 FROM times t WHERE t.start_time = f.start_time)), 0)
+SELECT "check", table_name, column_name, CAST(observed AS BIGINT) AS observed, CAST(expected AS BIGINT) AS expected,
+       CASE WHEN "check" = 'has_rows' THEN observed >= expected ELSE observed = expected END AS passed
+FROM report
+"""
