@@ -165,3 +165,20 @@ def count_lines(lines: DataFrame, col: str = "value", out: str = "n") -> DataFra
     """Map-reduce count of identical whole lines (partial, then final hash aggregation)."""
     return lines.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(out))
 
+
+
+def lookup_by_key(table: DataFrame, clustering: Sequence[str] = (), **equals) -> DataFrame:
+    """Rows of a keyed table matching ``equals`` (a partition, a clustering
+    prefix or one row), in clustering order.  The equality filters are pushed
+    into the Parquet scan, where row-group statistics skip the rest."""
+    cond = F.lit(True)
+    for column, value in equals.items():
+        cond = cond & (F.col(column) == F.lit(value))
+    hit = table.where(cond)
+    return hit.orderBy(*clustering) if clustering else hit
+
+
+def sort_numeric_text(df: DataFrame, col: str, descending: bool = False) -> DataFrame:
+    """Order by the numeric value of a text column; unreadable values sort last."""
+    value = F.col(col).try_cast("long")
+    return df.orderBy(value.desc_nulls_last() if descending else value.asc_nulls_last())
