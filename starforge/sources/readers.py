@@ -173,24 +173,36 @@ def ingest_sas(spark: SparkSession, path: str, schema: T.StructType | str,
                chunk_rows: int = 100_000, sas_format: str | None = None) -> DataFrame:
     """SAS data files (XPORT or SAS7BDAT) as one table, parallel by file.
 
-    Files are listed with the ``binaryFile`` source, spread one per task, and
-    decoded inside the task by ``pandas.read_sas`` in chunks of ``chunk_rows``
-    rows, so no file ever passes through the driver.  Columns are matched to
-    ``schema`` by name, case-insensitively, as SAS stores upper-case names.
-    A file is limited to 2 GB by the ``binaryFile`` source.
+    Files are listed with the ``binaryFile`` source, spread over tasks by path,
+    and decoded inside the task by ``pandas.read_sas`` in chunks of
+    ``chunk_rows`` rows, so no file ever passes through the driver.  Columns
+    are matched to ``schema`` by name, case-insensitively, as SAS stores
+    upper-case names.  SAS has no NULL text: a missing value is blanks, so
+    trailing blanks are removed and empty text becomes NULL.  A file is
+    limited to 2 GB by the ``binaryFile`` source.  The task function carries
+    everything it needs, so executors only need pandas and pyspark.
     """
     target = _as_schema(schema)
     files = (spark.read.format("binaryFile").load(path)
              .select("path", "content"))
     files = files.repartition(spark.sparkContext.defaultParallelism, "path")
-
     names = [f.name for f in target.fields]
+    kinds = {f.name: ("text" if isinstance(f.dataType, T.StringType)
+                      else "float" if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else "int")
+             for f in target.fields}
 
     def decode(batches: Iterable):
         import io
 
         import pandas as pd
 
+        def text(v):
+            if v is None or (isinstance(v, float) and pd.isna(v)):
+                return None
+            v = v.decode("latin-1") if isinstance(v, bytes) else str(v)
+            v = v.rstrip(" ")
+            return v or None
+
         for batch in batches:
             for content, file_path in zip(batch["content"], batch["path"]):
                 fmt = sas_format
@@ -200,24 +212,16 @@ def ingest_sas(spark: SparkSession, path: str, schema: T.StructType | str,
                                      encoding="latin-1")
                 for chunk in reader:
                     chunk.columns = [str(c).lower() for c in chunk.columns]
-                    out = pd.DataFrame({n: chunk[n.lower()] if n.lower() in chunk.columns else None
-                                        for n in names})
-                    yield _fit_pandas(out, target)
+                    out = {}
+                    for n in names:
+                        col = chunk[n.lower()] if n.lower() in chunk.columns else pd.Series([None] * len(chunk))
+                        if kinds[n] == "text":
+                            out[n] = col.map(text).astype(object)
+                        elif kinds[n] == "float":
+                            out[n] = pd.to_numeric(col, errors="coerce").astype("float64")
+                        else:
+                            out[n] = pd.to_numeric(col, errors="coerce").astype("Int64")
+                    yield pd.DataFrame(out)
                 reader.close()
 
     return files.mapInPandas(decode, target)
-
-
-def _fit_pandas(frame, schema: T.StructType):
-    import pandas as pd
-
-    for field in schema.fields:
-        col = frame[field.name]
-        if isinstance(field.dataType, T.StringType):
-            frame[field.name] = col.map(lambda v: None if v is None or (isinstance(v, float) and pd.isna(v))
-                                        else (v.decode("latin-1") if isinstance(v, bytes) else str(v)))
-        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
-            frame[field.name] = pd.to_numeric(col, errors="coerce").astype("float64")
-        elif isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType)):
-            frame[field.name] = pd.to_numeric(col, errors="coerce").astype("Int64")
-    return frame
