@@ -182,3 +182,13 @@ def sort_numeric_text(df: DataFrame, col: str, descending: bool = False) -> Data
     """Order by the numeric value of a text column; unreadable values sort last."""
     value = F.col(col).try_cast("long")
     return df.orderBy(value.desc_nulls_last() if descending else value.asc_nulls_last())
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check counts the rows (one small job) so the broadcast is bounded by
+    a measured size; a larger table is returned unmarked and joins by shuffle.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -40,7 +40,7 @@ from starforge.operators.quality import (
     raise_on_failure,
     union_reports,
 )
-from starforge.operators.relational import describe_stats
+from starforge.operators.relational import broadcast_if_small, describe_stats
 from starforge.sources.sinks import describe_columns, reset_tables, write_csv, write_partitioned
 
 PLAY_LOG_SCHEMA = T.StructType([
@@ -189,23 +189,30 @@ def _play_columns(start_time: Column, user_id: Column | None = None) -> list[Col
     ]
 
 
-def match_exact(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_exact(events: DataFrame, catalog: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
     """Events left-joined to the distinct catalog songs on title, artist name
-    and exact duration; several matches give one row each."""
+    and exact duration; several matches give one row each.
+
+    With ``broadcast_rows`` the distinct songs are broadcast when a count shows
+    at most that many rows; otherwise the join shuffles both sides.
+    """
     songs = catalog.select("song_id", "artist_id", "title", "artist_name", "duration").distinct()
     songs = songs.select("song_id", "artist_id", F.col("title").alias("_title"),
                          F.col("artist_name").alias("_artist"), F.col("duration").alias("_duration"))
+    if broadcast_rows is not None:
+        songs = broadcast_if_small(songs, broadcast_rows)
     cond = ((events["song"] == songs["_title"]) & (events["artist"] == songs["_artist"])
             & (events["length"] == songs["_duration"]))
     return events.join(songs, cond, "left")
 
 
-def fact_plays(log: DataFrame, catalog: DataFrame, plays_only: bool = True) -> DataFrame:
+def fact_plays(log: DataFrame, catalog: DataFrame, plays_only: bool = True,
+               broadcast_rows: int | None = None) -> DataFrame:
     """Songplays: plays matched to the catalog on title, artist and exact
     duration, with a random play id and the year and month of the play."""
     events = plays(log) if plays_only else log
     start = epoch_ms_to_timestamp("ts")
-    joined = match_exact(events, catalog)
+    joined = match_exact(events, catalog, broadcast_rows)
     return joined.select(
         F.expr("uuid()").alias("songplay_id"),
         start.alias("start_time"),
@@ -626,6 +633,24 @@ def music_warehouse_etl(log: DataFrame, catalog: DataFrame, out: str,
     return result
 
 
+# Largest song table broadcast to the plays; beyond it the join shuffles.
+SONG_BROADCAST_ROWS = 2_000_000
+
+
+def plays_clustered_write(log: DataFrame, catalog: DataFrame, table: str, path: str,
+                          buckets: int = 16) -> DataFrame:
+    """Store songplays bucketed by user and sorted by start time, so joins on
+    the user and time-range reads need no shuffle; return the stored table.
+
+    The song dimension is broadcast to the plays behind a row-count check.
+    """
+    from starforge.operators.loads import write_clustered
+
+    rows = fact_plays(log, catalog, broadcast_rows=SONG_BROADCAST_ROWS).drop("songplay_id", "year", "month")
+    write_clustered(rows, table, ["user_id"], ["start_time"], buckets=buckets, path=path)
+    return log.sparkSession.table(table)
+
+
 def log_file_of_day(day: str, template: str = "log_data/{year}/{month}/{date}-events.json") -> str:
     """The name of the daily log file of ``day`` (``YYYY-MM-DD``)."""
     year, month, _ = day.split("-")

@@ -168,13 +168,9 @@ def run_music_rowstore_load(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_plays_clustered_write(spark: SparkSession, base: str) -> DataFrame:
-    from starforge.operators.loads import write_clustered
-
     out = work_path(spark, "plays_clustered")
     table = "plays_clustered_" + out.rsplit("-", 1)[-1]
-    rows = music.fact_plays(_log(spark, base), _catalog(spark, base)).drop("songplay_id", "year", "month")
-    write_clustered(rows, table, ["user_id"], ["start_time"], path=out)
-    return spark.table(table)
+    return music.plays_clustered_write(_log(spark, base), _catalog(spark, base), table, out)
 
 
 # ---------------------------------------------------------------- clickstream

@@ -58,3 +58,20 @@ def test_no_cartesian_product_or_python_rows(spark, base, name):
 def test_hot_user_running_count_is_split_by_bucket(spark, base):
     text = plan_text(clickstream.downgrade_phases(music.read_log(spark, base)))
     assert re.search(r"windowspecdefinition\(userId#\d+, _sx_b#\d+L?, ", text), text
+
+
+def test_clustered_plays_group_by_user_without_shuffle(spark, base, out):
+    table = "plays_clustered_shape_test"
+    stored = music.plays_clustered_write(music.read_log(spark, base), music.read_catalog(spark, base),
+                                         table, os.path.join(out, "clustered"))
+    text = plan_text(stored.groupBy("user_id").count())
+    assert "Exchange" not in text, text
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = music.fact_plays(music.read_log(spark, base), music.read_catalog(spark, base), broadcast_rows=10**6)
+        assert "BroadcastHashJoin" in plan_text(small)
+        large = music.fact_plays(music.read_log(spark, base), music.read_catalog(spark, base), broadcast_rows=1)
+        assert "BroadcastHashJoin" not in plan_text(large)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
