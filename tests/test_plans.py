@@ -300,3 +300,37 @@ def test_stream_load_restarts_without_loss_or_repeat(spark, out, music_data):
     batch = music.fact_plays(log, catalog).drop("songplay_id")
     assert first < final.count()
     assert rows(final.drop("log_file")) == rows(batch.select(final.drop("log_file").columns))
+
+
+def test_loads_are_rerunnable(spark, music_data, out):
+    log, catalog = music_data
+    first = music.music_warehouse_etl(log, catalog, f"{out}/wh1")
+    again = music.music_warehouse_etl(log, catalog, f"{out}/wh2",
+                                      previous={k: first[k] for k in ("users", "songs", "artists", "time")})
+    for name in ("users", "songs", "artists", "time"):
+        assert again[name].count() == first[name].count(), name
+    assert sorted(r["songplay_id"] for r in again["songplays"].collect()) == list(
+        range(1, again["songplays"].count() + 1))
+
+    lake = f"{out}/lake"
+    once = rows(music.music_lake_etl(log, catalog, lake).drop("songplay_id"))
+    twice = rows(music.music_lake_etl(log, catalog, lake).drop("songplay_id"))
+    assert once == twice
+
+    day = "2018-11-01"
+    sched = f"{out}/sched"
+    one = rows(music.music_scheduled_load(log, catalog, day, sched))
+    two = rows(music.music_scheduled_load(log, catalog, day, sched))
+    assert one == two and len(one) == 9  # the late Sunday play belongs to its file's day
+
+
+def test_quality_report_flags_orphans(spark, music_data, out):
+    log, catalog = music_data
+    music.music_lake_etl(log, catalog, f"{out}/lake")
+    star = music.read_lake_star(spark, f"{out}/lake")
+    report = {(r["check"], r["table_name"], r["column_name"]): (r["observed"], r["passed"])
+              for r in music.music_quality_report(star).collect()}
+    # the blank user's play has a user id ('') that the users table leaves out
+    assert report[("foreign_key", "songplays", "user_id")] == (1, False)
+    assert report[("has_rows", "songs", "")][1] is True
+    assert report[("unique", "time", "start_time")] == (0, True)
