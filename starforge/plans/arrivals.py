@@ -272,3 +272,14 @@ def arrivals_etl(raw: DataFrame, lines: DataFrame, demographics: DataFrame, airp
     written = write_snowflake(tables, out)
     raise_on_failure(arrivals_integrity_check(written))
     return written
+
+
+def arrivals_by_port_month(fact: DataFrame, ports: DataFrame) -> DataFrame:
+    """Arrivals per port name, year and month: the fact is counted per port
+    code first, so the join handles one row per code and month."""
+    per_code = fact.groupBy("port_of_entry_code", "year_of_entry", "month_of_entry").agg(
+        F.count(F.lit(1)).alias("_n"))
+    names = ports.select(F.col("port_code").alias("port_of_entry_code"), "port_name")
+    joined = per_code.join(names, "port_of_entry_code")
+    return joined.groupBy("port_name", "year_of_entry", "month_of_entry").agg(
+        F.sum("_n").cast("bigint").alias("arrivals"))

@@ -145,3 +145,9 @@ SELECT 'has_rows' AS "check", t AS table_name, '' AS column_name, CAST(n AS BIGI
 UNION ALL
 SELECT 'foreign_key', 'fact_arrivals', c, CAST(n AS BIGINT), CAST(0 AS BIGINT), n = 0 FROM orphans
 """
+
+ARRIVALS_PER_PORT_AND_MONTH_SQL = _CODES + """
+SELECT p.port_name, f.year_of_entry, f.month_of_entry, count(*) AS arrivals
+FROM fact f JOIN ports p ON f.port_of_entry_code = p.port_code
+GROUP BY 1, 2, 3
+"""

@@ -112,3 +112,27 @@ def songs_between_last_home_visits(log: DataFrame) -> DataFrame:
     )
     kept = per_user.where(F.col("_reached") & (F.col("_n") > 0))
     return kept.agg(F.avg("_n").cast("double").alias("avg_songs"))
+
+
+def daily_active_users(log: DataFrame) -> DataFrame:
+    """Per UTC day: distinct known users with any event, and those on the paid level."""
+    known = log.where(F.col("userId").isNotNull() & (F.col("userId") != "") & F.col("ts").isNotNull())
+    day = F.to_date(epoch_ms_to_timestamp("ts")).alias("day")
+    return (known.groupBy(day)
+            .agg(F.count_distinct("userId").alias("active_users"),
+                 F.count_distinct(F.when(F.col("level") == "paid", F.col("userId"))).alias("paid_users"))
+            .orderBy("day"))
+
+
+def session_summary(log: DataFrame) -> DataFrame:
+    """Per (user, session): first and last event time, events and plays.
+
+    One grouped aggregation, combined before the shuffle, so a user with a
+    large share of the log costs one partial row per task and session.
+    """
+    return log.groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id")).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("page") == "NextSong").alias("plays"),
+    )

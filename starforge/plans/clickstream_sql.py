@@ -75,3 +75,16 @@ SELECT avg(n)::DOUBLE AS avg_songs FROM (
   SELECT userId, count(*) AS n FROM p WHERE page = 'NextSong' AND phase = 1
     AND userId IN (SELECT userId FROM q) GROUP BY userId)
 """
+
+ACTIVE_AND_PAID_USERS_PER_DAY_SQL = """
+SELECT CAST(epoch_ms(ts) AS DATE) AS day, count(DISTINCT userId) AS active_users,
+       count(DISTINCT CASE WHEN level = 'paid' THEN userId END) AS paid_users
+FROM play_log WHERE userId IS NOT NULL AND userId <> '' AND ts IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+EVENTS_PER_USER_SESSION_SQL = """
+SELECT userId AS user_id, sessionId AS session_id, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM play_log GROUP BY 1, 2
+"""

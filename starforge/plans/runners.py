@@ -219,6 +219,14 @@ def run_songs_between_last_home_visits(spark: SparkSession, base: str) -> DataFr
     return clickstream.songs_between_last_home_visits(_log(spark, base))
 
 
+def run_daily_active_users(spark: SparkSession, base: str) -> DataFrame:
+    return clickstream.daily_active_users(_log(spark, base))
+
+
+def run_session_summary(spark: SparkSession, base: str) -> DataFrame:
+    return clickstream.session_summary(_log(spark, base))
+
+
 # ---------------------------------------------------------------- web log and text
 
 def _access(spark: SparkSession, base: str) -> DataFrame:
@@ -423,6 +431,10 @@ def run_busiest_airports(spark: SparkSession, base: str) -> DataFrame:
                                      airports)
 
 
+def run_arrivals_by_port_month(spark: SparkSession, base: str) -> DataFrame:
+    return arrivals.arrivals_by_port_month(_fact(spark, base), arrivals.dim_ports(_codes(spark, base)))
+
+
 def _arrivals_etl(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return arrivals.arrivals_etl(
         _raw_arrivals(spark, base), read_table(spark, base, "label_lines"),
