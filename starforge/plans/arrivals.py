@@ -183,8 +183,12 @@ def fact_arrivals(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def visitors_by_country(fact: DataFrame, countries: DataFrame) -> DataFrame:
-    joined = fact.join(countries, fact["country_of_residence_code"] == countries["country_code"])
-    return (joined.groupBy("country_name").agg(F.count(F.lit(1)).alias("visitors"))
+    """Arrivals per country of residence name; the fact is counted per code
+    first, so the join handles one row per code."""
+    per_code = fact.groupBy(F.col("country_of_residence_code").alias("country_code")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    joined = per_code.join(countries, "country_code")
+    return (joined.groupBy("country_name").agg(F.sum("_n").cast("bigint").alias("visitors"))
             .orderBy(F.col("visitors").desc()))
 
 

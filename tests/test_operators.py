@@ -159,3 +159,15 @@ def test_checks_report_every_failure(spark):
     with pytest.raises(QualityCheckError) as err:
         raise_on_failure(report)
     assert "has_rows empty" in str(err.value) and "not_null fact.k" in str(err.value)
+
+
+def test_sequence_key_splits_a_hot_group_of_equal_rows(spark):
+    # a third of the rows are identical in every ordering column
+    data = [(7, "hot")] * 300 + [(i, f"k{i}") for i in range(600)]
+    df = spark.createDataFrame(data, "a int, b string")
+    keyed = with_sequence_key(df, "id", ["a", "b"], partitions=8)
+    per_range = keyed.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r[1] for r in per_range) < 300
+    got = sorted((r["id"], r["a"], r["b"]) for r in keyed.collect())
+    assert [g[0] for g in got] == list(range(1, 901))
+    assert [(g[1], g[2]) for g in got] == sorted(data, key=lambda r: (r[0], r[1]))
