@@ -201,9 +201,16 @@ def match_exact(events: DataFrame, catalog: DataFrame, broadcast_rows: int | Non
                          F.col("artist_name").alias("_artist"), F.col("duration").alias("_duration"))
     if broadcast_rows is not None:
         songs = broadcast_if_small(songs, broadcast_rows)
-    cond = ((events["song"] == songs["_title"]) & (events["artist"] == songs["_artist"])
-            & (events["length"] == songs["_duration"]))
-    return events.join(songs, cond, "left")
+    keyed = F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull()
+    matchable = events.where(keyed)
+    cond = ((matchable["song"] == songs["_title"]) & (matchable["artist"] == songs["_artist"])
+            & (matchable["length"] == songs["_duration"]))
+    joined = matchable.join(songs, cond, "left").drop("_title", "_artist", "_duration")
+    # rows with a NULL key match nothing; they skip the shuffle instead of all
+    # landing on the reducer of the NULL key
+    missing = events.where(~keyed).withColumn("song_id", F.lit(None).cast("string")) \
+        .withColumn("artist_id", F.lit(None).cast("string"))
+    return joined.unionByName(missing)
 
 
 def fact_plays(log: DataFrame, catalog: DataFrame, plays_only: bool = True,

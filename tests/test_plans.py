@@ -76,6 +76,8 @@ def test_fact_plays_variants(music_data):
     exact = music.fact_plays(log, catalog)
     # two catalog songs match the exact plays, so each exact play gives two rows
     assert exact.count() == 2 * 2 + 1 + 1 + 2 + 1
+    # every event kept: the Home event has no song and joins nothing
+    assert music.fact_plays(log, catalog, plays_only=False).count() == exact.count() + 1
     lookup = music.fact_plays_lookup(log, catalog)
     assert lookup.count() == 6
     assert {r["song_id"] for r in lookup.where("user_id = '7'").collect()} == {"S0", None}
