@@ -17,19 +17,35 @@ ACCESS_LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 _TEXT_FIELDS = ["host", "client_identd", "user_id", "date_time", "method", "endpoint", "protocol"]
 
 
+# The same pattern with the date's inner whitespace captured on its own, so a
+# single replace can emit every field, newline-separated.  Only that one
+# whitespace character can itself be a newline; it is emitted last.
+_SPLIT_PATTERN = (r'(?s)^(\S+) (\S+) (\S+) \[([\w:/]+)(\s)([+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)" '
+                  r'(\d{3}) (\S+).*')
+_SPLIT_FIELDS = "$1\n$2\n$3\n$4\n$6\n$7\n$8\n$9\n$10\n$11\n$5"
+
+
 def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
     """Nine typed fields per line; a line that does not parse gets NULL fields
-    and ``parsed`` false.  A size of ``-`` becomes 0."""
+    and ``parsed`` false.  A size of ``-`` becomes 0.
+
+    Each line is matched twice (a test, then one replace that lays the fields
+    out separated by newlines) instead of once per field.
+    """
     v = F.col(col)
     ok = F.coalesce(v.rlike(ACCESS_LOG_PATTERN), F.lit(False))
-    fields = [F.when(ok, F.regexp_extract(v, ACCESS_LOG_PATTERN, i + 1)).alias(name)
-              for i, name in enumerate(_TEXT_FIELDS)]
-    status = F.when(ok, F.regexp_extract(v, ACCESS_LOG_PATTERN, 8).cast("int")).alias("response_code")
-    size_text = F.regexp_extract(v, ACCESS_LOG_PATTERN, 9)
+    parts = F.split(F.regexp_replace(v, _SPLIT_PATTERN, _SPLIT_FIELDS), "\n", -1)
+    space = F.when(F.size(parts) == 12, F.lit("\n")).otherwise(F.get(parts, 10))
+    date_time = F.concat(F.get(parts, 3), space, F.get(parts, 4))
+    fields = [F.get(parts, 0), F.get(parts, 1), F.get(parts, 2), date_time,
+              F.get(parts, 5), F.get(parts, 6), F.get(parts, 7)]
+    cols = [F.when(ok, f).alias(name) for f, name in zip(fields, _TEXT_FIELDS)]
+    status = F.when(ok, F.get(parts, 8).cast("int")).alias("response_code")
+    size_text = F.get(parts, 9)
     size = F.when(ok, F.when(size_text == "-", F.lit(0).cast("bigint"))
                   .when(size_text.rlike(r"^[+-]?[0-9]+$"), size_text.try_cast("bigint"))
                   ).alias("content_size")
-    return lines.select(*fields, status, size, ok.alias("parsed"))
+    return lines.select(*cols, status, size, ok.alias("parsed"))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:

@@ -336,3 +336,20 @@ def test_quality_report_flags_orphans(spark, music_data, out):
     assert report[("foreign_key", "songplays", "user_id")] == (1, False)
     assert report[("has_rows", "songs", "")][1] is True
     assert report[("unique", "time", "start_time")] == (0, True)
+
+
+def test_access_log_single_pass_equals_field_by_field(spark):
+    # invented log lines, made up for the test: odd whitespace inside the date
+    lines = spark.createDataFrame([
+        ('h1 - - [28/Feb/1998:19:12:13\t-0500] "GET /a HTTP/1.0" 200 5',),
+        ('h2 - - [28/Feb/1998:19:12:13\n-0500] "GET /b" 301 - and more\nlines',),
+        ('h3 - - [28/Feb/1998:19:12:13 +0100] "GET /c  " 200 12x',),
+        ('h4 a b [x] "GET /d HTTP/1.0" 200 1',),
+    ], "value string")
+    got = [tuple(r) for r in weblog.parse_access_log(lines).collect()]
+    v = F.col("value")
+    ok = v.rlike(weblog.ACCESS_LOG_PATTERN)
+    want_cols = [F.when(ok, F.regexp_extract(v, weblog.ACCESS_LOG_PATTERN, i)) for i in range(1, 8)]
+    want = [tuple(r) for r in lines.select(*want_cols).collect()]
+    assert [g[:7] for g in got] == want
+    assert [g[7:] for g in got] == [(200, 5, True), (301, 0, True), (200, None, True), (None, None, False)]
