@@ -712,9 +712,10 @@ ROWSTORE_TABLES = {
 
 
 def music_rowstore_load(log: DataFrame, catalog: DataFrame, namespace: str,
-                        location: str | None = None) -> dict[str, DataFrame]:
-    """Recreate the keyed tables, then load songs and artists first-wins,
-    users by level upsert and one songplay per play."""
+                        location: str) -> dict[str, DataFrame]:
+    """Recreate the keyed tables empty (stored below ``location``), then load
+    songs and artists first-wins, users by level upsert and one songplay per
+    play."""
     spark = log.sparkSession
     reset_tables(spark, namespace, ROWSTORE_TABLES, location)
     loads = {
