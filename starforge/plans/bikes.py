@@ -123,7 +123,7 @@ def _load_periods(trips: DataFrame, periods: list[tuple[int, int]], out: str) ->
     rows = trips.where(F.col("source_file").isin(list(files)))
     parts = F.regexp_extract("source_file", r"^trips/(\d+)/(\d+)/", 1)
     month = F.regexp_extract("source_file", r"^trips/(\d+)/(\d+)/", 2)
-    rows = rows.withColumn("year", parts.cast("int")).withColumn("month", month.cast("int"))
+    rows = rows.withColumn("year", parts.try_cast("int")).withColumn("month", month.try_cast("int"))
     write_partitioned(rows.select(*PERIOD_COLUMNS), out, ["year", "month"], dynamic=True)
     stored = trips.sparkSession.read.schema(
         T.StructType(TRIP_SCHEMA.fields + [T.StructField("year", T.IntegerType()),
