@@ -30,22 +30,24 @@ def parse_access_log(lines: DataFrame, col: str = "value") -> DataFrame:
     and ``parsed`` false.  A size of ``-`` becomes 0.
 
     Each line is matched twice (a test, then one replace that lays the fields
-    out separated by newlines) instead of once per field.
+    out separated by newlines) instead of once per field.  The split fields
+    are computed in their own projection, so every field reads the same
+    array instead of repeating the replace.
     """
     v = F.col(col)
     ok = F.coalesce(v.rlike(ACCESS_LOG_PATTERN), F.lit(False))
-    parts = F.split(F.regexp_replace(v, _SPLIT_PATTERN, _SPLIT_FIELDS), "\n", -1)
-    space = F.when(F.size(parts) == 12, F.lit("\n")).otherwise(F.get(parts, 10))
-    date_time = F.concat(F.get(parts, 3), space, F.get(parts, 4))
-    fields = [F.get(parts, 0), F.get(parts, 1), F.get(parts, 2), date_time,
-              F.get(parts, 5), F.get(parts, 6), F.get(parts, 7)]
-    cols = [F.when(ok, f).alias(name) for f, name in zip(fields, _TEXT_FIELDS)]
-    status = F.when(ok, F.get(parts, 8).cast("int")).alias("response_code")
-    size_text = F.get(parts, 9)
-    size = F.when(ok, F.when(size_text == "-", F.lit(0).cast("bigint"))
-                  .when(size_text.rlike(r"^[+-]?[0-9]+$"), size_text.try_cast("bigint"))
-                  ).alias("content_size")
-    return lines.select(*cols, status, size, ok.alias("parsed"))
+    parts = F.when(ok, F.split(F.regexp_replace(v, _SPLIT_PATTERN, _SPLIT_FIELDS), "\n", -1))
+    staged = lines.select(ok.alias("_ok"), parts.alias("_parts"))
+    p = F.col("_parts")
+    space = F.when(F.size(p) == 12, F.lit("\n")).otherwise(F.get(p, 10))
+    date_time = F.concat(F.get(p, 3), space, F.get(p, 4))
+    fields = [F.get(p, 0), F.get(p, 1), F.get(p, 2), date_time, F.get(p, 5), F.get(p, 6), F.get(p, 7)]
+    cols = [f.alias(name) for f, name in zip(fields, _TEXT_FIELDS)]
+    status = F.get(p, 8).cast("int").alias("response_code")
+    size_text = F.get(p, 9)
+    size = (F.when(size_text == "-", F.lit(0).cast("bigint"))
+            .when(size_text.rlike(r"^[+-]?[0-9]+$"), size_text.try_cast("bigint"))).alias("content_size")
+    return staged.select(*cols, status, size, F.col("_ok").alias("parsed"))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:

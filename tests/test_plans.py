@@ -14,7 +14,6 @@ from starforge.plans import arrivals, bikes, clickstream, music, rentals, shop,
 from starforge.plans.music import CATALOG_SCHEMA, PLAY_LOG_SCHEMA
 from tests.helpers import rows
 
-MS = 1000
 NOV1 = 1541030400000  # 2018-11-01T00:00:00Z in epoch milliseconds
 
 
