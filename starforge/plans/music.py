@@ -35,6 +35,7 @@ from starforge.operators.quality import (
     ForeignKey,
     check_foreign_keys,
     check_has_rows,
+    check_not_empty,
     check_not_null,
     check_unique_key,
     raise_on_failure,
@@ -546,7 +547,7 @@ def music_lake_etl(log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
         else:
             df.write.mode("overwrite").parquet(path)
     written = read_lake_star(spark, out)
-    raise_on_failure(check_has_rows(written))
+    raise_on_failure(check_not_empty(written))
     return written["songplays"]
 
 
