@@ -426,7 +426,7 @@ def build_session_tables(log: DataFrame, out: str) -> dict[str, str]:
     """Write the merged rows as one CSV and the three keyed lookup tables."""
     merged = has_artist(log)
     consolidate_csv = f"{out}/event_datafile_new"
-    write_csv(consolidated_events(merged), consolidate_csv, quote_all=True, single_file=True)
+    write_csv(consolidated_events(merged), consolidate_csv, quote_all=True)
     paths = {
         "session_items": f"{out}/session_items",
         "user_sessions": f"{out}/user_sessions",
@@ -460,9 +460,13 @@ def consolidated_events(log: DataFrame) -> DataFrame:
 
 
 def consolidate_play_events(log: DataFrame, path: str) -> DataFrame:
-    """Write the rows with an artist as one CSV file, every field quoted."""
+    """Write the rows with an artist as one CSV dataset, every field quoted.
+
+    The dataset is written in parallel; each part file carries the header
+    line, so reading the folder with ``header=True`` gives back these rows.
+    """
     rows = consolidated_events(log)
-    write_csv(rows, path, quote_all=True, single_file=True)
+    write_csv(rows, path, quote_all=True)
     return rows
 
 
