@@ -215,3 +215,12 @@ SELECT "check", table_name, column_name, CAST(observed AS BIGINT) AS observed, C
        CASE WHEN "check" = 'has_rows' THEN observed >= expected ELSE observed = expected END AS passed
 FROM report
 """
+
+STAGED_EVENT_COLUMN_TYPES_SQL = """
+SELECT CAST(position AS INTEGER) AS position, column_name, data_type FROM (VALUES
+  (1, 'artist', 'string'), (2, 'auth', 'string'), (3, 'firstName', 'string'), (4, 'gender', 'string'),
+  (5, 'itemInSession', 'int'), (6, 'lastName', 'string'), (7, 'length', 'double'), (8, 'level', 'string'),
+  (9, 'location', 'string'), (10, 'method', 'string'), (11, 'page', 'string'), (12, 'registration', 'bigint'),
+  (13, 'sessionId', 'int'), (14, 'song', 'string'), (15, 'status', 'int'), (16, 'ts', 'bigint'),
+  (17, 'userAgent', 'string'), (18, 'userId', 'int')) AS t(position, column_name, data_type)
+"""
