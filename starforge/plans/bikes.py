@@ -8,7 +8,7 @@ and other periods stay untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,15 +45,29 @@ TRIP_FILE_TEMPLATE = "trips/{year}/{month}/trips.csv"
 
 def station_traffic(trips: DataFrame) -> DataFrame:
     """Departures and arrivals per station id and name; stations lacking
-    either are left out.  Counts are per id, whatever name a trip carries."""
-    departures = trips.groupBy(F.col("from_station_id").alias("station_id")).agg(
-        F.count(F.lit(1)).alias("num_departures"))
-    arrivals = trips.groupBy(F.col("to_station_id").alias("station_id")).agg(
-        F.count(F.lit(1)).alias("num_arrivals"))
-    names = trips.select(F.col("from_station_id").alias("station_id"),
-                         F.col("from_station_name").alias("station_name")).distinct()
-    return (names.join(departures, "station_id").join(arrivals, "station_id")
-            .select("station_id", "station_name", "num_departures", "num_arrivals"))
+    either are left out.  Counts are per id, whatever name a trip carries.
+
+    One scan: each trip gives a departure entry (start id and name) and an
+    arrival entry (end id), counted in one aggregation that is combined
+    before the shuffle; a window per station then totals its few rows.
+    """
+    ends = F.explode(F.array(
+        F.struct(F.col("from_station_id").alias("station_id"), F.col("from_station_name").alias("station_name"),
+                 F.lit(False).alias("arrival")),
+        F.struct(F.col("to_station_id").alias("station_id"), F.lit(None).cast("string").alias("station_name"),
+                 F.lit(True).alias("arrival")),
+    )).alias("e")
+    counts = (trips.select(ends).select("e.*")
+              .groupBy("station_id", "station_name", "arrival").agg(F.count(F.lit(1)).alias("n")))
+    station = Window.partitionBy("station_id")
+    totals = counts.select(
+        "station_id", "station_name", "arrival",
+        F.sum(F.when(~F.col("arrival"), F.col("n"))).over(station).cast("bigint").alias("num_departures"),
+        F.sum(F.when(F.col("arrival"), F.col("n"))).over(station).cast("bigint").alias("num_arrivals"),
+    )
+    kept = totals.where(~F.col("arrival") & F.col("station_id").isNotNull()
+                        & F.col("num_departures").isNotNull() & F.col("num_arrivals").isNotNull())
+    return kept.select("station_id", "station_name", "num_departures", "num_arrivals")
 
 
 def younger_riders(trips: DataFrame) -> DataFrame:

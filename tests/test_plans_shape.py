@@ -75,3 +75,8 @@ def test_clustered_plays_group_by_user_without_shuffle(spark, base, out):
         assert "BroadcastHashJoin" not in plan_text(large)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_station_traffic_scans_trips_once(spark, base):
+    text = plan_text(bikes.station_traffic(read_table(spark, base, "bike_trips")))
+    assert text.count("- Scan parquet") == 1, text
