@@ -39,10 +39,14 @@ def downgrade_phases(log: DataFrame) -> DataFrame:
 
 
 def pages_not_visited(log: DataFrame, user: str = "") -> DataFrame:
-    """Pages that ``user`` (by default the anonymous one) never opened."""
-    pages = log.where(F.col("page").isNotNull()).select("page").distinct()
-    seen = log.where(F.col("userId") == user).select("page").distinct()
-    return pages.join(seen, "page", "left_anti")
+    """Pages that ``user`` (by default the anonymous one) never opened.
+
+    One pass: each page is grouped once, with a flag for whether ``user``
+    opened it, instead of an anti join of two scans.
+    """
+    opened = F.coalesce(F.col("userId") == F.lit(user), F.lit(False))
+    pages = log.where(F.col("page").isNotNull()).groupBy("page").agg(F.max(opened).alias("_opened"))
+    return pages.where(~F.col("_opened")).select("page")
 
 
 def logged_out_with_id(log: DataFrame) -> DataFrame:
