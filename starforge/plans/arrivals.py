@@ -23,6 +23,7 @@ from starforge.operators.quality import (
     raise_on_failure,
     union_reports,
 )
+from starforge.operators.relational import broadcast_if_small
 from starforge.sources.readers import ingest_sas
 from starforge.sources.sinks import write_partitioned
 
@@ -35,6 +36,9 @@ SECTION_MARKERS = [
     ("visa", "I94VISA"),
 ]
 
+# Largest code table sent to every task by broadcast; beyond it joins shuffle.
+CODE_TABLE_BROADCAST_ROWS = 1_000_000
+
 # Placeholder labels rewritten to INVALID.
 COUNTRY_PLACEHOLDERS = r"^No Country.*|INVALID.*|Collapsed.*"
 PORT_PLACEHOLDERS = r"^No PORT Code.*|Collapsed.*"
@@ -163,17 +167,21 @@ def code_dimensions(codes: DataFrame) -> dict[str, DataFrame]:
 def fact_arrivals(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Cleaned arrivals whose six codes all resolve (inner joins, exact text).
 
-    Code tables come from a description file of bounded size, so they are
-    broadcast; the fact is never shuffled for these joins.
+    Code tables come from a description file and are small: each is
+    broadcast once a row count confirms it (then the fact is never shuffled
+    for these joins); a larger one joins by shuffle.
     """
-    countries = F.broadcast(dims["dim_countries"].select("country_code"))
+    def small(df: DataFrame) -> DataFrame:
+        return broadcast_if_small(df, CODE_TABLE_BROADCAST_ROWS)
+
+    countries = small(dims["dim_countries"].select("country_code"))
     joins = [
         ("country_of_origin_code", countries, "country_code"),
         ("country_of_residence_code", countries, "country_code"),
-        ("us_address_state_code", F.broadcast(dims["dim_states"].select("code")), "code"),
-        ("port_of_entry_code", F.broadcast(dims["dim_ports"].select("port_code")), "port_code"),
-        ("travel_mode_code", F.broadcast(dims["dim_modes"].select("code")), "code"),
-        ("visa_mode_code", F.broadcast(dims["dim_visas"].select("code")), "code"),
+        ("us_address_state_code", small(dims["dim_states"].select("code")), "code"),
+        ("port_of_entry_code", small(dims["dim_ports"].select("port_code")), "port_code"),
+        ("travel_mode_code", small(dims["dim_modes"].select("code")), "code"),
+        ("visa_mode_code", small(dims["dim_visas"].select("code")), "code"),
     ]
     out = clean
     for i, (col, dim, key) in enumerate(joins):
@@ -194,7 +202,8 @@ def visitors_by_country(fact: DataFrame, countries: DataFrame) -> DataFrame:
 
 def students_by_state(fact: DataFrame, visas: DataFrame) -> DataFrame:
     student = visas.where(F.col("label") == "Student").select(F.col("code").alias("_visa"))
-    joined = fact.join(F.broadcast(student), fact["visa_mode_code"] == F.col("_visa"))
+    student = broadcast_if_small(student, CODE_TABLE_BROADCAST_ROWS)
+    joined = fact.join(student, fact["visa_mode_code"] == F.col("_visa"))
     return (joined.groupBy("us_address_state_code").agg(F.count(F.lit(1)).alias("students"))
             .orderBy(F.col("students").desc()))
 
@@ -212,7 +221,8 @@ def students_vs_foreign_born(fact: DataFrame, visas: DataFrame, demographics: Da
 def busiest_airports(fact: DataFrame, modes: DataFrame, airports: DataFrame) -> DataFrame:
     """Air arrivals per airport name, port code matched to airport code."""
     air = modes.where(F.col("label") == "Air").select(F.col("code").alias("_mode"))
-    by_air = fact.join(F.broadcast(air), fact["travel_mode_code"] == F.col("_mode"))
+    air = broadcast_if_small(air, CODE_TABLE_BROADCAST_ROWS)
+    by_air = fact.join(air, fact["travel_mode_code"] == F.col("_mode"))
     per_port = by_air.groupBy("port_of_entry_code").agg(F.count(F.lit(1)).alias("_n"))
     joined = per_port.join(airports, per_port["port_of_entry_code"] == airports["airport_code"])
     return (joined.groupBy("airport_name").agg(F.sum("_n").cast("bigint").alias("visitors"))
