@@ -14,14 +14,6 @@ from starforge.operators.loads import first_per_key
 HOUR_MS = 3_600_000
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def lookup_first(left: DataFrame, right: DataFrame, on: Sequence[str], order: Sequence,
                  values: Sequence[str] | None = None) -> DataFrame:
     """Attach at most one ``right`` row (the first in ``order``) to each ``left`` row."""

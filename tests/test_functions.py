@@ -64,3 +64,34 @@ def test_lookup_and_numeric_sort(spark):
     assert [r["year"] for r in lookup_by_key(df, ["year"], artist="A").collect()] == [1965, 1970]
     sizes = spark.createDataFrame([("10",), ("9",), ("-",)], "s string")
     assert [r[0] for r in sort_numeric_text(sizes, "s", descending=True).collect()] == ["10", "9", "-"]
+
+
+def test_remaining_column_helpers(spark):
+    from starforge.functions import (
+        concat_text,
+        date_parts,
+        extract_pattern,
+        first_non_null,
+        lowercase,
+        replace_pattern,
+        split_tokens,
+    )
+
+    df = spark.createDataFrame([("Ab  C", None, dt.datetime(2018, 12, 31, 23, 5))], "t string, n string, ts timestamp_ntz")
+    r = df.select(lowercase("t"), split_tokens("t"), concat_text("t", "n"), first_non_null("n", "t"),
+                  replace_pattern("t", r"\s+", "_"), extract_pattern("t", r"^(\w+)", 1),
+                  extract_pattern("t", r"^(\d+)", 1), *[c.alias(k) for k, c in date_parts("ts").items()]).first()
+    assert tuple(r)[:7] == ("ab  c", ["Ab", "", "C"], None, "Ab  C", "Ab_C", "Ab", None)
+    assert tuple(r)[7:] == (23, 31, 1, 12, 4, 2018)
+
+
+def test_expectations_and_orphans(spark):
+    from starforge.operators.quality import ForeignKey, check_expectations, orphan_rows
+
+    counts = spark.createDataFrame([(5,)], "n long")
+    report = check_expectations([("row_count", "t", "", counts, 5), ("row_count", "u", "", counts, 6)])
+    assert [r["passed"] for r in report.collect()] == [True, False]
+    fact = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    dim = spark.createDataFrame([(1,)], "k int")
+    assert sorted(r["k"] for r in orphan_rows(fact, ForeignKey("k", dim, "k", nullable=True)).collect()) == [2]
+    assert len(orphan_rows(fact, ForeignKey("k", dim, "k")).collect()) == 2
