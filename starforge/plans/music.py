@@ -531,18 +531,33 @@ def staged_log_columns(staged: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- pipelines
 
-def music_lake_etl(log: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
+# Directory layout of each lake table.  Songs by year and artist give one
+# directory per artist-year, which suits lookups by artist but writes many
+# small files; pass a coarser layout (such as year only) for large catalogs.
+LAKE_LAYOUT = {
+    "songs": ["year", "artist_id"],
+    "artists": [],
+    "users": [],
+    "time": ["year", "month"],
+    "songplays": ["year", "month"],
+}
+
+
+def music_lake_etl(log: DataFrame, catalog: DataFrame, out: str,
+                   layout: dict[str, list[str]] | None = None) -> DataFrame:
     """Build the star as Parquet, check every table has rows, return songplays.
 
-    Reruns overwrite every table, so they add no rows.
+    Reruns overwrite every table, so they add no rows.  ``layout`` overrides
+    the partition columns of any table (see ``LAKE_LAYOUT``).
     """
     spark = log.sparkSession
+    by = {**LAKE_LAYOUT, **(layout or {})}
     tables = {
-        "songs": (dim_songs(catalog), ["year", "artist_id"]),
-        "artists": (dim_artists(catalog), []),
-        "users": (dim_users(log), []),
-        "time": (dim_time(log), ["year", "month"]),
-        "songplays": (fact_plays(log, catalog), ["year", "month"]),
+        "songs": (dim_songs(catalog), by["songs"]),
+        "artists": (dim_artists(catalog), by["artists"]),
+        "users": (dim_users(log), by["users"]),
+        "time": (dim_time(log), by["time"]),
+        "songplays": (fact_plays(log, catalog), by["songplays"]),
     }
     for name, (df, by) in tables.items():
         path = f"{out}/{name}"

@@ -352,3 +352,12 @@ def test_access_log_single_pass_equals_field_by_field(spark):
     want = [tuple(r) for r in lines.select(*want_cols).collect()]
     assert [g[:7] for g in got] == want
     assert [g[7:] for g in got] == [(200, 5, True), (301, 0, True), (200, None, True), (None, None, False)]
+
+
+def test_lake_layout_does_not_change_rows(spark, music_data, out):
+    log, catalog = music_data
+    music.music_lake_etl(log, catalog, f"{out}/fine")
+    music.music_lake_etl(log, catalog, f"{out}/coarse", layout={"songs": ["year"], "songplays": []})
+    fine, coarse = music.read_lake_star(spark, f"{out}/fine"), music.read_lake_star(spark, f"{out}/coarse")
+    assert rows(fine["songs"]) == rows(coarse["songs"])
+    assert rows(fine["songplays"].drop("songplay_id")) == rows(coarse["songplays"].drop("songplay_id"))
