@@ -80,3 +80,11 @@ def test_clustered_plays_group_by_user_without_shuffle(spark, base, out):
 def test_station_traffic_scans_trips_once(spark, base):
     text = plan_text(bikes.station_traffic(read_table(spark, base, "bike_trips")))
     assert text.count("- Scan parquet") == 1, text
+
+
+def test_songplays_scan_reads_only_needed_log_columns(spark, base):
+    text = plan_text(music.fact_plays(music.read_log(spark, base), music.read_catalog(spark, base)))
+    log_schema = re.search(r"ReadSchema: (struct<artist:string,[^\n]*)", text).group(1)
+    for unused in ("registration", "method", "status", "auth", "firstName", "log_file"):
+        assert f"{unused}:" not in log_schema, log_schema
+    assert "EqualTo(page,NextSong)" in text
