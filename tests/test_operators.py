@@ -171,3 +171,18 @@ def test_sequence_key_splits_a_hot_group_of_equal_rows(spark):
     got = sorted((r["id"], r["a"], r["b"]) for r in keyed.collect())
     assert [g[0] for g in got] == list(range(1, 901))
     assert [(g[1], g[2]) for g in got] == sorted(data, key=lambda r: (r[0], r[1]))
+
+
+def test_batched_loads_equal_one_load(spark):
+    rnd = random.Random(11)
+    data = [(f"k{rnd.randint(0, 30)}", rnd.randint(0, 1000), f"v{i}") for i in range(400)]
+    df = spark.createDataFrame(data, "k string, o int, v string")
+    whole = rows(insert_ignore(None, df, ["k"], ["o", "v"]))
+    first = insert_ignore(None, df.where("o < 500"), ["k"], ["o", "v"])
+    batched = insert_ignore(first, df.where("o >= 500"), ["k"], ["o", "v"])
+    assert rows(batched) == whole
+    assert rows(insert_ignore(batched, df, ["k"], ["o", "v"])) == whole
+    last_whole = rows(upsert_last_write(None, df, ["k"], ["o"]).drop("o"))
+    early = upsert_last_write(None, df.where("o < 500"), ["k"], ["o"])
+    late = upsert_last_write(early, df.where("o >= 500"), ["k"], ["o"])
+    assert rows(late.drop("o")) == last_whole
