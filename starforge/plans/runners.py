@@ -141,6 +141,7 @@ def run_session_query_tables(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_music_lake_etl(spark: SparkSession, base: str) -> DataFrame:
+    """Build, write and check the music star; return the songplays as written."""
     return music.music_lake_etl(_log(spark, base), _catalog(spark, base), work_path(spark, "music_lake"))
 
 
@@ -156,11 +157,13 @@ def run_music_warehouse_etl(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_music_scheduled_load(spark: SparkSession, base: str, day: str = "2018-11-15") -> DataFrame:
+    """Load one day's log file (by file name, late rows included) and return its songplays."""
     out = work_path(spark, "music_scheduled")
     return music.music_scheduled_load(_log(spark, base), _catalog(spark, base), day, out)
 
 
 def run_music_rowstore_load(spark: SparkSession, base: str) -> DataFrame:
+    """Recreate the keyed tables in a fresh namespace, load them and return the songplays."""
     out = work_path(spark, "music_rowstore")
     namespace = "rowstore_" + out.rsplit("-", 1)[-1]
     tables = music.music_rowstore_load(_log(spark, base), _catalog(spark, base), namespace, out)
@@ -353,11 +356,13 @@ def run_trip_duration_facts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_trips_month_load(spark: SparkSession, base: str, year: int = 2018, month: int = 6) -> DataFrame:
+    """Load one month's trip file into the month-partitioned table and return that month."""
     return bikes.trips_month_load(_trips(spark, base), year, month, work_path(spark, "trips_by_month"))
 
 
 def run_trips_backfill(spark: SparkSession, base: str, start: str = "2018-01",
                        end: str = "2018-12") -> DataFrame:
+    """Load every monthly trip file from ``start`` to ``end`` in one job and return those months."""
     return bikes.trips_backfill(_trips(spark, base), start, end, work_path(spark, "trips_by_month"))
 
 
