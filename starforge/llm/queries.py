@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import exact_copies, language, packing
+from starforge.llm import contamination, exact_copies, language, packing
 from starforge.llm.blocks import unlearned
 from starforge.session import read_table
 
@@ -30,3 +30,11 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
 def exact_document_copies(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the copy that stays for it; white space does not count."""
     return exact_copies.exact_copies(read_table(spark, base, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document that lie in a passage of ten words of a benchmark item."""
+    found = contamination.find_contamination(read_table(spark, base, "documents"),
+                                             read_table(spark, base, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items",
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
