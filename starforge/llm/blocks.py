@@ -186,3 +186,23 @@ def labelled_sample(df: DataFrame, label: str, per_label: int, doc_id: str = "do
     share = F.create_map(*[F.lit(x) for row in counts for x in (row[0], per_label / row[1])])
     part = F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) / float(1 << 30)
     return df.where(part < share[F.col(label)])
+
+
+def runs_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """The rows of each value of ``column``, where equal values follow each other."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(column).to_numpy(zero_copy_only=False)
+        if held and held[0].column(column)[0].as_py() != values[0]:
+            yield pa.concat_tables(held)
+            held = []
+        cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+            held.append(pa.Table.from_batches([batch.slice(first, last - first)]))
+            if last < len(values):
+                yield pa.concat_tables(held)
+                held = []
+    if held:
+        yield pa.concat_tables(held)

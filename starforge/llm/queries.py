@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import contamination, exact_copies, language, packing
+from starforge.llm import contamination, exact_copies, language, near_copies, packing
 from starforge.llm.blocks import unlearned
 from starforge.session import read_table
 
@@ -38,3 +38,8 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
                                              read_table(spark, base, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def near_document_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its class of near copies and the number of documents it is linked to."""
+    return near_copies.near_copies(read_table(spark, base, "documents"))
