@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import contamination, exact_copies, language, near_copies, packing
+from starforge.llm import contamination, exact_copies, language, near_copies, packing, repeated_lines
 from starforge.llm.blocks import unlearned
 from starforge.session import read_table
 
@@ -43,3 +43,8 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
 def near_document_copies(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its class of near copies and the number of documents it is linked to."""
     return near_copies.near_copies(read_table(spark, base, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without the passages that an earlier document has already."""
+    return repeated_lines.remove_repeated_lines(read_table(spark, base, "documents"))

@@ -1,0 +1,101 @@
+"""Removal of passages that repeat across documents, by hashing lines.
+
+Every line is reduced to its words and hashed. Of all lines with the same words
+the earliest stays: the one in the document with the smallest id, and there the
+first. The others are removed where they form a passage that is long enough.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starforge.llm.blocks import ALNUM, LOWER, Block, hash_spans, map_blocks, mix, send_package, settle, spans
+
+_NOT_BREAK = np.ones(256, dtype=bool)
+_NOT_BREAK[10] = False
+
+_REMOVED = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("first_id", pa.int64())])
+
+
+def _lines(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    """Lines with at least a word: their place, number, words and a 128-bit hash."""
+    for block in blocks:
+        data = LOWER[block.data]
+        starts, ends = spans(_NOT_BREAK[data], block.bounds)
+        word_starts, word_ends = spans(ALNUM[data], block.bounds)
+        words = hash_spans(data, word_starts, word_ends)
+        first, last = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
+        full = np.flatnonzero(last > first)
+        starts, ends, first, last = starts[full], ends[full], first[full], last[full]
+        doc = np.searchsorted(block.bounds, starts, "right") - 1
+        number = np.arange(len(doc)) - np.searchsorted(doc, doc)
+        points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        base = points[block.bounds[doc]]
+        yield pa.RecordBatch.from_arrays(
+            [block.rows.column("doc_id").take(pa.array(doc)), pa.array(number), pa.array(points[starts] - base),
+             pa.array(points[ends] - base), pa.array(last - first), pa.array(hash_spans(words, first, last).view(np.int64)),
+             pa.array(hash_spans(mix(words), first, last).view(np.int64))],
+            ["doc_id", "line", "start", "end", "n_words", "hash", "check"])
+
+
+def _without(text: str, removed: list[tuple[int, int]]) -> str:
+    """``text`` without the spans, each with the line break after it."""
+    kept, at = [], 0
+    for start, end in removed:
+        kept.append(text[at:start])
+        at = end + text.startswith("\n", end)
+    return "".join(kept) + text[at:]
+
+
+def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """Remove passages of ``docs`` (``doc_id`` and ``text``) that an earlier document has.
+
+    Lines are equal if their words are (runs of letters, digits and non-ASCII
+    characters, A-Z in lower case). Repeated lines that follow each other are a
+    passage; it is removed if it has at least ``min_words`` words, so headings
+    and short phrases that many texts share stay. ``min_words=1`` removes every
+    repeated line.
+
+    Returns a row per input row: ``doc_id``, the remaining ``text`` (null stays
+    null), ``removed`` and ``n_removed``, the number of removed characters
+    without line breaks. ``removed`` lists each line taken out: ``start`` and
+    ``end`` in characters of the original text and ``first_id``, the document
+    that keeps the line. Rows that repeat a ``doc_id`` are one document; rows with
+    a null one keep their text.
+    """
+    docs = docs.select("doc_id", "text")
+    send_package(docs.sparkSession)
+    lines = settle(map_blocks(docs.where("doc_id is not null"), _lines,
+                              "doc_id long, line long, start long, end long, n_words long, hash long, check long"))
+    same = ["hash", "check", "n_words"]
+    first = (lines.groupBy(*same).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").drop("n"))
+    repeated = (lines.join(first, same)
+                .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("line") != F.col("first.line")))
+                .groupBy("doc_id")
+                .agg(F.array_sort(F.collect_set(F.struct("line", "start", "end", "n_words",
+                                                         F.col("first.doc_id").alias("first_id")))).alias("lines")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, removed = [], []
+            for text, lines in zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist(), strict=True):
+                lines = lines or []
+                passage = np.cumsum([i == 0 or x["line"] != lines[i - 1]["line"] + 1 for i, x in enumerate(lines)])
+                words = np.bincount(passage.astype(int), [x["n_words"] for x in lines]) if lines else passage
+                out = [x for i, x in enumerate(lines) if words[int(passage[i])] >= min_words]
+                removed.append([{k: x[k] for k in ("start", "end", "first_id")} for x in out])
+                texts.append(text if text is None else _without(text, [(x["start"], x["end"]) for x in out]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.list_(_REMOVED)),
+                 pa.array([sum(x["end"] - x["start"] for x in r) for r in removed], pa.int64())],
+                ["doc_id", "text", "removed", "n_removed"])
+
+    return (docs.join(repeated, "doc_id", "left").select("doc_id", "text", "lines")
+            .mapInArrow(cut, "doc_id long, text string, "
+                             "removed array<struct<start:bigint,end:bigint,first_id:bigint>>, n_removed long"))
