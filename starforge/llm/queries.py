@@ -6,12 +6,14 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import contamination, exact_copies, language, near_copies, packing, repeated_lines
+from starforge.llm import contamination, exact_copies, language, near_copies, packing, repeated_lines, web_archives
 from starforge.llm.blocks import unlearned
-from starforge.session import read_table
+from starforge.session import read_table, work_path
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
@@ -48,3 +50,11 @@ def near_document_copies(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the passages that an earlier document has already."""
     return repeated_lines.remove_repeated_lines(read_table(spark, base, "documents"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """All pages written as WARC bundles to the shared folder, then read back from there."""
+    index = web_archives.write_archives(read_table(spark, base, "pages"), work_path(spark, "web-archives"),
+                                        datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return web_archives.read_archives(index).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
