@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import contamination, exact_copies, language, near_copies, packing, repeated_lines, web_archives
+from starforge.llm import contamination, exact_copies, language, near_copies, packing, page_text, repeated_lines, web_archives
 from starforge.llm.blocks import unlearned
 from starforge.session import read_table, work_path
 
@@ -58,3 +58,8 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
                                         datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
     return web_archives.read_archives(index).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page, without its site's template."""
+    return page_text.extract_text(read_table(spark, base, "pages"))
