@@ -11,7 +11,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import contamination, exact_copies, language, near_copies, packing, page_text, repeated_lines, web_archives
+from starforge.llm import (contamination, exact_copies, language, line_quality, near_copies, packing, page_text,
+                           repeated_lines, web_archives)
 from starforge.llm.blocks import unlearned
 from starforge.session import read_table, work_path
 
@@ -63,3 +64,11 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page, without its site's template."""
     return page_text.extract_text(read_table(spark, base, "pages"))
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    model = line_quality.fit_quality(docs, read_table(spark, base, "labels").where(~unlearned()))
+    return line_quality.score_quality(docs, model).select(
+        "doc_id", unlearned().alias("held_out"), "score", "predicted", "bad_lines", "lines")
