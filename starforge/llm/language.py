@@ -120,13 +120,13 @@ def fit_languages(training: DataFrame, text: str = "text", lang: str = "lang",
 
     Document frequencies cover every training row. The centres are fitted on
     about ``per_language`` rows of each language; each language is clustered in
-    a Spark task of its own. No training rows at all is an error.
+    a Spark task of its own. Without training rows the model knows no language.
     """
     training = training.select(F.col(text).alias("text"), F.col(lang).alias("lang"),
                                F.xxhash64(text).alias("_key")).where("text is not null and lang is not null")
     frequency, n = document_frequencies(training)
     if not n:
-        raise ValueError("there are no texts with a known language to learn from")
+        return LanguageModel([], np.zeros(0, int), np.zeros((0, WIDTH), np.float32), np.ones(WIDTH))
     idf = np.log((1 + n) / (1 + frequency)) + 0.1
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
@@ -151,7 +151,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     an empty one and a null one get the language ``und`` and score 0. A row is
     rejected if it is ``und`` or its cosine is under ``min_cosine``; the
     nearest language is still named. On equal cosines the language first in
-    alphabetical order wins. Columns of ``docs`` named like the three new ones
+    alphabetical order wins. A model that knows no language calls every text
+    ``und`` and rejects only those without a letter. Columns of ``docs`` named like the three new ones
     are replaced. ``with_text=False`` leaves the texts out of the result.
     """
     added = ["lang_pred", "score", "rejected"]
@@ -164,16 +165,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     def work(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         learned = shared.value
-        names = np.array([*learned.languages, UNDETERMINED], dtype=object)
+        names = np.array(learned.languages, dtype=object)
         for block in blocks:
             cosine = _vectors(_counts(block), learned.idf) @ learned.centres.T
+            known = lettered = has_letter(block)
+            if not learned.languages:
+                cosine, known = np.zeros((block.n, 1), np.float32), np.zeros(block.n, dtype=bool)
             nearest = cosine.argmax(axis=1)
-            known = has_letter(block)
             score = np.where(known, cosine[np.arange(block.n), nearest].clip(0, 1), 0).astype(float)
-            pred = names[np.where(known, learned.centre_language[nearest], len(names) - 1)]
+            pred = np.full(block.n, UNDETERMINED, dtype=object)
+            pred[known] = names[learned.centre_language[nearest[known]]]
             yield pa.RecordBatch.from_arrays(
                 [*[block.rows.column(c) for c in kept], pa.array(pred, pa.string()), pa.array(score),
-                 pa.array(~known | (score < min_cosine))],
+                 pa.array(~lettered | (known & (score < min_cosine)))],
                 [*kept, *added])
 
     return map_blocks(docs, work, StructType.fromJson(schema), text)

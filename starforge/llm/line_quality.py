@@ -169,8 +169,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000, max_line
     The field is fitted on about ``sample`` documents of at most ``max_lines``
     lines. Lines have no labels of their own: those of good documents count as
     good, those of bad ones first as bad, then as the last fit sees them, with
-    at least one bad line each. Rows without a label are left out; no labelled
-    row at all is an error.
+    at least one bad line each. Rows without a label are left out. Without any
+    labelled document every text scores 0.5.
     """
     labels = labels.where("quality is not null").select("doc_id", "quality", F.lit(0).alias("_all"))
 
@@ -188,7 +188,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000, max_line
     chosen = docs.where("text is not null").join(F.broadcast(labelled_sample(labels, "_all", sample)), "doc_id")
     rows = map_blocks(chosen, described, "quality int, features array<double>, chars array<double>").toArrow()
     if not len(rows):
-        raise ValueError("there are no labelled documents to learn from")
+        n = len(FEATURES)
+        return QualityModel(np.zeros(n), np.ones(n), np.zeros(3 * n + 1), np.zeros((2, 2)), (0.0, 0.0))
     quality = rows.column("quality").to_numpy()
     chars = rows.column("chars").combine_chunks()
     bounds = np.concatenate([[0], np.cumsum([len(c) for c in chars])])

@@ -11,8 +11,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import (contamination, exact_copies, language, line_quality, near_copies, packing, page_text,
-                           repeated_lines, web_archives)
+from starforge.llm import (contamination, exact_copies, language, language_model, line_quality, near_copies,
+                           packing, page_text, repeated_lines, web_archives)
 from starforge.llm.blocks import unlearned
 from starforge.session import read_table, work_path
 
@@ -72,3 +72,9 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
     model = line_quality.fit_quality(docs, read_table(spark, base, "labels").where(~unlearned()))
     return line_quality.score_quality(docs, model).select(
         "doc_id", unlearned().alias("held_out"), "score", "predicted", "bad_lines", "lines")
+
+
+def document_perplexity(spark: SparkSession, base: str) -> DataFrame:
+    """The probability of every document under a language model of four fifths of them."""
+    docs = read_table(spark, base, "documents").withColumn("held_out", unlearned(remainder=1))
+    return language_model.score_texts(docs)
