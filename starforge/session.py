@@ -78,3 +78,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder for the outputs of one job run."""
     return f"{checkpoint_root(spark)}/starforge-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`work_path` gave in this run and nothing reads any more."""
+    if "/starforge-work/" not in path:
+        raise ValueError(f"{path} is not a folder of this package's own work area")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
