@@ -11,7 +11,6 @@ owner gets a frequent word, so none gets much more than its share.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,7 +27,11 @@ from starforge.llm.restaurants import Hierarchy, Seating, Totals
 #: Bits of a word's hash.
 WORD_BITS = 62
 
-_MESSAGE = "owner long, docs array<long>, held array<boolean>, words binary, uses binary"
+#: ``chunk`` names the documents that a message is about. A chunk also sends one
+#: message with their ids, and counts of frequent words, under a negative owner.
+_MESSAGE = "owner long, chunk long, words binary, uses binary, docs array<long>"
+_MESSAGE_ARROW = pa.schema([("owner", pa.int64()), ("chunk", pa.int64()), ("words", pa.binary()),
+                            ("uses", pa.binary()), ("docs", pa.list_(pa.int64()))])
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +57,7 @@ def _in_context(words: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np
 
 
 def frequent_words(docs: DataFrame, n: int, sample: int) -> tuple[np.ndarray, float]:
-    """Hashes of the ``n`` most used words of about ``sample`` documents, and tokens per document there.
+    """Hashes of the ``n`` most used words of about ``sample`` documents, and other tokens per document.
 
     The choice only decides which words serve as contexts; all counts are exact.
     """
@@ -64,79 +67,82 @@ def frequent_words(docs: DataFrame, n: int, sample: int) -> tuple[np.ndarray, fl
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(times)], ["word", "n"])
 
     chosen = labelled_sample(docs.withColumn("_all", F.lit(0)), "_all", sample)
-    used = Counter(dict(map_blocks(chosen, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-                        .orderBy(F.desc("n"), "word").limit(n).collect()))
-    used[-1] = max(1, used[-1])
-    return np.sort(np.array(list(used))), sum(used.values()) / used[-1]
+    counts = settle(map_blocks(chosen, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    used = dict(counts.where("word != -1").orderBy(F.desc("n"), "word").limit(n).collect())
+    ends, others = counts.agg(F.coalesce(F.max(F.when(F.col("word") == -1, F.col("n"))), F.lit(1)),
+                              F.coalesce(F.sum(F.when(F.col("word") != -1, F.col("n"))), F.lit(0))).first()
+    return np.array([-1, *sorted(used)]), (others - sum(used.values())) / ends
+
+
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of numbers below 2**32, equal bytes of the values side by side, compressed."""
+    return zlib.compress(np.concatenate(columns).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(held: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(held), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def _messages(docs: DataFrame, frequent: np.ndarray, owners: int, most: int) -> DataFrame:
-    """Uses of words for their owners; counts of frequent words stand under negative owners."""
+    """Uses of words for their owners, from chunks of documents with about ``most`` of them."""
     contexts = len(frequent)
 
-    def sent(held: list[tuple], ids: list, unseen: list) -> Iterator[dict]:
+    def sent(chunk: int, held: list[tuple], ids: list, table: np.ndarray) -> pa.RecordBatch:
         word, context, doc = (np.concatenate(x) for x in zip(*held, strict=True))
         order = np.argsort(word, kind="stable")
         word, context, doc = word[order], context[order], doc[order]
         owner = (word >> (WORD_BITS - 31)) * owners >> 31
-        for part in np.split(np.arange(len(word)), np.flatnonzero(np.diff(owner)) + 1):
-            if len(part):
-                own, first = doc[part], np.flatnonzero(np.diff(word[part], prepend=-1))
-                names, at = np.unique(own, return_inverse=True)
-                uses = np.concatenate([np.diff(first, append=len(part)), context[part], at]).astype("<u4")
-                yield {"owner": int(owner[part[0]]), "docs": [ids[i] for i in names],
-                       "held": [unseen[i] for i in names], "words": golomb_encode(word[part][first]),
-                       "uses": zlib.compress(uses.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)}
+        cells, rows = np.flatnonzero(table), []
+        rows.append({"owner": -1 - chunk % owners, "chunk": chunk, "words": golomb_encode(cells),
+                     "uses": zlib.compress(table[cells].astype("<i8").tobytes(), 1), "docs": ids})
+        cuts = [0, *(np.flatnonzero(np.diff(owner)) + 1).tolist(), len(word)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if b > a:
+                first = np.flatnonzero(np.diff(word[a:b], prepend=-1))
+                rows.append({"owner": int(owner[a]), "chunk": chunk, "words": golomb_encode(word[a:b][first]),
+                             "uses": _packed(np.diff(first, append=b - a), context[a:b], doc[a:b]), "docs": None})
+        return pa.RecordBatch.from_pylist(rows, _MESSAGE_ARROW)
 
     def work(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(contexts * contexts, np.int64)
-        held, ids, unseen, size = [], [], [], 0
-        schema = pa.schema([("owner", pa.int64()), ("docs", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())),
-                            ("words", pa.binary()), ("uses", pa.binary())])
+        chunk = TaskContext.get().partitionId() << 24
+        table, held, ids, size = np.zeros(contexts * contexts, np.int64), [], [], 0
         for block in blocks:
             words, doc = _tokens(block)
             place, context = _in_context(words, frequent)
             away = np.array(block.rows.column("held").to_pylist(), dtype=bool)
-            seen = (place >= 0) & ~away[doc]
+            seen, rare = (place >= 0) & ~away[doc], place < 0
             table += np.bincount(context[seen] * contexts + place[seen], minlength=len(table))
-            rare = place < 0
-            held.append((words[rare], context[rare], doc[rare] + len(ids)))
+            held.append((words[rare], context[rare], (doc[rare] + len(ids)) * 2 + away[doc[rare]]))
             ids += block.rows.column("doc_id").to_pylist()
-            unseen += away.tolist()
             size += int(rare.sum())
             if size > most:
-                yield pa.RecordBatch.from_pylist(list(sent(held, ids, unseen)), schema)
-                held, ids, unseen, size = [], [], [], 0
-        if size:
-            yield pa.RecordBatch.from_pylist(list(sent(held, ids, unseen)), schema)
-        cells = np.flatnonzero(table)
-        yield pa.RecordBatch.from_pylist(
-            [{"owner": -1 - TaskContext.get().partitionId() % owners, "docs": [], "held": [],
-              "words": golomb_encode(cells), "uses": zlib.compress(table[cells].astype("<i8").tobytes(), 1)}], schema)
+                yield sent(chunk, held, ids, table)
+                chunk, table, held, ids, size = chunk + 1, np.zeros_like(table), [], [], 0
+        if held:
+            yield sent(chunk, held, ids, table)
 
     return map_blocks(docs, work, _MESSAGE)
 
 
 class _Owned:
-    """All uses of an owner's words: the pairs of word and context, and who uses them."""
+    """All uses of an owner's words: the pairs of word and context, and the documents that have them."""
 
     def __init__(self, rows: pa.Table, contexts: int):
         words = [golomb_decode(w) for w in rows.column("words").to_pylist()]
-        known, word = np.unique(np.concatenate(words), return_inverse=True)
-        keys, docs, held, self.ids, start = [], [], [], [], 0
-        for mine, uses, ids, away in zip(words, *(rows.column(c).to_pylist() for c in ("uses", "docs", "held")),
-                                         strict=True):
-            uses = np.frombuffer(zlib.decompress(uses), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-            n = (len(uses) - len(mine)) // 2
-            keys.append(np.repeat(word[start:start + len(mine)], uses[:len(mine)]) * contexts
-                        + uses[len(mine):len(mine) + n])
-            docs.append(uses[len(mine) + n:].astype(np.int64) + len(self.ids))
-            held.append(np.array(away, dtype=bool)[uses[len(mine) + n:]])
-            self.ids += ids
-            start += len(mine)
-        self.doc, away = np.concatenate(docs), np.concatenate(held)
-        pairs, self.pair = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(self.pair[~away], minlength=len(pairs))
+        known = np.unique(np.concatenate(words))
+        keys, docs = [], []
+        for mine, packed in zip(words, rows.column("uses").to_pylist(), strict=True):
+            uses = _unpacked(packed)
+            times, context, doc = np.split(uses, [len(mine), (len(uses) + len(mine)) // 2])
+            keys.append(np.repeat(np.searchsorted(known, mine), times) * contexts + context)
+            docs.append(doc)
+        self.chunks = rows.column("chunk").to_pylist()
+        self.bounds = np.cumsum([0, *[len(d) for d in docs]])
+        self.doc = np.concatenate(docs)
+        pairs, pair = np.unique(np.concatenate(keys), return_inverse=True)
+        del keys
+        self.pair = pair.astype(np.int32)
+        counts = np.bincount(self.pair[self.doc & 1 == 0], minlength=len(pairs))
         self.seating = Seating(counts, pairs % contexts, pairs // contexts, len(known))
 
 
@@ -154,7 +160,7 @@ def _discount(once: float, twice: float) -> float:
 
 
 def score_texts(docs: DataFrame, held_out: str = "held_out", contexts: int = 512, sweeps: int = 3,
-                burn_in: int = 1, sample: int = 2000, per_owner: int = 4_000_000, seed: int = 7) -> DataFrame:
+                burn_in: int = 1, sample: int = 2000, per_owner: int = 2_000_000, seed: int = 7) -> DataFrame:
     """Train on ``docs`` (``doc_id``, ``text``) without those marked ``held_out`` and score all of them.
 
     Tokens are runs without white space, A-Z in lower case, then one end per
@@ -172,9 +178,9 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", contexts: int = 512
     """
     send_package(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held"))
-    frequent, tokens_each = frequent_words(docs, contexts - 1, sample)
+    frequent, others = frequent_words(docs, contexts - 1, sample)
     contexts = len(frequent)
-    owners = max(12, int(np.ceil(docs.count() * tokens_each / per_owner)))
+    owners = max(12, int(np.ceil(docs.count() * others / per_owner)))
     messages = settle(_messages(docs, frequent, owners, per_owner).repartition(owners, "owner")
                       .sortWithinPartitions("owner"))
     owned = messages.where("owner >= 0")
@@ -237,21 +243,36 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", contexts: int = 512
         used = np.bincount(part.word, part.counts, part.words)[part.word]
         return used > 0, np.log10((used + 0.5) / (n + 0.5 * (types + 1))), np.log10(total / (sweeps - burn_in))
 
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
-    kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+    # Owners answer each chunk with sums by document; the chunk's own message has the ids.
+    answer = pa.schema([("chunk", pa.int64()), ("docs", pa.list_(pa.int64())), ("doc", pa.list_(pa.int32())),
+                        ("known", pa.list_(pa.int32())), ("base", pa.list_(pa.float64())),
+                        ("score", pa.list_(pa.float64()))])
 
-    def sums(ids: pa.Array, held: pa.Array, tokens: np.ndarray, doc: np.ndarray, pair: np.ndarray,
-             scores: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.RecordBatch:
-        known, base, score = (np.bincount(doc, x[pair], len(tokens)) for x in scores)
-        return pa.RecordBatch.from_arrays([ids, held, pa.array(tokens), pa.array(known.astype(np.int64)),
-                                           pa.array(base), pa.array(score)], names)
-
-    def score_owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in runs_of(batches, "owner"):
+            if part.column("owner")[0].as_py() < 0:
+                yield pa.RecordBatch.from_pylist(part.select(["chunk", "docs"]).to_pylist(), answer)
+                continue
             mine = _Owned(part, contexts)
-            yield sums(pa.array(mine.ids, pa.int64()), pa.nulls(len(mine.ids), pa.bool_()),
-                       np.zeros(len(mine.ids), np.int64), mine.doc, mine.pair,
-                       logs(mine.seating, part.column("owner")[0].as_py()))
+            scores = logs(mine.seating, part.column("owner")[0].as_py())
+            for chunk, a, b in zip(mine.chunks, mine.bounds[:-1], mine.bounds[1:], strict=True):
+                doc, at = np.unique(mine.doc[a:b] >> 1, return_inverse=True)
+                known, base, score = (np.bincount(at, x[mine.pair[a:b]], len(doc)) for x in scores)
+                yield pa.RecordBatch.from_pylist([{"chunk": chunk, "docs": None, "doc": doc, "known": known.astype(int),
+                                                   "base": base, "score": score}], answer)
+
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+    kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in runs_of(batches, "chunk"):
+            ids = next(d for d in part.column("docs").to_pylist() if d is not None)
+            doc, known, base, score = (np.concatenate([c.flatten().to_numpy() for c in part.column(name).chunks])
+                                       for name in ("doc", "known", "base", "score"))
+            known, base, score = (np.bincount(doc, x, len(ids)) for x in (known, base, score))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.nulls(len(ids), pa.bool_()), pa.array(np.zeros(len(ids), np.int64)),
+                 pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)], names)
 
     shared = docs.sparkSession.sparkContext.broadcast(logs(frequent_seating(), -1))
 
@@ -260,10 +281,17 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", contexts: int = 512
             words, doc = _tokens(block)
             place, context = _in_context(words, frequent)
             at = place >= 0
-            yield sums(block.rows.column("doc_id"), block.rows.column("held"), np.bincount(doc, minlength=block.n),
-                       doc[at], context[at] * contexts + place[at], shared.value)
-
-    return (map_blocks(docs, score_frequent, kinds).union(owned.mapInArrow(score_owned, kinds))
+            known, base, score = (np.bincount(doc[at], x[context[at] * contexts + place[at]], block.n)
+                                  for x in shared.value)
+            yield pa.RecordBatch.from_arrays(
+                [block.rows.column("doc_id"), block.rows.column("held"),
+                 pa.array(np.bincount(doc, minlength=block.n)), pa.array(known.astype(np.int64)),
+                 pa.array(base), pa.array(score)], names)
+
+    others = (messages.mapInArrow(answers, "chunk long, docs array<long>, doc array<int>, known array<int>, "
+                                           "base array<double>, score array<double>")
+              .repartition("chunk").sortWithinPartitions("chunk").mapInArrow(added, kinds))
+    return (map_blocks(docs, score_frequent, kinds).union(others)
             .groupBy("doc_id").agg(F.max("held_out").alias("held_out"),
                                    *[F.sum(c).alias(c) for c in names[2:]])
             .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(n)).cast("long").alias("train_tokens"),
