@@ -127,7 +127,8 @@ def fit_languages(training: DataFrame, text: str = "text", lang: str = "lang",
     frequency, n = document_frequencies(training)
     if not n:
         return LanguageModel([], np.zeros(0, int), np.zeros((0, WIDTH), np.float32), np.ones(WIDTH))
-    idf = np.log((1 + n) / (1 + frequency)) + 0.1
+    # The root keeps one mistyped word from outweighing a short text.
+    idf = np.sqrt(np.log((1 + n) / (1 + frequency)) + 0.1)
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
         batch = pa.RecordBatch.from_pandas(rows[["text"]], preserve_index=False)
@@ -144,7 +145,7 @@ def fit_languages(training: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
-                       min_cosine: float = 0.05, with_text: bool = True) -> DataFrame:
+                       min_cosine: float = 0.08, with_text: bool = True) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected`` to every row of ``docs``.
 
     ``score`` is the cosine to the nearest centre. A text without any letter,

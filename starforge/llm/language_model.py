@@ -272,7 +272,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", contexts: int = 512
             known, base, score = (np.bincount(doc, x, len(ids)) for x in (known, base, score))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.nulls(len(ids), pa.bool_()), pa.array(np.zeros(len(ids), np.int64)),
-                 pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)], names)
+                 pa.array(known.astype(np.int64)), pa.array(base, pa.float64()), pa.array(score, pa.float64())], names)
 
     shared = docs.sparkSession.sparkContext.broadcast(logs(frequent_seating(), -1))
 
@@ -286,7 +286,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", contexts: int = 512
             yield pa.RecordBatch.from_arrays(
                 [block.rows.column("doc_id"), block.rows.column("held"),
                  pa.array(np.bincount(doc, minlength=block.n)), pa.array(known.astype(np.int64)),
-                 pa.array(base), pa.array(score)], names)
+                 pa.array(base, pa.float64()), pa.array(score, pa.float64())], names)
 
     others = (messages.mapInArrow(answers, "chunk long, docs array<long>, doc array<int>, known array<int>, "
                                            "base array<double>, score array<double>")
