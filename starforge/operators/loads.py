@@ -7,8 +7,8 @@ results before the shuffle, so a key that holds a third of all rows costs one
 partial row per task rather than one task holding the whole group.
 
 Plain Parquet cannot merge in place, so the merges return the merged
-DataFrame; :func:`commit_table` writes it to a fresh location and the caller
-repoints readers, never overwriting a path that is being read.
+DataFrame; the caller writes it to a fresh location and repoints readers, never
+overwriting a path that is being read.
 """
 
 from __future__ import annotations
@@ -60,16 +60,6 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence,
     return df.groupBy(*_cols(key)).agg(agg).select(*_cols(key), "_row.*")
 
 
-def load_fact(df: DataFrame, table: str) -> None:
-    """Append a query result to ``table`` by column position; reruns append again."""
-    df.write.insertInto(table)
-
-
-def load_dimension(df: DataFrame, table: str, append_only: bool = False) -> None:
-    """Truncate and insert, or only append."""
-    df.write.insertInto(table, overwrite=not append_only)
-
-
 def insert_ignore(target: DataFrame | None, incoming: DataFrame, key: Sequence[str],
                   order: Sequence) -> DataFrame:
     """Keep every existing row; add the first incoming row of each new key.
@@ -148,47 +138,19 @@ def upsert_last_write(target: DataFrame | None, incoming: DataFrame, key: Sequen
     return out.select(*_cols(key), "_row.*")
 
 
-def build_query_table(df: DataFrame, partition_key: Sequence[str], clustering: Sequence[str],
-                      order: Sequence[str], path: str | None = None,
-                      partitions: int | None = None) -> DataFrame:
-    """One denormalised copy per access pattern, unique on its key.
-
-    The last row in ``order`` wins per (partition key, clustering) key.  When
-    ``path`` is given the table is written hash-distributed on the partition
-    key and sorted on the full key inside each file, so a lookup by key reads
-    one file and skips row groups by their min/max statistics.
-    """
-    key = list(partition_key) + list(clustering)
-    table = upsert_last_write(None, df, key, order)
-    if path is not None:
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        (table.repartition(n, *_cols(partition_key))
-         .sortWithinPartitions(*_cols(key))
-         .write.mode("overwrite").parquet(path))
-    return table
-
-
 def write_clustered(df: DataFrame, table: str, dist_key: Sequence[str], sort_key: Sequence[str],
-                    buckets: int = 16, path: str | None = None) -> str:
+                    buckets: int | None = None, path: str | None = None) -> str:
     """Store a table bucketed on ``dist_key`` and sorted on ``sort_key`` per bucket.
 
+    Rows are dealt out by bucket before writing, so a bucket is one file and not
+    one for each task.  Without ``buckets`` there are as many as shuffle partitions.
+
     Joins and aggregations on the bucket key read the table without a shuffle.
     """
-    writer = (df.write.mode("overwrite").format("parquet")
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = (df.repartition(buckets, *dist_key).write.mode("overwrite").format("parquet")
               .bucketBy(buckets, *dist_key).sortBy(*sort_key))
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
     return table
-
-
-def commit_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a merged table to ``path`` (a fresh location) and read it back."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-__all__ = [
-    "build_query_table", "commit_table", "first_per_key", "insert_ignore", "insert_missing",
-    "load_dimension", "load_fact", "upsert_columns", "upsert_last_write", "write_clustered",
-]

@@ -7,28 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.loads import first_per_key
-
 # Width of the time buckets that split a hot key's running sum, in the units
 # of the ordering column (one hour for epoch milliseconds).
 HOUR_MS = 3_600_000
 
 
-def lookup_first(left: DataFrame, right: DataFrame, on: Sequence[str], order: Sequence,
-                 values: Sequence[str] | None = None) -> DataFrame:
-    """Attach at most one ``right`` row (the first in ``order``) to each ``left`` row."""
-    reduced = first_per_key(right, on, order, values)
-    return left.join(reduced, list(on), "left")
-
-
-def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str], str]]) -> DataFrame:
-    """Join a fact to each dimension ``(dim, on, how)`` in turn."""
-    out = fact
-    for dim, on, how in dims:
-        out = out.join(dim, on, how)
-    return out
-
-
 def suffix_sum(df: DataFrame, by: Sequence[str], ts: str, value: Column, out: str,
                bucket: int = HOUR_MS) -> DataFrame:
     """``out`` = sum of ``value`` over the rows of the same ``by`` group whose
@@ -44,9 +27,9 @@ def suffix_sum(df: DataFrame, by: Sequence[str], ts: str, value: Column, out: st
     d = df.withColumn(b, F.floor(F.col(ts) / F.lit(bucket))).withColumn(
         v, F.when(F.col(ts).isNotNull(), value).otherwise(F.lit(0)))
     totals = d.where(F.col(ts).isNotNull()).groupBy(*by, b).agg(F.sum(v).alias("_sx_t"))
-    after = Window.partitionBy(*by).orderBy(b).rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy(*by).orderBy(F.col(b).desc()).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*by, b, F.coalesce(F.sum("_sx_t").over(after), F.lit(0)).alias(later))
-    frame = Window.partitionBy(*by, b).orderBy(ts).rangeBetween(0, Window.unboundedFollowing)
+    frame = Window.partitionBy(*by, b).orderBy(F.col(ts).desc()).rangeBetween(Window.unboundedPreceding, 0)
     d = d.withColumn(within, F.sum(v).over(frame))
     t = totals.select(*[F.col(c).alias(f"_sx_k_{c}") for c in (*by, b)], later)
     cond = None
@@ -71,7 +54,7 @@ def running_sum_rows_desc(df: DataFrame, by: Sequence[str], ts: str, tie_breaker
     low = F.lit(-(2 ** 62)).cast("bigint")
     d = df.withColumn(b, F.coalesce(F.floor(F.col(ts) / F.lit(bucket)), low)).withColumn(v, value)
     totals = d.groupBy(*by, b).agg(F.sum(v).alias("_rx_t"))
-    after = Window.partitionBy(*by).orderBy(b).rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy(*by).orderBy(F.col(b).desc()).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*by, b, F.coalesce(F.sum("_rx_t").over(after), F.lit(0)).alias(later))
     frame = (Window.partitionBy(*by, b).orderBy(F.col(ts).desc_nulls_last(), *tie_breakers)
              .rowsBetween(Window.unboundedPreceding, 0))
@@ -87,40 +70,12 @@ def running_sum_rows_desc(df: DataFrame, by: Sequence[str], ts: str, tie_breaker
             .drop(b, v, within, later, *[f"_rx_k_{c}" for c in (*by, b)]))
 
 
-def running_sum_range(df: DataFrame, by: Sequence[str], order: str, col: Column, out: str) -> DataFrame:
-    """Cumulative sum from newest to oldest where equal ``order`` values share
-    the sum: a plain ``RANGE`` window, for groups known to be small."""
-    w = Window.partitionBy(*by).orderBy(F.col(order).desc()).rangeBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(out, F.sum(col).over(w))
-
-
-def running_sum_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column], col: Column,
-                     out: str) -> DataFrame:
-    """The same cumulative sum over a ``ROWS`` frame; ``order`` must break ties."""
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(out, F.sum(col).over(w))
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows of an ordering (planned as a per-task top-k plus a merge)."""
-    return df.orderBy(*order).limit(k)
-
-
 def top_with_ties(df: DataFrame, col: str) -> DataFrame:
     """Every row whose ``col`` equals the maximum; the one-row maximum is broadcast."""
     peak = df.agg(F.max(col).alias("_peak"))
     return df.join(F.broadcast(peak), F.col(col) == F.col("_peak")).drop("_peak")
 
 
-def average_group_size(df: DataFrame, keys: Sequence[str], having: Column | None = None,
-                       out: str = "avg_size") -> DataFrame:
-    """Count rows per group, keep groups passing ``having``, average the counts."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
-    if having is not None:
-        counts = counts.where(having)
-    return counts.agg(F.avg("count").cast("double").alias(out))
-
-
 def olap_cube(star: DataFrame, dims: Sequence[str], measure: str, out: str = "revenue") -> DataFrame:
     """Sum ``measure`` per combination of dimension attributes (no subtotals)."""
     return star.groupBy(*dims).agg(F.sum(measure).alias(out))
@@ -153,12 +108,6 @@ def describe_stats(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def count_lines(lines: DataFrame, col: str = "value", out: str = "n") -> DataFrame:
-    """Map-reduce count of identical whole lines (partial, then final hash aggregation)."""
-    return lines.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(out))
-
-
-
 def lookup_by_key(table: DataFrame, clustering: Sequence[str] = (), **equals) -> DataFrame:
     """Rows of a keyed table matching ``equals`` (a partition, a clustering
     prefix or one row), in clustering order.  The equality filters are pushed
@@ -176,11 +125,12 @@ def sort_numeric_text(df: DataFrame, col: str, descending: bool = False) -> Data
     return df.orderBy(value.desc_nulls_last() if descending else value.asc_nulls_last())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def join_hot_key(rows: DataFrame, keyed: DataFrame, on: str, spread: Sequence[str], salts: int = 16) -> DataFrame:
+    """Inner join of many ``rows`` to a table with few rows per key.
 
-    The check counts the rows (one small job) so the broadcast is bounded by
-    a measured size; a larger table is returned unmarked and joins by shuffle.
+    Each row gets a salt from a hash of its ``spread`` columns, and each keyed row
+    is repeated for all salts, so the rows of one key go to up to ``salts`` tasks.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
+    copies = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [on, "_salt"]).drop("_salt")

@@ -23,7 +23,6 @@ from starforge.operators.quality import (
     raise_on_failure,
     union_reports,
 )
-from starforge.operators.relational import broadcast_if_small
 from starforge.sources.readers import ingest_sas
 from starforge.sources.sinks import write_partitioned
 
@@ -36,9 +35,6 @@ SECTION_MARKERS = [
     ("visa", "I94VISA"),
 ]
 
-# Largest code table sent to every task by broadcast; beyond it joins shuffle.
-CODE_TABLE_BROADCAST_ROWS = 1_000_000
-
 # Placeholder labels rewritten to INVALID.
 COUNTRY_PLACEHOLDERS = r"^No Country.*|INVALID.*|Collapsed.*"
 PORT_PLACEHOLDERS = r"^No PORT Code.*|Collapsed.*"
@@ -90,6 +86,13 @@ def code_tables(lines: DataFrame) -> DataFrame:
     )
 
 
+def stored_code_tables(lines: DataFrame, path: str) -> DataFrame:
+    """The code tables written once and read back, so that the jobs that join
+    them do not parse the label file for each join."""
+    code_tables(lines).write.mode("overwrite").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def section(codes: DataFrame, name: str) -> DataFrame:
     return codes.where(F.col("section") == name).select("code", "label")
 
@@ -167,21 +170,17 @@ def code_dimensions(codes: DataFrame) -> dict[str, DataFrame]:
 def fact_arrivals(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Cleaned arrivals whose six codes all resolve (inner joins, exact text).
 
-    Code tables come from a description file and are small: each is
-    broadcast once a row count confirms it (then the fact is never shuffled
-    for these joins); a larger one joins by shuffle.
+    Code tables read from storage have a known size, so Spark broadcasts the
+    small ones and the fact is not shuffled for them (see :func:`stored_code_tables`).
     """
-    def small(df: DataFrame) -> DataFrame:
-        return broadcast_if_small(df, CODE_TABLE_BROADCAST_ROWS)
-
-    countries = small(dims["dim_countries"].select("country_code"))
+    countries = dims["dim_countries"].select("country_code")
     joins = [
         ("country_of_origin_code", countries, "country_code"),
         ("country_of_residence_code", countries, "country_code"),
-        ("us_address_state_code", small(dims["dim_states"].select("code")), "code"),
-        ("port_of_entry_code", small(dims["dim_ports"].select("port_code")), "port_code"),
-        ("travel_mode_code", small(dims["dim_modes"].select("code")), "code"),
-        ("visa_mode_code", small(dims["dim_visas"].select("code")), "code"),
+        ("us_address_state_code", dims["dim_states"].select("code"), "code"),
+        ("port_of_entry_code", dims["dim_ports"].select("port_code"), "port_code"),
+        ("travel_mode_code", dims["dim_modes"].select("code"), "code"),
+        ("visa_mode_code", dims["dim_visas"].select("code"), "code"),
     ]
     out = clean
     for i, (col, dim, key) in enumerate(joins):
@@ -202,7 +201,6 @@ def visitors_by_country(fact: DataFrame, countries: DataFrame) -> DataFrame:
 
 def students_by_state(fact: DataFrame, visas: DataFrame) -> DataFrame:
     student = visas.where(F.col("label") == "Student").select(F.col("code").alias("_visa"))
-    student = broadcast_if_small(student, CODE_TABLE_BROADCAST_ROWS)
     joined = fact.join(student, fact["visa_mode_code"] == F.col("_visa"))
     return (joined.groupBy("us_address_state_code").agg(F.count(F.lit(1)).alias("students"))
             .orderBy(F.col("students").desc()))
@@ -221,7 +219,6 @@ def students_vs_foreign_born(fact: DataFrame, visas: DataFrame, demographics: Da
 def busiest_airports(fact: DataFrame, modes: DataFrame, airports: DataFrame) -> DataFrame:
     """Air arrivals per airport name, port code matched to airport code."""
     air = modes.where(F.col("label") == "Air").select(F.col("code").alias("_mode"))
-    air = broadcast_if_small(air, CODE_TABLE_BROADCAST_ROWS)
     by_air = fact.join(air, fact["travel_mode_code"] == F.col("_mode"))
     per_port = by_air.groupBy("port_of_entry_code").agg(F.count(F.lit(1)).alias("_n"))
     joined = per_port.join(airports, per_port["port_of_entry_code"] == airports["airport_code"])
@@ -263,27 +260,25 @@ def write_snowflake(tables: dict[str, DataFrame], out: str) -> dict[str, DataFra
             write_partitioned(df, f"{out}/{name}", ["us_address_state_code"])
         else:
             df.write.mode("overwrite").parquet(f"{out}/{name}")
-    written = {name: spark.read.parquet(f"{out}/{name}") for name in tables}
+    # With the schema of what was written, empty tables and numeric codes read back as they were.
+    written = {name: spark.read.schema(df.schema).parquet(f"{out}/{name}") for name, df in tables.items()}
     written["fact_arrivals"] = written["fact_arrivals"].select(*FACT_COLUMNS)
     return written
 
 
+def build_snowflake(raw: DataFrame, lines: DataFrame, demographics: DataFrame, airports: DataFrame,
+                    out: str) -> dict[str, DataFrame]:
+    """Extract, clean and write the eight tables; return them as read back, unchecked."""
+    dims = code_dimensions(stored_code_tables(lines, f"{out}/code_tables"))
+    fact = fact_arrivals(clean_arrivals(raw), dims)
+    return write_snowflake({"fact_arrivals": fact, **dims, "dim_airports": dim_airports(airports),
+                            "dim_demographics": dim_demographics(demographics)}, out)
+
+
 def arrivals_etl(raw: DataFrame, lines: DataFrame, demographics: DataFrame, airports: DataFrame,
                  out: str) -> dict[str, DataFrame]:
-    """Extract, clean, write the eight tables, check what was written (raising
-    with every failure) and return the tables as read back.
-
-    The code tables are written once and read back, so the five code
-    dimensions and the fact do not each parse the label file again.
-    """
-    spark = lines.sparkSession
-    code_tables(lines).write.mode("overwrite").parquet(f"{out}/code_tables")
-    codes = spark.read.parquet(f"{out}/code_tables")
-    dims = code_dimensions(codes)
-    fact = fact_arrivals(clean_arrivals(raw), dims)
-    tables = {"fact_arrivals": fact, **dims,
-              "dim_airports": dim_airports(airports), "dim_demographics": dim_demographics(demographics)}
-    written = write_snowflake(tables, out)
+    """Build the eight tables and check them, raising with every failure."""
+    written = build_snowflake(raw, lines, demographics, airports, out)
     raise_on_failure(arrivals_integrity_check(written))
     return written
 

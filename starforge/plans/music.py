@@ -41,7 +41,8 @@ from starforge.operators.quality import (
     raise_on_failure,
     union_reports,
 )
-from starforge.operators.relational import broadcast_if_small, describe_stats
+from starforge.operators.relational import describe_stats, join_hot_key
+from starforge.sources.readers import stage_json
 from starforge.sources.sinks import describe_columns, reset_tables, write_csv, write_partitioned
 
 PLAY_LOG_SCHEMA = T.StructType([
@@ -190,37 +191,31 @@ def _play_columns(start_time: Column, user_id: Column | None = None) -> list[Col
     ]
 
 
-def match_exact(events: DataFrame, catalog: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
+def match_exact(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Events left-joined to the distinct catalog songs on title, artist name
     and exact duration; several matches give one row each.
 
-    With ``broadcast_rows`` the distinct songs are broadcast when a count shows
-    at most that many rows; otherwise the join shuffles both sides.
+    An event that lacks one of the three matches nothing. It gets a join slot
+    from a hash, so that a shuffle spreads such events instead of sending all to
+    the task of the NULL key; the songs and all other events are in slot 0.
     """
     songs = catalog.select("song_id", "artist_id", "title", "artist_name", "duration").distinct()
     songs = songs.select("song_id", "artist_id", F.col("title").alias("_title"),
-                         F.col("artist_name").alias("_artist"), F.col("duration").alias("_duration"))
-    if broadcast_rows is not None:
-        songs = broadcast_if_small(songs, broadcast_rows)
+                         F.col("artist_name").alias("_artist"), F.col("duration").alias("_duration"),
+                         F.lit(0).cast("bigint").alias("_song_slot"))
     keyed = F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull()
-    matchable = events.where(keyed)
-    cond = ((matchable["song"] == songs["_title"]) & (matchable["artist"] == songs["_artist"])
-            & (matchable["length"] == songs["_duration"]))
-    joined = matchable.join(songs, cond, "left").drop("_title", "_artist", "_duration")
-    # rows with a NULL key match nothing; they skip the shuffle instead of all
-    # landing on the reducer of the NULL key
-    missing = events.where(~keyed).withColumn("song_id", F.lit(None).cast("string")) \
-        .withColumn("artist_id", F.lit(None).cast("string"))
-    return joined.unionByName(missing)
-
-
-def fact_plays(log: DataFrame, catalog: DataFrame, plays_only: bool = True,
-               broadcast_rows: int | None = None) -> DataFrame:
+    events = events.withColumn("_slot", F.when(keyed, F.lit(0)).otherwise(F.xxhash64("ts", "sessionId")))
+    cond = ((events["_slot"] == songs["_song_slot"]) & (events["song"] == songs["_title"])
+            & (events["artist"] == songs["_artist"]) & (events["length"] == songs["_duration"]))
+    return events.join(songs, cond, "left").drop("_title", "_artist", "_duration", "_slot", "_song_slot")
+
+
+def fact_plays(log: DataFrame, catalog: DataFrame, plays_only: bool = True) -> DataFrame:
     """Songplays: plays matched to the catalog on title, artist and exact
     duration, with a random play id and the year and month of the play."""
     events = plays(log) if plays_only else log
     start = epoch_ms_to_timestamp("ts")
-    joined = match_exact(events, catalog, broadcast_rows)
+    joined = match_exact(events, catalog)
     return joined.select(
         F.expr("uuid()").alias("songplay_id"),
         start.alias("start_time"),
@@ -331,6 +326,23 @@ def users_level_upsert(target: DataFrame | None, log: DataFrame) -> DataFrame:
     return merged.select("user_id", "first_name", "last_name", "gender", "level")
 
 
+def load_user_batches(log: DataFrame, out: str, batches: int = 2) -> DataFrame:
+    """Merge the log into a stored users table, some files at a time.
+
+    The files arrive in the order of their names. Each merge reads the table as
+    it stands and writes the next version of it to a path of its own.
+    """
+    files = [r[0] for r in log.select("log_file").distinct().orderBy("log_file").collect()]
+    table = None
+    for i in range(batches):
+        part = files[len(files) * i // batches:len(files) * (i + 1) // batches]
+        if part or table is None:
+            batch = log.where(F.col("log_file").isin(part)) if part else log.limit(0)
+            users_level_upsert(table, batch).write.parquet(f"{out}/version_{i}")
+            table = log.sparkSession.read.parquet(f"{out}/version_{i}")
+    return table
+
+
 SONG_LOAD_ORDER = ("duration", "title", "artist_id", "year")
 ARTIST_LOAD_ORDER = ("name", "location", "latitude", "longitude")
 
@@ -441,8 +453,10 @@ def build_session_tables(log: DataFrame, out: str) -> dict[str, str]:
 
 
 def _write_keyed(table: DataFrame, partition_key: Sequence[str], clustering: Sequence[str], path: str) -> None:
+    """Store a lookup table in the order of its full key. A range of keys is one
+    file, so a lookup reads little, and a busy partition key covers several."""
     n = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (table.repartition(n, *partition_key)
+    (table.repartitionByRange(n, *partition_key, *clustering)
      .sortWithinPartitions(*partition_key, *clustering)
      .write.mode("overwrite").parquet(path))
 
@@ -481,9 +495,12 @@ def session_query_tables(log: DataFrame, out: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def user_playlist(fact: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
-    """Listener name and song title per play matched to the catalog."""
-    f = fact.where(F.col("song_id").isNotNull()).select("user_id", "song_id")
-    return (f.join(users.select("user_id", "first_name", "last_name"), "user_id")
+    """Listener name and song title per play matched to the catalog.
+
+    The plays of a busy listener are spread over several tasks.
+    """
+    f = fact.where(F.col("song_id").isNotNull()).select("user_id", "song_id", "start_time")
+    return (join_hot_key(f, users.select("user_id", "first_name", "last_name"), "user_id", ["song_id", "start_time"])
             .join(songs.select("song_id", "title"), "song_id")
             .select("first_name", "last_name", "title"))
 
@@ -525,6 +542,13 @@ def staged_play_events(log: DataFrame) -> DataFrame:
     return log.select(cols)
 
 
+def stage_log_files(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Load every JSON file below ``folder`` into the emptied staging table at ``path``."""
+    spark.createDataFrame([], STAGED_EVENTS_SCHEMA).write.mode("overwrite").parquet(path)
+    stage_json(spark, folder, STAGED_EVENTS_SCHEMA).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def staged_log_columns(staged: DataFrame) -> DataFrame:
     return describe_columns(staged)
 
@@ -543,9 +567,9 @@ LAKE_LAYOUT = {
 }
 
 
-def music_lake_etl(log: DataFrame, catalog: DataFrame, out: str,
-                   layout: dict[str, list[str]] | None = None) -> DataFrame:
-    """Build the star as Parquet, check every table has rows, return songplays.
+def build_lake_star(log: DataFrame, catalog: DataFrame, out: str,
+                    layout: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """Write the star as Parquet and return its tables as read back, unchecked.
 
     Reruns overwrite every table, so they add no rows.  ``layout`` overrides
     the partition columns of any table (see ``LAKE_LAYOUT``).
@@ -562,10 +586,16 @@ def music_lake_etl(log: DataFrame, catalog: DataFrame, out: str,
     for name, (df, by) in tables.items():
         path = f"{out}/{name}"
         if by:
-            write_partitioned(df, path, by)
+            write_partitioned(df, path, by, random=["songplay_id"])
         else:
             df.write.mode("overwrite").parquet(path)
-    written = read_lake_star(spark, out)
+    return read_lake_star(spark, out)
+
+
+def music_lake_etl(log: DataFrame, catalog: DataFrame, out: str,
+                   layout: dict[str, list[str]] | None = None) -> DataFrame:
+    """Build the star, check that every table has rows and return songplays."""
+    written = build_lake_star(log, catalog, out, layout)
     raise_on_failure(check_not_empty(written))
     return written["songplays"]
 
@@ -628,6 +658,45 @@ def warehouse_dimension_rows(staged: DataFrame, staged_songs: DataFrame) -> dict
     return {"users": users, "songs": songs, "artists": artists, "time": times}
 
 
+def load_dimensions_twice(log: DataFrame, catalog: DataFrame,
+                          out: str) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """Load users, songs, artists and play times twice by insert-if-missing.
+
+    Whole rows are compared, NULLs as equal, so the second load adds nothing.
+    Returns all rows, with the table's name and NULL for columns it lacks, and
+    the number of rows that each load added to each table.
+    """
+    spark = log.sparkSession
+    user = strict_int(F.col("userId"))
+    start = epoch_ms_to_timestamp("ts")
+    incoming = {
+        "users": log.where(user.isNotNull()).select(
+            user.alias("user_id"), F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),
+            "gender", "level"),
+        "songs": dim_songs(catalog),
+        "artists": dim_artists(catalog),
+        "time": plays(log).select(
+            F.col("ts").alias("start_time"), F.hour(start).alias("hour"), F.dayofmonth(start).alias("day"),
+            F.weekofyear(start).alias("week"), F.month(start).alias("month"), F.year(start).alias("year"),
+            (F.dayofweek(start) - 1).alias("weekday")),
+    }
+    tables, added = None, {}
+    for name, rows in incoming.items():
+        stored, sizes = None, [0]
+        for load in range(2):
+            path = f"{out}/{name}_{load}"
+            insert_missing(stored, rows.distinct(), rows.columns).write.parquet(path)
+            stored = spark.read.parquet(path)
+            sizes.append(stored.count())
+        added[name] = (sizes[1], sizes[2] - sizes[1])
+        stored = stored.select(F.lit(name).alias("table_name"), "*")
+        tables = stored if tables is None else tables.unionByName(stored, allowMissingColumns=True)
+    order = ["table_name", "user_id", "first_name", "last_name", "gender", "level", "song_id", "title", "artist_id",
+             "year", "duration", "name", "location", "latitude", "longitude", "start_time", "hour", "day", "week",
+             "month", "weekday"]
+    return tables.select(*order), added
+
+
 WAREHOUSE_KEYS = {"users": ["user_id"], "songs": ["song_id"], "artists": ["artist_id"],
                   "time": ["start_time"]}
 
@@ -660,20 +729,17 @@ def music_warehouse_etl(log: DataFrame, catalog: DataFrame, out: str,
     return result
 
 
-# Largest song table broadcast to the plays; beyond it the join shuffles.
-SONG_BROADCAST_ROWS = 2_000_000
-
-
 def plays_clustered_write(log: DataFrame, catalog: DataFrame, table: str, path: str,
-                          buckets: int = 16) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """Store songplays bucketed by user and sorted by start time, so joins on
     the user and time-range reads need no shuffle; return the stored table.
 
-    The song dimension is broadcast to the plays behind a row-count check.
+    ``buckets`` should grow with the table; by default there are as many as
+    shuffle partitions.
     """
     from starforge.operators.loads import write_clustered
 
-    rows = fact_plays(log, catalog, broadcast_rows=SONG_BROADCAST_ROWS).drop("songplay_id", "year", "month")
+    rows = fact_plays(log, catalog).drop("songplay_id", "year", "month")
     write_clustered(rows, table, ["user_id"], ["start_time"], buckets=buckets, path=path)
     return log.sparkSession.table(table)
 
@@ -733,7 +799,7 @@ ROWSTORE_TABLES = {
 
 def music_rowstore_load(log: DataFrame, catalog: DataFrame, namespace: str,
                         location: str) -> dict[str, DataFrame]:
-    """Recreate the keyed tables empty (stored below ``location``), then load
+    """Recreate the namespace with its keyed tables empty (stored below ``location``), then load
     songs and artists first-wins, users by level upsert and one songplay per
     play."""
     spark = log.sparkSession

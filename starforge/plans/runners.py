@@ -7,15 +7,12 @@ folder of the session (see :func:`starforge.session.work_path`).
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.plans import arrivals, bikes, clickstream, music, shop, text, weblog
+from starforge.operators.quality import stored_report
+from starforge.plans import arrivals, bikes, clickstream, listeners, music, shop, summaries, text, weblog
 from starforge.session import prepare, read_table, work_path
 
-log = logging.getLogger(__name__)
-
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
@@ -69,7 +66,8 @@ def run_play_key_duplicates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_users_level_upsert(spark: SparkSession, base: str) -> DataFrame:
-    return music.users_level_upsert(None, _log(spark, base))
+    """Merge the log's files into the users table in two batches."""
+    return music.load_user_batches(_log(spark, base), work_path(spark, "users"))
 
 
 def run_songs_insert_ignore(spark: SparkSession, base: str) -> DataFrame:
@@ -120,18 +118,6 @@ def run_play_length_stats(spark: SparkSession, base: str) -> DataFrame:
     return music.play_length_stats(_log(spark, base))
 
 
-def run_staged_play_events(spark: SparkSession, base: str) -> DataFrame:
-    """Stage into an emptied staging table and return it as stored."""
-    out = work_path(spark, "staged_play_events")
-    staged = music.staged_play_events(_log(spark, base))
-    staged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
-def run_staged_log_columns(spark: SparkSession, base: str) -> DataFrame:
-    return music.staged_log_columns(music.staged_play_events(_log(spark, base)))
-
-
 def run_consolidate_play_events(spark: SparkSession, base: str) -> DataFrame:
     return music.consolidate_play_events(_log(spark, base), work_path(spark, "event_datafile_new"))
 
@@ -146,9 +132,10 @@ def run_music_lake_etl(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_music_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Build the star and report all checks of it, whether or not they pass."""
     out = work_path(spark, "music_lake")
-    music.music_lake_etl(_log(spark, base), _catalog(spark, base), out)
-    return music.music_quality_report(music.read_lake_star(spark, out))
+    star = music.build_lake_star(_log(spark, base), _catalog(spark, base), out)
+    return stored_report(music.music_quality_report(star), f"{out}/quality_report")
 
 
 def run_music_warehouse_etl(spark: SparkSession, base: str) -> DataFrame:
@@ -320,23 +307,17 @@ def run_station_traffic(spark: SparkSession, base: str) -> DataFrame:
     return bikes.station_traffic(_trips(spark, base))
 
 
-def run_trips_etl(spark: SparkSession, base: str) -> DataFrame:
-    prepare(spark)
-    return bikes.trips_etl(spark, f"{base}/bike_trips.parquet", f"{base}/bike_stations.parquet",
-                           work_path(spark, "trips_etl"), fmt="parquet")
-
-
 def run_younger_riders(spark: SparkSession, base: str) -> DataFrame:
     stored, year = bikes.store_riders(bikes.younger_riders(_trips(spark, base)),
                                       work_path(spark, "younger_riders"), latest=True)
-    log.info("latest birth year of younger riders: %s", year)
+    print(f"latest birth year of younger riders: {year}")
     return stored
 
 
 def run_older_riders(spark: SparkSession, base: str) -> DataFrame:
     stored, year = bikes.store_riders(bikes.older_riders(_trips(spark, base)),
                                       work_path(spark, "older_riders"), latest=False)
-    log.info("earliest birth year of older riders: %s", year)
+    print(f"earliest birth year of older riders: {year}")
     return stored
 
 
@@ -370,7 +351,7 @@ def run_trips_backfill(spark: SparkSession, base: str, start: str = "2018-01",
 
 def _codes(spark: SparkSession, base: str) -> DataFrame:
     prepare(spark)
-    return arrivals.code_tables(read_table(spark, base, "label_lines"))
+    return arrivals.stored_code_tables(read_table(spark, base, "label_lines"), work_path(spark, "code_tables"))
 
 
 def _raw_arrivals(spark: SparkSession, base: str) -> DataFrame:
@@ -384,7 +365,7 @@ def _fact(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_code_tables(spark: SparkSession, base: str) -> DataFrame:
-    return _codes(spark, base)
+    return arrivals.code_tables(read_table(spark, base, "label_lines"))
 
 
 def run_clean_arrivals(spark: SparkSession, base: str) -> DataFrame:
@@ -440,19 +421,45 @@ def run_arrivals_by_port_month(spark: SparkSession, base: str) -> DataFrame:
     return arrivals.arrivals_by_port_month(_fact(spark, base), arrivals.dim_ports(_codes(spark, base)))
 
 
-def _arrivals_etl(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return arrivals.arrivals_etl(
-        _raw_arrivals(spark, base), read_table(spark, base, "label_lines"),
-        read_table(spark, base, "city_demographics"), read_table(spark, base, "airport_codes"),
-        work_path(spark, "arrivals_etl"))
+def _arrival_inputs(spark: SparkSession, base: str) -> list[DataFrame]:
+    return [_raw_arrivals(spark, base),
+            *[read_table(spark, base, t) for t in ("label_lines", "city_demographics", "airport_codes")]]
 
 
 def run_arrivals_etl(spark: SparkSession, base: str) -> DataFrame:
-    return _arrivals_etl(spark, base)["fact_arrivals"]
+    return arrivals.arrivals_etl(*_arrival_inputs(spark, base), work_path(spark, "arrivals_etl"))["fact_arrivals"]
 
 
 def run_arrivals_integrity_check(spark: SparkSession, base: str) -> DataFrame:
-    return arrivals.arrivals_integrity_check(_arrivals_etl(spark, base))
+    """Build the arrivals tables and report all checks of them, whether or not they pass."""
+    out = work_path(spark, "arrivals_etl")
+    written = arrivals.build_snowflake(*_arrival_inputs(spark, base), out)
+    return stored_report(arrivals.arrivals_integrity_check(written), f"{out}/integrity_report")
+
+
+def run_access_log_load(spark: SparkSession, base: str) -> DataFrame:
+    return weblog.access_log_load(read_table(spark, base, "access_lines"), work_path(spark, "access_log"))
+
+
+def run_listener_retention(spark: SparkSession, base: str) -> DataFrame:
+    return listeners.listener_retention(_log(spark, base))
+
+
+def run_user_level_history(spark: SparkSession, base: str) -> DataFrame:
+    return listeners.user_level_history(_log(spark, base))
+
+
+def run_group_column_facts(spark: SparkSession, base: str) -> DataFrame:
+    tables = {name: read_table(spark, base, name) for name, _, _ in summaries.COLUMN_FACTS}
+    return summaries.group_column_facts(tables, summaries.COLUMN_FACTS, work_path(spark, "column_facts"))
+
+
+def run_music_warehouse_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    tables, added = music.load_dimensions_twice(_log(spark, base), _catalog(spark, base),
+                                                work_path(spark, "warehouse_dimensions"))
+    for name, (first, second) in added.items():
+        print(f"{name}: {first} rows added by the first load, {second} by the second")
+    return tables
 
 
 # ---------------------------------------------------------------- sources

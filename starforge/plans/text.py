@@ -9,7 +9,7 @@ Penn Treebank tag set but come from rules, not from a trained model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -56,17 +56,26 @@ def closed_class_lexicon(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "lex_word string, lex_tag string")
 
 
+def _tokens_in_order(text: Column) -> Column:
+    """Tokens of a text, each with the one before it (NULL at the start)."""
+    found = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
+    before = F.concat(F.array(F.lit(None).cast("string")), found)
+    return F.arrays_zip(found.alias("token"), F.slice(before, 1, F.size(found)).alias("before"))
+
+
 def tag_tokens(posts: DataFrame) -> DataFrame:
-    """Every token of each post's title and body with its position and tag."""
-    text = F.concat_ws("\n", F.col("data.title"), F.col("data.selftext"))
-    tokens = posts.select(
-        "post_id", F.posexplode(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)).alias("pos", "token"))
-    previous = F.lag("token").over(Window.partitionBy("post_id").orderBy("pos"))
-    tokens = tokens.withColumn("_prev", previous)
+    """Every token of each post's title and body with its position and tag.
+
+    The body starts a sentence of its own, whether or not the title ends one.
+    """
+    nothing = F.array().cast("array<struct<token:string,before:string>>")
+    both = F.concat(*[F.coalesce(_tokens_in_order(F.col(f"data.{part}")), nothing) for part in ("title", "selftext")])
+    tokens = posts.select("post_id", F.posexplode(both).alias("pos", "_t")).select(
+        "post_id", "pos", "_t.token", F.col("_t.before").alias("_prev"))
     lex = F.broadcast(closed_class_lexicon(posts.sparkSession))
     tokens = tokens.join(lex, F.lower(F.col("token")) == F.col("lex_word"), "left")
     t = F.col("token")
-    first_of_sentence = F.col("_prev").isNull() | F.col("_prev").isin(".", "!", "?", "\n")
+    first_of_sentence = F.col("_prev").isNull() | F.col("_prev").isin(".", "!", "?")
     capital = t.rlike(r"^\p{Lu}")
     tag = (F.when(t.rlike(r"^[\p{N}]+$"), "CD")
            .when(t.rlike(r"^[.!?]$"), ".")

@@ -29,6 +29,7 @@ def build_session(master: str = "local[*]", app_name: str = "starforge",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     if shuffle_partitions is not None:
@@ -58,14 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised intermediates.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local session, a folder below the SQL
-    warehouse is chosen and registered as the checkpoint folder.
+    When neither is set, a session on one machine gets a folder below the SQL
+    warehouse; on a cluster that is an error, because executors would not see it.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         if warehouse.startswith("file:"):
             warehouse = warehouse[len("file:"):]

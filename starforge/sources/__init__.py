@@ -2,16 +2,10 @@
 
 from starforge.sources.readers import (
     ingest_sas,
-    scan_csv,
-    scan_csv_typed,
-    scan_json,
     scan_json_tree,
-    scan_parquet,
-    scan_text,
     stage_csv,
     stage_json,
     stage_json_paths,
-    table_from_rows,
 )
 from starforge.sources.sinks import (
     describe_columns,
@@ -19,13 +13,12 @@ from starforge.sources.sinks import (
     reset_tables,
     sql_over_views,
     write_csv,
-    write_parquet,
     write_partitioned,
 )
 
 __all__ = [
-    "describe_columns", "ingest_sas", "replace_table_as", "reset_tables", "scan_csv",
-    "scan_csv_typed", "scan_json", "scan_json_tree", "scan_parquet", "scan_text",
-    "sql_over_views", "stage_csv", "stage_json", "stage_json_paths", "table_from_rows",
-    "write_csv", "write_parquet", "write_partitioned",
+    "describe_columns", "ingest_sas", "replace_table_as", "reset_tables", 
+    "scan_json_tree", 
+    "sql_over_views", "stage_csv", "stage_json", "stage_json_paths", 
+    "write_csv", "write_partitioned",
 ]

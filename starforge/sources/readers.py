@@ -18,14 +18,6 @@ from pyspark.sql import types as T
 from starforge.functions import strict_int
 
 
-def scan_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """JSON lines through a path or glob; the schema is inferred when not given."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
 def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType | str,
                    with_file: str | None = None) -> DataFrame:
     """Every ``*.json`` file below ``root``, however deeply nested.
@@ -43,48 +35,6 @@ def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType | str,
     return df
 
 
-def scan_csv(spark: SparkSession, path: str, sep: str = ",", header: bool = True,
-             infer: bool = False) -> DataFrame:
-    """Delimited text, as strings or with inferred types."""
-    return spark.read.csv(path, sep=sep, header=header, inferSchema=infer)
-
-
-def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str,
-                   sep: str = ",", header: bool = True) -> DataFrame:
-    """Delimited text with a declared schema applied by position."""
-    return spark.read.csv(path, schema=schema, sep=sep, header=header, enforceSchema=True,
-                          mode="PERMISSIVE")
-
-
-def scan_text(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Plain or gzipped text, one row per line in column ``value``.
-
-    Gzip cannot be split, so a large compressed file arrives as one partition;
-    ``min_partitions`` spreads the lines out before any further work.
-    """
-    df = spark.read.text(path)
-    if min_partitions:
-        df = df.repartition(min_partitions)
-    return df
-
-
-def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """A Parquet table with its partition columns, typed by ``schema`` if given.
-
-    Reading partitioned output back without a schema turns a partition value
-    such as ``'007'`` into the number 7.
-    """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def table_from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str) -> DataFrame:
-    """A small lookup table from literal rows."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def _as_schema(schema: T.StructType | str) -> T.StructType:
     if isinstance(schema, T.StructType):
         return schema
@@ -173,8 +123,8 @@ def ingest_sas(spark: SparkSession, path: str, schema: T.StructType | str,
                chunk_rows: int = 100_000, sas_format: str | None = None) -> DataFrame:
     """SAS data files (XPORT or SAS7BDAT) as one table, parallel by file.
 
-    Files are listed with the ``binaryFile`` source, spread over tasks by path,
-    and decoded inside the task by ``pandas.read_sas`` in chunks of
+    Files are listed with the ``binaryFile`` source and decoded in the task that
+    reads them by ``pandas.read_sas`` in chunks of
     ``chunk_rows`` rows, so no file ever passes through the driver.  Columns
     are matched to ``schema`` by name, case-insensitively, as SAS stores
     upper-case names.  SAS has no NULL text: a missing value is blanks, so
@@ -183,9 +133,7 @@ def ingest_sas(spark: SparkSession, path: str, schema: T.StructType | str,
     everything it needs, so executors only need pandas and pyspark.
     """
     target = _as_schema(schema)
-    files = (spark.read.format("binaryFile").load(path)
-             .select("path", "content"))
-    files = files.repartition(spark.sparkContext.defaultParallelism, "path")
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
     names = [f.name for f in target.fields]
     kinds = {f.name: ("text" if isinstance(f.dataType, T.StringType)
                       else "float" if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else "int")

@@ -1,29 +1,14 @@
-"""Arrival records written as SAS transport (XPORT v5) files, and the SAS
-ingest over them.
-
-The tables hold arrival records only as Parquet; the ingest reads SAS data
-files.  Each Spark task writes its share of the records as one XPORT file
-(80-byte records, IBM floating point for numbers, blank-padded text), so the
-ingest has a set of files to read in parallel.
-"""
+"""Writes SAS transport (XPORT v5) files, made up as input for the SAS reader: 80-byte
+records, IBM floating point for numbers, blank-padded text."""
 
 from __future__ import annotations
 
 import math
-import os
 import struct
-import sys
-from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.plans.arrivals import ARRIVAL_SCHEMA, read_arrival_records
-from starforge.session import prepare, work_path
-
 _STAMP = "01JAN16:00:00:00"
 
 
@@ -93,41 +78,3 @@ def xport_bytes(frame: pd.DataFrame, schema: T.StructType, widths: dict[str, int
     rows += b" " * (-len(rows) % 80)
     out.append(bytes(rows))
     return b"".join(out)
-
-
-def write_sas_files(records: DataFrame, folder: str, files: int = 8) -> str:
-    """Spread the records over ``files`` XPORT files, one written per task."""
-    os.makedirs(folder, exist_ok=True)
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    strings = [f.name for f in ARRIVAL_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
-    widths_row = records.agg(*[F.max(F.length(c)).alias(c) for c in strings]).first()
-    widths = {c: int(widths_row[c] or 1) for c in strings}
-    schema = ARRIVAL_SCHEMA
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches]
-        if not frames:
-            return
-        frame = pd.concat(frames, ignore_index=True)
-        part = int(frame["_file"].iloc[0])
-        with open(os.path.join(folder, f"arrivals_{part:03d}.xpt"), "wb") as fh:
-            fh.write(xport_bytes(frame, schema, widths))
-        yield pd.DataFrame({"file": [part], "rows": [len(frame)]})
-
-    spread = records.select(*[F.col(f.name) for f in schema.fields],
-                            (F.abs(F.xxhash64(*schema.fieldNames())) % files).alias("_file"))
-    written = spread.repartition(files, "_file").mapInPandas(write, "file long, rows long")
-    written.collect()
-    return folder
-
-
-def sas_arrivals_ingest(spark: SparkSession, base: str) -> DataFrame:
-    prepare(spark)
-    records = spark.read.schema(ARRIVAL_SCHEMA).parquet(f"{base}/arrival_records.parquet")
-    folder = write_sas_files(records, work_path(spark, "arrival_sas"))
-    return read_arrival_records(spark, folder, fmt="sas")
-
-
-ARRIVALS_AS_SAS_SQL = "SELECT " + ", ".join(
-    f"NULLIF(rtrim({f.name}, ' '), '') AS {f.name}" if isinstance(f.dataType, T.StringType) else f.name
-    for f in ARRIVAL_SCHEMA.fields) + " FROM arrival_records"

@@ -100,7 +100,8 @@ def test_session_lookups_keep_last_write(spark, music_data):
 def test_consolidated_csv_round_trip(spark, music_data, out):
     log, _ = music_data
     tricky = log.unionByName(spark.createDataFrame(
-        [log_row(artist='The "Quoted", Band', song="a,b", length=1.5)], PLAY_LOG_SCHEMA))
+        [log_row(artist='The "Quoted", Band', song="a,b", length=1.5),
+         log_row(artist="  outer spaces ", song=" ", length=2.5)], PLAY_LOG_SCHEMA))
     written = music.consolidate_play_events(tricky, f"{out}/events")
     back = spark.read.csv(f"{out}/events", header=True, schema=music.CONSOLIDATED_SCHEMA, escape='"')
     assert len(os.listdir(f"{out}/events")) >= 1
@@ -119,7 +120,12 @@ def test_staging_turns_misfits_into_null(spark, music_data):
 
 
 def test_clickstream_phases_range_against_rows(spark):
-    # two Home visits in the same millisecond tell the range frame from the row frame
+    # a song in the same millisecond as a Home visit tells the range frame from the row frame
+    tied = spark.createDataFrame([
+        log_row(page="Home", ts=20, itemInSession=1), log_row(page="NextSong", ts=20, itemInSession=2),
+        log_row(page="NextSong", ts=30, itemInSession=3)], PLAY_LOG_SCHEMA)
+    assert clickstream.songs_between_home_visits(tied).first()[0] == 1
+    assert clickstream.songs_between_home_visits_rows(tied).first()[0] == 2
     log = spark.createDataFrame([
         log_row(page="NextSong", ts=10, itemInSession=0), log_row(page="Home", ts=20, itemInSession=1),
         log_row(page="Home", ts=20, itemInSession=2), log_row(page="NextSong", ts=30, itemInSession=3),

@@ -66,15 +66,11 @@ def test_clustered_plays_group_by_user_without_shuffle(spark, base, out):
                                          table, os.path.join(out, "clustered"))
     text = plan_text(stored.groupBy("user_id").count())
     assert "Exchange" not in text, text
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = music.fact_plays(music.read_log(spark, base), music.read_catalog(spark, base), broadcast_rows=10**6)
-        assert "BroadcastHashJoin" in plan_text(small)
-        large = music.fact_plays(music.read_log(spark, base), music.read_catalog(spark, base), broadcast_rows=1)
-        assert "BroadcastHashJoin" not in plan_text(large)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_songplays_scan_the_log_once(spark, base):
+    text = plan_text(music.fact_plays(music.read_log(spark, base), music.read_catalog(spark, base)))
+    assert text.count("- Scan parquet") == 2, text          # the log and the catalog
 
 
 def test_station_traffic_scans_trips_once(spark, base):
