@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for retention, level history and column summaries."""
+"""Reference SQL (DuckDB) for retention, level history, column summaries and the updated users."""
 
 RETENTION_PER_WEEK_SQL = """
 WITH a AS (SELECT DISTINCT userId, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS w FROM play_log
@@ -24,3 +24,13 @@ COLUMN_FACTS_SQL = " UNION ALL ".join(
     f"avg(CAST({f} AS DOUBLE)) AS average_value FROM {t} GROUP BY {b}"
     for t, b, f in [("bike_trips", "usertype", "tripduration"), ("shop_transactions", "store_id", "amount_spent"),
                     ("arrival_records", "i94port", "i94bir"), ("airport_codes", "type", "elevation_ft")])
+
+USERS_AFTER_UPDATE_SQL = """
+WITH p AS (SELECT * FROM play_log WHERE page = 'NextSong' AND userId <> ''),
+u AS (SELECT userId, arg_min({f: firstName, l: lastName, g: gender}, (log_file, ts, sessionId, itemInSession)) AS n,
+             arg_max(level, (log_file, ts, sessionId, itemInSession)) AS level FROM p GROUP BY 1)
+SELECT s.user_id, s.first_name, s.last_name, s.gender, coalesce(u.level, s.level) AS level
+FROM star_users s LEFT JOIN u ON s.user_id = u.userId
+UNION ALL
+SELECT userId, n.f, n.l, n.g, level FROM u WHERE userId NOT IN (SELECT user_id FROM star_users WHERE user_id IS NOT NULL)
+"""

@@ -216,6 +216,22 @@ def rental_star_build(tables: dict[str, DataFrame], out: str, as_of: dt.date = D
     return written, report
 
 
+def star_orphans(star: dict[str, DataFrame]) -> DataFrame:
+    """Fact keys without a dimension row, with the number of sales that carry each.
+
+    The sales are counted per key first, so a busy key costs one row in the join.
+    A NULL key has no dimension row either.
+    """
+    missing = []
+    for dim in ("date", "customer", "movie", "store"):
+        key = f"{dim}_key"
+        used = star["fact_sales"].groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("fact_rows"))
+        known = star[f"dim_{dim}"].select(F.col(key).alias("key_value"))
+        missing.append(used.join(known, "key_value", "left_anti").select(
+            F.lit(key).alias("column_name"), F.col("key_value").cast("bigint").alias("key_value"), "fact_rows"))
+    return missing[0].unionByName(missing[1]).unionByName(missing[2]).unionByName(missing[3])
+
+
 def revenue_star(star: dict[str, DataFrame]) -> DataFrame:
     """Revenue by title, month and city read from the star."""
     fact = star["fact_sales"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.quality import stored_report
-from starforge.plans import arrivals, bikes, clickstream, listeners, music, shop, summaries, text, weblog
+from starforge.plans import arrivals, bikes, clickstream, listeners, music, shop, star_loads, summaries, text, weblog
 from starforge.session import prepare, read_table, work_path
 
 
@@ -454,6 +454,33 @@ def run_group_column_facts(spark: SparkSession, base: str) -> DataFrame:
     return summaries.group_column_facts(tables, summaries.COLUMN_FACTS, work_path(spark, "column_facts"))
 
 
+STORED_STAR = {"songplays": "star_plays", "users": "star_users", "songs": "star_songs", "artists": "star_artists",
+               "time": "star_times"}
+
+
+def _stored_star(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, base, table) for name, table in STORED_STAR.items()}
+
+
+def run_star_append_and_replace(spark: SparkSession, base: str) -> DataFrame:
+    out = work_path(spark, "star_loads")
+    return star_loads.append_and_replace(_stored_star(spark, base), _log(spark, base), _catalog(spark, base),
+                                         "star_" + out.rsplit("-", 1)[-1], out)
+
+
+def run_music_star_update(spark: SparkSession, base: str) -> DataFrame:
+    """Load the log into the stored star and return its users."""
+    return star_loads.update_star(_stored_star(spark, base), _log(spark, base), _catalog(spark, base),
+                                  work_path(spark, "star_update"))["users"]
+
+
+def run_music_quality_failures(spark: SparkSession, base: str) -> DataFrame:
+    """The quality report of the stored star, which has faults, and of an empty one."""
+    star = _stored_star(spark, base)
+    report = star_loads.quality_of_stars({"stored": star, "empty": {n: t.limit(0) for n, t in star.items()}})
+    return stored_report(report, work_path(spark, "star_quality"))
+
+
 def run_music_warehouse_dimensions(spark: SparkSession, base: str) -> DataFrame:
     tables, added = music.load_dimensions_twice(_log(spark, base), _catalog(spark, base),
                                                 work_path(spark, "warehouse_dimensions"))

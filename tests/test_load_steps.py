@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starforge.operators.keys import with_sequence_key
 from starforge.operators.quality import QualityCheckError
 from starforge.operators.relational import join_hot_key, suffix_sum
-from starforge.plans import arrivals, music, text
+from starforge.plans import arrivals, music, rentals, star_loads, summaries, text, weblog
 from starforge.session import read_table
 from starforge.sources.sinks import reset_tables
 from tests.helpers import rows
@@ -107,3 +107,47 @@ def test_sas_files(spark, out):
     assert Counter((r.cicid, r.i94port) for r in found) == {(1.5, "a"): 2, (None, None): 2}
 
 
+
+
+STAR = {"songplays": "star_plays", "users": "star_users", "songs": "star_songs", "artists": "star_artists",
+        "time": "star_times"}
+
+
+def test_loads_into_a_stored_star(spark, data_dir, out):
+    base = f"{data_dir}/sf0.001"
+    star = {name: read_table(spark, base, table) for name, table in STAR.items()}
+    log, catalog = music.read_log(spark, base), music.read_catalog(spark, base)
+    report = star_loads.append_and_replace(star, log, catalog, "star_load_test", f"{out}/tables").collect()
+    stored = {name: table.count() for name, table in star.items()}
+    for r in report:
+        assert r.rows_before == stored[r.table_name]
+        assert r.rows_after == r.rows_loaded + (r.rows_before if r.load == 2 or r.table_name == "songplays" else 0)
+        stored[r.table_name] = r.rows_after
+    once = star_loads.update_star(star, log, catalog, f"{out}/once")
+    twice = star_loads.update_star(once, log, catalog, f"{out}/twice")
+    for name in ("users", "songs", "artists", "time"):
+        assert rows(twice[name]) == rows(once[name])
+    assert once["songplays"].count() == star["songplays"].count() + music.plays(log).count()
+
+
+def test_orphans_of_a_rental_star(spark):
+    star = {"fact_sales": spark.createDataFrame([(1, 1, 1, 1), (1, 2, None, 1), (1, 2, 1, 3)],
+                                                "date_key int, customer_key int, movie_key int, store_key int")}
+    star |= {f"dim_{d}": spark.createDataFrame([(1,)], f"{d}_key int") for d in ("date", "customer", "movie", "store")}
+    assert rows(rentals.star_orphans(star)) == [("customer_key", 2, 2), ("movie_key", None, 1), ("store_key", 3, 1)]
+
+
+def test_column_facts(spark, out):
+    table = spark.createDataFrame([(1.0, 5), (1.0, None), (None, 2), (2.0, None)], "k double, v int")
+    found = summaries.group_column_facts({"t": table}, [("t", "k", "v")], out)
+    assert rows(found.select("group_value", "max_value", "min_value", "average_value")) == [
+        ("1", 5.0, 5.0, 5.0), ("2", None, None, None), (None, 2.0, 2.0, 2.0)]
+
+
+def test_access_log_by_day(spark, out):
+    # invented log lines, made up for the test
+    lines = ['h - - [28/Feb/1998:23:30:00 -0500] "GET /a HTTP/1.0" 404 5', 'h - - [01/Mar/1998:10:00:00 -0500] "GET /a HTTP/1.0" 200 -',
+             'h - - [31/Feb/1998:10:00:00 -0500] "GET /a HTTP/1.0" 200 7', "broken", None]
+    found = weblog.access_log_load(spark.createDataFrame([(x,) for x in lines], "value string"), out)
+    assert {(str(r[0]), *r[1:]) for r in found.collect()} == {("1998-03-01", 2, 1, 1, 5), ("None", 3, None, None, None)}
+    assert rows(spark.read.parquet(f"{out}/rejected")) == rows(spark.createDataFrame([(x,) for x in lines[2:]], "value string"))
