@@ -19,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.blocks import (LOWER, NOT_SPACE, Block, hash_spans, labelled_sample, map_blocks, runs_of,
-                                  send_package, settle, spans)
+from starforge.llm.blocks import (LOWER, NOT_SPACE, Block, hash_spans, map_blocks, runs_of, send_package, settle,
+                                  spans)
 from starforge.llm.filters import golomb_decode, golomb_encode
 from starforge.llm.restaurants import Hierarchy, Seating, Totals
 
@@ -56,18 +56,29 @@ def _in_context(words: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np
     return place, np.where(before >= 0, place[before], 0)
 
 
-def frequent_words(docs: DataFrame, n: int, sample: int) -> tuple[np.ndarray, float]:
-    """Hashes of the ``n`` most used words of about ``sample`` documents, and other tokens per document.
+def frequent_words(docs: DataFrame, n: int, most: int = 2_000_000) -> tuple[np.ndarray, float]:
+    """Hashes of the ``n`` most used words of all ``docs``, and other tokens per document.
 
-    The choice only decides which words serve as contexts; all counts are exact.
+    A task adds up its counts until it holds about ``most`` of them.
     """
+    def added(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        words, times = (np.concatenate(x) for x in zip(*held, strict=True))
+        words, at = np.unique(words, return_inverse=True)
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bincount(at, times).astype(np.int64))],
+                                          ["word", "n"])
+
     def count(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for block in blocks:
-            words, times = np.unique(_tokens(block)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(times)], ["word", "n"])
+            held.append(np.unique(_tokens(block)[0], return_counts=True))
+            size += len(held[-1][0])
+            if size > most:
+                yield added(held)
+                held, size = [], 0
+        if held:
+            yield added(held)
 
-    chosen = labelled_sample(docs.withColumn("_all", F.lit(0)), "_all", sample)
-    counts = settle(map_blocks(chosen, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    counts = settle(map_blocks(docs, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     used = dict(counts.where("word != -1").orderBy(F.desc("n"), "word").limit(n).collect())
     ends, others = counts.agg(F.coalesce(F.max(F.when(F.col("word") == -1, F.col("n"))), F.lit(1)),
                               F.coalesce(F.sum(F.when(F.col("word") != -1, F.col("n"))), F.lit(0))).first()
@@ -160,7 +171,7 @@ def _discount(once: float, twice: float) -> float:
 
 
 def score_texts(docs: DataFrame, held_out: str = "held_out", contexts: int = 512, sweeps: int = 3,
-                burn_in: int = 1, sample: int = 2000, per_owner: int = 2_000_000, seed: int = 7) -> DataFrame:
+                burn_in: int = 1, per_owner: int = 2_000_000, seed: int = 7) -> DataFrame:
     """Train on ``docs`` (``doc_id``, ``text``) without those marked ``held_out`` and score all of them.
 
     Tokens are runs without white space, A-Z in lower case, then one end per
@@ -178,7 +189,7 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", contexts: int = 512
     """
     send_package(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held"))
-    frequent, others = frequent_words(docs, contexts - 1, sample)
+    frequent, others = frequent_words(docs.where("not held"), contexts - 1)
     contexts = len(frequent)
     owners = max(12, int(np.ceil(docs.count() * others / per_owner)))
     messages = settle(_messages(docs, frequent, owners, per_owner).repartition(owners, "owner")

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from starforge.llm import language, line_quality, packing
 from starforge.llm.contamination import find_contamination
-from starforge.llm.language_model import score_texts
+from starforge.llm.language_model import frequent_words, score_texts
 from starforge.llm.page_text import extract_text
 from starforge.llm.restaurants import Hierarchy, Seating, Totals, draw_tables
 from starforge.llm.web_archives import open_folder, read_archives, read_seek_table, write_archives
@@ -168,6 +168,22 @@ def test_language_model(spark, data_dir):
     assert score_texts(docs.limit(0)).collect() == []
 
 
+def test_contexts_are_the_most_used_words_of_all_training_texts(spark):
+    rows = [(i, f"{'often ' * 5}now Now {t}") for i, t in enumerate(sentences(6, 40))]
+    hashes, others = frequent_words(documents(spark, rows).repartition(3), 2, most=50)
+    more, fewer = frequent_words(documents(spark, [(1, "often now")]), 2)
+    assert hashes.tolist() == more.tolist() and (others, fewer) == (60, 0)
+
+
+def test_held_out_texts_do_not_change_the_model(spark):
+    learned = [(i, t, False) for i, t in enumerate(sentences(7, 30))]
+    kind = "doc_id long, text string, held_out boolean"
+    alone = score_texts(spark.createDataFrame(learned, kind), contexts=20).collect()
+    beside = score_texts(spark.createDataFrame([*learned, (99, "quite new " * 500, True)], kind), contexts=20).collect()
+    assert {(r.doc_id, round(r.score, 6)) for r in alone} == {(r.doc_id, round(r.score, 6)) for r in beside
+                                                            if r.doc_id != 99}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body>
 <div>Join our {site} club today</div><nav><ul><li><a href=/>Home</a></ul></nav><script>if (a < b) "</p>"</script>
 <article><h1>Head &amp; more</h1><p>First <b>par</b>t {n}.<br>Next&nbsp;line<p>Second   &lt;one&gt;
