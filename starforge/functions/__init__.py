@@ -93,7 +93,7 @@ def whole_number_text(col) -> Column:
 def strict_int(col) -> Column:
     """Text to int: NULL for empty, padded, non-numeric or out-of-range text."""
     c = _c(col).cast("string")
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))
 
 
 def epoch_ms_to_timestamp(col) -> Column:

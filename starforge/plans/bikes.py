@@ -159,9 +159,12 @@ def trips_backfill(trips: DataFrame, start: str, end: str, out: str) -> DataFram
 
 
 def read_trip_source(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
-    """Trips or stations from delimited files with a header line, or Parquet."""
+    """Trips or stations from delimited files with a header line, or Parquet.
+
+    Quoted values may hold doubled quotes and line breaks.
+    """
     if fmt == "csv":
-        return spark.read.csv(path, schema=schema, header=True, enforceSchema=True)
+        return spark.read.csv(path, schema=schema, header=True, enforceSchema=True, escape='"', multiLine=True)
     return spark.read.parquet(path).select(*[f.name for f in schema.fields])
 
 

@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.quality import stored_report
-from starforge.plans import arrivals, bikes, clickstream, listeners, music, shop, star_loads, summaries, text, weblog
+from starforge.plans import (
+    arrivals,
+    bikes,
+    clickstream,
+    listeners,
+    music,
+    recommendations,
+    shop,
+    star_loads,
+    summaries,
+    text,
+    weblog,
+)
 from starforge.session import prepare, read_table, work_path
 
 
@@ -449,6 +461,10 @@ def run_user_level_history(spark: SparkSession, base: str) -> DataFrame:
     return listeners.user_level_history(_log(spark, base))
 
 
+def run_song_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    return recommendations.song_recommendations(_log(spark, base), work_path(spark, "song_recommendations"))
+
+
 def run_group_column_facts(spark: SparkSession, base: str) -> DataFrame:
     tables = {name: read_table(spark, base, name) for name, _, _ in summaries.COLUMN_FACTS}
     return summaries.group_column_facts(tables, summaries.COLUMN_FACTS, work_path(spark, "column_facts"))

@@ -9,9 +9,10 @@ load (or, worse, being read as NULL by a case-insensitive name match).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,7 +63,7 @@ def coerce_to_schema(raw: DataFrame, schema: T.StructType | str) -> DataFrame:
             value = strict_int(src).cast(dt)
         elif isinstance(dt, T.LongType):
             text = src.cast("string")
-            value = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+            value = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("bigint"))
         else:
             value = src.cast("string").try_cast(dt)
         cols.append(value.alias(field.name))
@@ -87,36 +88,62 @@ def stage_json(spark: SparkSession, path: str, schema: T.StructType | str,
     return coerce_to_schema(reader.json(path), target)
 
 
+def _file_below(root: str) -> Column:
+    """Path of a record's file, relative to the folder ``root``."""
+    inner = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.instr(path, inner) + len(inner))
+
+
+def _with_text(schema: T.StructType, name: str | None) -> T.StructType:
+    return T.StructType([*schema.fields, *([T.StructField(name, T.StringType())] if name else [])])
+
+
 def stage_json_paths(spark: SparkSession, path: str, schema: T.StructType | str,
-                     json_paths: Sequence[str]) -> DataFrame:
-    """JSON records where the n-th JSON path fills the n-th column of ``schema``."""
+                     json_paths: Sequence[str], with_file: str | None = None) -> DataFrame:
+    """JSON records where the n-th JSON path fills the n-th column of ``schema``.
+
+    Reads every file below ``path``, one record per line, and parses each line
+    once.  ``with_file`` names a column that receives the file, relative to
+    ``path``.
+    """
     target = _as_schema(schema)
     if len(json_paths) != len(target.fields):
         raise ValueError("one JSON path per column is required")
-    lines = spark.read.text(path)
-    raw = lines.select([F.get_json_object("value", p).alias(f.name)
-                        for p, f in zip(json_paths, target.fields)])
-    return coerce_to_schema(raw, target)
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    files = [_file_below(path).alias(with_file)] if with_file else []
+    parsed = lines.select(F.try_parse_json("value").alias("_record"), *files)
+    raw = parsed.select(*[F.try_variant_get("_record", p, "string").alias(f.name)
+                          for p, f in zip(json_paths, target.fields)], *([with_file] if with_file else []))
+    return coerce_to_schema(raw, _with_text(target, with_file))
 
 
 def stage_csv(spark: SparkSession, path: str, schema: T.StructType | str, delimiter: str = ",",
-              ignore_headers: int = 1) -> DataFrame:
-    """Delimited files with ``ignore_headers`` leading lines skipped per file.
-
-    One header line is the reader's own ``header`` option.  More lines are
-    dropped per file by line position before parsing with ``from_csv``.
+              ignore_headers: int = 1, multi_line: bool = False, with_file: str | None = None) -> DataFrame:
+    """Delimited files below ``path`` with ``ignore_headers`` leading lines skipped per file.
+
+    Quotes inside quoted values are doubled.  ``multi_line`` allows line breaks
+    in quoted values; a file is then read by one task.  ``with_file`` names a
+    column that receives the file, relative to ``path``.  One header line is the
+    reader's own ``header`` option.  More lines are dropped per file by line
+    position before parsing with ``from_csv``.
     """
     target = _as_schema(schema)
+    files = [_file_below(path).alias(with_file)] if with_file else []
     if ignore_headers <= 1:
-        raw = spark.read.csv(path, schema=_text_schema(target), sep=delimiter,
-                             header=ignore_headers == 1, enforceSchema=True)
-        return coerce_to_schema(raw, target)
-    files = spark.read.text(path, wholetext=True)
-    lines = files.select(F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line"))
+        raw = (spark.read.option("recursiveFileLookup", "true")
+               .csv(path, schema=_text_schema(target), sep=delimiter, header=ignore_headers == 1,
+                    enforceSchema=True, escape='"', multiLine=multi_line))
+        return coerce_to_schema(raw.select("*", *files), _with_text(target, with_file))
+    if multi_line:
+        raise ValueError("line breaks in values need files with at most one header line")
+    whole = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    lines = whole.select(F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line"), *files)
     kept = lines.where((F.col("pos") >= ignore_headers) & (F.col("line") != ""))
     ddl = ", ".join(f"`{f.name}` string" for f in target.fields)
-    parsed = kept.select(F.from_csv("line", ddl, {"sep": delimiter}).alias("r")).select("r.*")
-    return coerce_to_schema(parsed, target)
+    parsed = kept.select(F.from_csv("line", ddl, {"sep": delimiter, "escape": '"'}).alias("r"),
+                         *([with_file] if with_file else []))
+    return coerce_to_schema(parsed.select("r.*", *([with_file] if with_file else [])), _with_text(target, with_file))
 
 
 def ingest_sas(spark: SparkSession, path: str, schema: T.StructType | str,
