@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import contamination, exact_copies, language, near_copies, packing
+from starforge.llm.blocks import settle
 from starforge.session import discard, read_table, work_path
 
 
@@ -27,8 +28,24 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of all texts that are equal without white space; equal rows count once."""
-    return _without(docs, exact_copies.exact_copies(docs).where(~F.col("kept"))).dropDuplicates()
+    """Keep one of all texts that are equal without white space.
+
+    An id names its row, so the texts are needed again only where rows share an
+    id or have none; those rows are told apart by the digest of their text.
+    """
+    found = settle(exact_copies.exact_copies(docs))
+    ids = found.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
+    shared = (F.col("rows") > 1) | F.col("id").isNull()
+    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
+    own = docs.join(ids.where(shared | ~F.col("kept")).select("id"), same_id, "left_anti")
+
+    bare = F.translate(F.coalesce("text", F.lit("")), exact_copies.IGNORED.decode(), "")
+    others = (docs.join(ids.where(shared).select("id"), same_id, "left_semi")
+              .select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.sha2(bare, 256).alias("digest")))
+    kept = found.where("kept").select("doc_id", "text_sha256")
+    one = (others.join(kept, same_id & (F.col("digest") == F.col("text_sha256")), "left_semi")
+           .groupBy("id", "digest").agg(F.max_by("row", F.coalesce(F.length("row.text"), F.lit(0))).alias("row")))
+    return own.union(one.select("row.*"))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -232,3 +232,12 @@ def test_pipeline_on_odd_rows(spark, out, rows):
     spark.createDataFrame([(1, "tie one"), (None, None)], "item_id long, text string").write.parquet(f"{out}/benchmark.parquet")
     left = {r.doc_id for r in corpus_pipeline.run(spark, out).collect()}
     assert left == ({906, 907, None, 908, *range(20)} if rows else set())
+
+
+def test_equal_texts_go_also_where_rows_share_an_id(spark):
+    rows = [(1, "a b c"), (2, "ab c"), (2, "own text"), (None, "abc"), (3, "x  y"), (3, "xy"), (4, "same row"), (4, "same row"),
+            (None, "no id"), (None, "no  id"), (5, None), (6, "")]
+    left = corpus_pipeline.one_of_equal_texts(spark, documents(spark, rows), "")
+    assert left.columns == ["doc_id", "text", "key", "score", "n"]
+    assert sorted(((r.doc_id or 0, r.text) for r in left.collect()), key=str) == [
+        (0, "no  id"), (1, "a b c"), (2, "own text"), (3, "x  y"), (4, "same row"), (5, None)]
