@@ -36,11 +36,14 @@ def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     found = settle(exact_copies.exact_copies(docs))
     ids = found.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
     shared = (F.col("rows") > 1) | F.col("id").isNull()
+    marked = settle(ids.select("id", "kept", shared.alias("shared")).where("shared or not kept"))
     same_id = F.col("doc_id").eqNullSafe(F.col("id"))
-    own = docs.join(ids.where(shared | ~F.col("kept")).select("id"), same_id, "left_anti")
+    own = docs.join(marked.select("id"), same_id, "left_anti")
+    if marked.where("shared").isEmpty():
+        return own
 
     bare = F.translate(F.coalesce("text", F.lit("")), exact_copies.IGNORED.decode(), "")
-    others = (docs.join(ids.where(shared).select("id"), same_id, "left_semi")
+    others = (docs.join(marked.where("shared").select("id"), same_id, "left_semi")
               .select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.sha2(bare, 256).alias("digest")))
     kept = found.where("kept").select("doc_id", "text_sha256")
     one = (others.join(kept, same_id & (F.col("digest") == F.col("text_sha256")), "left_semi")
