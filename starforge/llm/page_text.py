@@ -42,14 +42,24 @@ BLOCKS = frozenset(
 
 _TEXT = frozenset(("article", "main"))
 
-PAGE = "page_id long, url string, host string, blocks array<struct<text:string,aside:boolean,inside:array<bigint>>>"
+PAGE = ("page_id long, url string, host string, page long, "
+        "blocks array<struct<text:string,aside:boolean,inside:array<bigint>>>")
+
+
+def _digest(*parts: str) -> int:
+    held = "\n".join(parts).encode("utf-8", "replace")
+    return int.from_bytes(hashlib.blake2b(held, digest_size=8).digest(), "big", signed=True)
 
 
 class PageReader(HTMLParser):
-    """Collects a page's blocks of text: ``[text, stands beside the article, hashes of enclosing elements]``."""
+    """Collects a page's blocks of text: ``[text, stands beside the article, hashes of enclosing elements]``.
+
+    The host is part of the hashes, so equal elements of two sites differ.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, host: str = "") -> None:
         super().__init__(convert_charrefs=True)
+        self.host = host
         self.open: list[tuple[str, int, bool, bool, bool]] = []   # tag, first block, silent, aside, in the article
         self.blocks: list[tuple[str, bool, list[int]]] = []
         self.text: list[str] = []
@@ -69,9 +79,7 @@ class PageReader(HTMLParser):
                 if tag in _TEXT:
                     self.holds_article = first + 1
                 elif not inside and first < len(self.blocks) and self.holds_article <= first:
-                    held = "\n".join((tag, *[b[0] for b in self.blocks[first:]]))
-                    digest = int.from_bytes(hashlib.blake2b(held.encode("utf-8", "replace"), digest_size=8).digest(),
-                                            "big", signed=True)
+                    digest = _digest(self.host, tag, *[b[0] for b in self.blocks[first:]])
                     for block in self.blocks[first:]:
                         block[2].append(digest)
             self.open.pop()
@@ -125,9 +133,9 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = pa.struct([("text", pa.string()), ("aside", pa.bool_()), ("inside", pa.list_(pa.int64()))])
     for batch in batches:
         for first in range(0, batch.num_rows, 500):
-            part, found = batch.slice(first, 500), []
-            for html in part.column("html"):
-                reader = PageReader()
+            part, found, pages = batch.slice(first, 500), [], []
+            for html, host in zip(part.column("html"), part.column("host").to_pylist(), strict=True):
+                reader = PageReader(host or "")
                 reader.feed(html.as_py() or "")
                 merged: list[dict] = []
                 for text, aside, inside in reader.finish():
@@ -136,43 +144,41 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     else:
                         merged.append({"text": [text], "aside": aside, "inside": inside})
                 found.append([{**b, "text": " ".join(b["text"])} for b in merged])
+                pages.append(_digest(host or "", *[b["text"] for b in found[-1] if not b["aside"]]))
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), part.column("host"),
-                                              pa.array(found, pa.list_(block))], ["page_id", "url", "host", "blocks"])
+                                              pa.array(pages, pa.int64()), pa.array(found, pa.list_(block))],
+                                             ["page_id", "url", "host", "page", "blocks"])
 
 
-def extract_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.1,
-                 max_broadcast: int = 1_000_000) -> DataFrame:
+def extract_text(pages: DataFrame, min_pages: int = 5, max_broadcast: int = 1_000_000) -> DataFrame:
     """The main text of ``pages`` (``page_id``, ``url``, ``html``) as ``text`` and ``n_chars``.
 
     An element outside the article is template if it stands on at least
-    ``min_pages`` pages and a share of ``min_share`` of all pages of its host.
+    ``min_pages`` pages of its host, however many pages the host has.
     Nothing in an ``article`` or ``main`` element is taken for template, since
     copied articles recur as well. White space in a block becomes one space and
     blocks are joined by one space. A null or empty page has the text ``''``;
     pages without a host in their URL are read without a template. Returns a row
     per input row with ``page_id`` and ``url``.
 
-    A host has at most (elements of a page) / ``min_share`` template elements.
-    The templates of all hosts are broadcast up to ``max_broadcast`` elements
-    (8 MB) and joined by host beyond that.
+    Each page is joined only with those of its own elements that are template, so
+    a host may have any number of them. The list of all template elements is
+    broadcast up to ``max_broadcast`` (8 MB) and joined by element beyond that.
     """
     send_package(pages.sparkSession)
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     pages = pages.select("page_id", "url", F.when(host != "", host).alias("host"), "html")
     parsed = pages.mapInArrow(_parsed, PAGE)
 
-    seen = parsed.where("host is not null").select(
-        "host", F.explode(F.array_append(F.array_distinct(F.flatten("blocks.inside")), F.lit(None))).alias("element"))
-    counts = settle(seen.groupBy("host", "element").agg(F.count("*").alias("n")))
-    total = counts.where("element is null").select("host", F.col("n").alias("pages"))
-    templates = settle(counts.where((F.col("element").isNotNull()) & (F.col("n") >= min_pages)).join(total, "host")
-                       .where(F.col("n") >= min_share * F.col("pages"))
-                       .groupBy("host").agg(F.collect_list("element").alias("template")))
-    size = templates.agg(F.sum(F.size("template") + 4)).first()[0] or 0
-    if size <= max_broadcast:
+    seen = settle(parsed.where("host is not null").select(
+        "page", F.explode(F.array_distinct(F.flatten("blocks.inside"))).alias("element")))
+    templates = settle(seen.groupBy("element").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+                       .select("element"))
+    if templates.count() <= max_broadcast:
         templates = F.broadcast(templates)
+    held = seen.join(templates, "element").groupBy("page").agg(F.collect_set("element").alias("template"))
 
     kept = F.filter("blocks", lambda b: ~b["aside"] & ~F.coalesce(F.arrays_overlap(b["inside"], "template"), F.lit(False)))
-    return (parsed.join(templates, "host", "left")
+    return (parsed.join(held, "page", "left")
             .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -201,6 +201,14 @@ def test_page_text(spark):
     assert len(found) == len(rows)
 
 
+@pytest.mark.parametrize("most", [0, 1000])
+def test_a_notice_is_template_however_large_its_host_is(spark, most):
+    rows = [(i, f"https://a.example.com/{i}", f"<body>{'<div>Sale on <p>now</div>' if i < 6 else ''}<p>Story {i}")
+            for i in range(100)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"), max_broadcast=most)
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Story {i}" for i in range(100)}
+
+
 def test_archives(spark, out):
     rows = [(i, f"http://example.com/{i}", f"<p>{sentences(i % 30, 1)[0]}") for i in range(50)]
     rows += [(60, None, None), (61, "http://example.com/a b", ""), (None, "u", ""), (62, "u", "x" * 400_000)]
