@@ -42,6 +42,9 @@ BLOCKS = frozenset(
 
 _TEXT = frozenset(("article", "main"))
 
+#: Elements that hold the whole page, so they are never part of a template.
+_WHOLE = frozenset(("html", "body"))
+
 PAGE = ("page_id long, url string, host string, page long, "
         "blocks array<struct<text:string,aside:boolean,inside:array<bigint>>>")
 
@@ -78,7 +81,7 @@ class PageReader(HTMLParser):
                 self._end_block()
                 if tag in _TEXT:
                     self.holds_article = first + 1
-                elif not inside and first < len(self.blocks) and self.holds_article <= first:
+                elif tag not in _WHOLE and not inside and first < len(self.blocks) and self.holds_article <= first:
                     digest = _digest(self.host, tag, *[b[0] for b in self.blocks[first:]])
                     for block in self.blocks[first:]:
                         block[2].append(digest)
@@ -101,7 +104,7 @@ class PageReader(HTMLParser):
         _, _, silent, aside, inside = self.open[-1] if self.open else ("", 0, False, False, False)
         named = dict(attrs)
         words = set(re.split(r"[^a-z0-9]+", f"{named.get('class') or ''} {named.get('id') or ''}".lower())) \
-            if attrs and tag not in ("html", "body") else ()
+            if attrs and tag not in _WHOLE else ()
         if tag in _TEXT:
             aside = aside or "comment" in words
             inside = True
@@ -154,7 +157,9 @@ def extract_text(pages: DataFrame, min_pages: int = 5, max_broadcast: int = 1_00
     """The main text of ``pages`` (``page_id``, ``url``, ``html``) as ``text`` and ``n_chars``.
 
     An element outside the article is template if it stands on at least
-    ``min_pages`` pages of its host, however many pages the host has.
+    ``min_pages`` different pages of its host, however many pages the host has.
+    Pages with the same text outside elements named as standing beside it are
+    copies and count once, so a page that is copied often keeps its text.
     Nothing in an ``article`` or ``main`` element is taken for template, since
     copied articles recur as well. White space in a block becomes one space and
     blocks are joined by one space. A null or empty page has the text ``''``;
@@ -171,12 +176,12 @@ def extract_text(pages: DataFrame, min_pages: int = 5, max_broadcast: int = 1_00
     parsed = pages.mapInArrow(_parsed, PAGE)
 
     seen = settle(parsed.where("host is not null").select(
-        "page", F.explode(F.array_distinct(F.flatten("blocks.inside"))).alias("element")))
+        "page", F.explode(F.flatten("blocks.inside")).alias("element")).distinct())
     templates = settle(seen.groupBy("element").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
                        .select("element"))
     if templates.count() <= max_broadcast:
         templates = F.broadcast(templates)
-    held = seen.join(templates, "element").groupBy("page").agg(F.collect_set("element").alias("template"))
+    held = seen.join(templates, "element").groupBy("page").agg(F.collect_list("element").alias("template"))
 
     kept = F.filter("blocks", lambda b: ~b["aside"] & ~F.coalesce(F.arrays_overlap(b["inside"], "template"), F.lit(False)))
     return (parsed.join(held, "page", "left")

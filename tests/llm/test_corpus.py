@@ -209,6 +209,13 @@ def test_a_notice_is_template_however_large_its_host_is(spark, most):
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Story {i}" for i in range(100)}
 
 
+def test_copied_pages_without_an_article_element_keep_their_text(spark):
+    page = "<html><body><div>Our club</div><nav>Home</nav><div><h1>Story {0}</h1><p>Part {0}</div></body></html>"
+    rows = [(i, f"https://a.example.com/{i}", page.format(max(i, 20))) for i in range(40)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Story {max(i, 20)} Part {max(i, 20)}" for i in range(40)}
+
+
 def test_archives(spark, out):
     rows = [(i, f"http://example.com/{i}", f"<p>{sentences(i % 30, 1)[0]}") for i in range(50)]
     rows += [(60, None, None), (61, "http://example.com/a b", ""), (None, "u", ""), (62, "u", "x" * 400_000)]
