@@ -99,6 +99,44 @@ def test_languages(spark, data_dir):
     assert {r.rejected for r in language.identify_languages(docs.limit(9), unknown).collect()} == {False}
 
 
+#: Texts made up for the test, in languages that the tables do not have.
+UNLEARNED = {
+    "italian": (
+        "La mattina il fornaio apre la bottega prima dell'alba e prepara il pane per tutto il quartiere. Gli "
+        "operai passano presto, comprano una pagnotta ancora calda e raccontano le notizie del giorno. Quando "
+        "piove, qualcuno rimane sotto la tettoia e aspetta che smetta, mentre i bambini corrono verso la scuola "
+        "con gli ombrelli aperti."),
+    "finnish": (
+        "Aamulla leipuri avaa kauppansa ennen auringonnousua ja leipoo leipää koko kaupunginosalle. Työläiset "
+        "kulkevat ohi varhain, ostavat vielä lämpimän leivän ja kertovat päivän uutiset. Kun sataa, joku jää "
+        "katoksen alle odottamaan sateen loppumista, ja lapset juoksevat kouluun sateenvarjot auki."),
+    "polish": (
+        "Rano piekarz otwiera sklep przed wschodem słońca i piecze chleb dla całej dzielnicy. Robotnicy przechodzą "
+        "wcześnie, kupują jeszcze ciepły bochenek i opowiadają wiadomości dnia. Kiedy pada deszcz, ktoś zostaje "
+        "pod daszkiem i czeka, aż przestanie, a dzieci biegną do szkoły z otwartymi parasolami."),
+    "turkish": (
+        "Sabahları fırıncı dükkânını gün doğmadan açar ve bütün mahalle için ekmek pişirir. İşçiler erkenden "
+        "geçer, hâlâ sıcak olan ekmeği alır ve günün haberlerini anlatırlar. Yağmur yağdığında biri saçağın "
+        "altında kalıp dinmesini bekler, çocuklar ise açık şemsiyelerle okula koşar."),
+    "portuguese": (
+        "De manhã o padeiro abre a loja antes do nascer do sol e faz pão para todo o bairro. Os operários passam "
+        "cedo, compram um pão ainda quente e contam as notícias do dia. Quando chove, alguém fica debaixo do "
+        "telhado à espera de que pare, enquanto as crianças correm para a escola com os guarda-chuvas abertos."),
+    "chinese": (
+        "早上，面包师在日出之前打开店门，为整个街区烤面包。工人们很早就经过这里，买一个还热着的面包，讲述当天的新闻。下雨的时候，有人留在屋檐下等雨停，孩子们撑着伞跑向学校。"),
+}
+
+
+def test_texts_in_unlearned_languages_are_rejected_and_clean_ones_stay(spark, data_dir):
+    docs = read_table(spark, f"{data_dir}/sf0.1", "documents")
+    model = language.fit_languages(docs.where("doc_id % 5 != 0"))
+    rows = [(name, part) for name, text in UNLEARNED.items() for part in (text, text * 20)]
+    found = language.identify_languages(spark.createDataFrame(rows, "name string, text string"), model).collect()
+    assert [r.name for r in found if not r.rejected] == []
+    clean = language.identify_languages(docs.where("doc_id % 5 = 0 and lang is not null"), model)
+    assert clean.where("rejected").select("doc_id", "score", "text").collect() == []
+
+
 def test_quality(spark, data_dir):
     docs, labels = (read_table(spark, f"{data_dir}/sf0.01", t) for t in ("documents", "labels"))
     model = line_quality.fit_quality(docs, labels.where("doc_id % 3 != 0"))
