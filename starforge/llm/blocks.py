@@ -7,6 +7,7 @@ per document is a few array operations on its bytes.
 
 from __future__ import annotations
 
+import re
 import shutil
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
@@ -206,3 +207,27 @@ def runs_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table
                 held = []
     if held:
         yield pa.concat_tables(held)
+
+
+_PIECE = re.compile(rb"(?s).{1,1048576}[^ \t-\r]*")
+
+
+def pieces(text: bytes) -> Iterator[bytes]:
+    """A long text in parts of about a megabyte, none of which ends inside a word."""
+    return (part[0] for part in _PIECE.finditer(text))
+
+
+def whole_runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Tables of many rows each that never part equal values of ``column``, where these follow each other."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = batch.column(column)[-1].as_py()
+        cut = int(np.searchsorted(batch.column(column).to_numpy(), last))
+        if cut or (held and held[-1].column(column)[-1].as_py() != last):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (contamination, exact_copies, language, language_model, line_quality, near_copies,
-                           packing, page_text, repeated_lines, web_archives)
+                           packing, page_text, repeated_lines, search, simhash, web_archives)
 from starforge.llm.blocks import unlearned
 from starforge.session import read_table, work_path
 
@@ -78,3 +78,13 @@ def document_perplexity(spark: SparkSession, base: str) -> DataFrame:
     """The probability of every document under a language model of four fifths of them."""
     docs = read_table(spark, base, "documents").withColumn("held_out", unlearned(remainder=1))
     return language_model.score_texts(docs)
+
+
+def documents_by_fingerprint(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the component of similar ones."""
+    return simhash.similar_fingerprints(read_table(spark, base, "documents"))
+
+
+def documents_for_items(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search.rank_documents(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
