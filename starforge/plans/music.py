@@ -685,7 +685,7 @@ def load_dimensions_twice(log: DataFrame, catalog: DataFrame,
         stored, sizes = None, [0]
         for load in range(2):
             path = f"{out}/{name}_{load}"
-            insert_missing(stored, rows.distinct(), rows.columns).write.parquet(path)
+            insert_missing(stored, rows, []).write.parquet(path)       # no keys: rows with a NULL are loaded too
             stored = spark.read.parquet(path)
             sizes.append(stored.count())
         added[name] = (sizes[1], sizes[2] - sizes[1])

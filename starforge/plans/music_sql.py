@@ -224,3 +224,22 @@ SELECT CAST(position AS INTEGER) AS position, column_name, data_type FROM (VALUE
   (13, 'sessionId', 'int'), (14, 'song', 'string'), (15, 'status', 'int'), (16, 'ts', 'bigint'),
   (17, 'userAgent', 'string'), (18, 'userId', 'int')) AS t(position, column_name, data_type)
 """
+
+WAREHOUSE_DIMENSION_ROWS_SQL = """
+WITH found AS (
+  SELECT DISTINCT 'users' AS table_name, TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name,
+         lastName AS last_name, gender, level
+  FROM play_log WHERE regexp_full_match(userId, '[+-]?[0-9]+') AND TRY_CAST(userId AS INTEGER) IS NOT NULL
+  UNION ALL BY NAME
+  SELECT DISTINCT 'songs' AS table_name, song_id, title, artist_id, year, duration FROM song_catalog
+  UNION ALL BY NAME
+  SELECT DISTINCT 'artists' AS table_name, artist_id, artist_name AS name, artist_location AS location,
+         artist_latitude AS latitude, artist_longitude AS longitude FROM song_catalog
+  UNION ALL BY NAME
+  SELECT DISTINCT 'time' AS table_name, ts AS start_time, hour(t)::INT AS hour, day(t)::INT AS day,
+         week(t)::INT AS week, month(t)::INT AS month, year(t)::INT AS year, dayofweek(t)::INT AS weekday
+  FROM (SELECT ts, make_timestamp(ts * 1000) AS t FROM play_log WHERE page = 'NextSong'))
+SELECT table_name, user_id, first_name, last_name, gender, level, song_id, title, artist_id, year, duration, name,
+       location, latitude, longitude, start_time, hour, day, week, month, weekday
+FROM found
+"""

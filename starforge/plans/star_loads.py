@@ -58,8 +58,10 @@ def update_star(star: Mapping[str, DataFrame], log: DataFrame, catalog: DataFram
     """Load new plays and catalog records into the star; return its tables as written below ``out``.
 
     Stored users keep their names and take the level of their last play; new
-    users, songs, artists and start times are added; every play adds a songplay.
+    users, songs, artists and start times are added; every play of a known user
+    adds a songplay.
     """
+    log = log.where("userId != ''")
     latest = music.users_level_upsert(None, log)
     levels = latest.select("user_id", F.col("level").alias("_level"))
     users = (star["users"].join(levels, "user_id", "left")
