@@ -1,6 +1,7 @@
-"""Removal of passages that repeat across documents, by hashing lines.
+"""Removal of passages that repeat across documents, by hashing lines and their clauses.
 
-Every line is reduced to its words and hashed. Of all lines with the same words
+Every line is cut where a punctuation mark and a space follow each other. Each of
+these units is reduced to its words and hashed. Of all units with the same words
 the earliest stays: the one in the document with the smallest id, and there the
 first. The others are removed where they form a passage that is long enough.
 """
@@ -16,86 +17,131 @@ from pyspark.sql import functions as F
 
 from starforge.llm.blocks import ALNUM, LOWER, Block, hash_spans, map_blocks, mix, send_package, settle, spans
 
-_NOT_BREAK = np.ones(256, dtype=bool)
-_NOT_BREAK[10] = False
+_MARK = np.zeros(256, dtype=bool)
+_MARK[list(b".,;:!?")] = True
 
 _REMOVED = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("first_id", pa.int64())])
 
 
-def _lines(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-    """Lines with at least a word: their place, number, words and a 128-bit hash."""
+def _units(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    """Units with at least a word: their place, number, words and a 128-bit hash.
+
+    ``before`` and ``after`` count the words of the neighbours in the same line.
+    """
     for block in blocks:
         data = LOWER[block.data]
-        starts, ends = spans(_NOT_BREAK[data], block.bounds)
+        breaks = data == 10
+        line = np.cumsum(breaks)
+        breaks[1:] |= (data[1:] == 32) & _MARK[data[:-1]]
+        starts, ends = spans(~breaks, block.bounds)
         word_starts, word_ends = spans(ALNUM[data], block.bounds)
         words = hash_spans(data, word_starts, word_ends)
         first, last = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
         full = np.flatnonzero(last > first)
         starts, ends, first, last = starts[full], ends[full], first[full], last[full]
-        doc = np.searchsorted(block.bounds, starts, "right") - 1
+        doc, n_words = np.searchsorted(block.bounds, starts, "right") - 1, last - first
         number = np.arange(len(doc)) - np.searchsorted(doc, doc)
+        together = (doc[1:] == doc[:-1]) & (line[starts[1:]] == line[starts[:-1]])
+        before, after = np.zeros_like(n_words), np.zeros_like(n_words)
+        before[1:], after[:-1] = n_words[:-1] * together, n_words[1:] * together
         points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         base = points[block.bounds[doc]]
         yield pa.RecordBatch.from_arrays(
             [block.rows.column("doc_id").take(pa.array(doc)), pa.array(number), pa.array(points[starts] - base),
-             pa.array(points[ends] - base), pa.array(last - first), pa.array(hash_spans(words, first, last).view(np.int64)),
+             pa.array(points[ends] - base), pa.array(n_words), pa.array(before), pa.array(after),
+             pa.array(hash_spans(words, first, last).view(np.int64)),
              pa.array(hash_spans(mix(words), first, last).view(np.int64))],
-            ["doc_id", "line", "start", "end", "n_words", "hash", "check"])
+            ["doc_id", "unit", "start", "end", "n_words", "before", "after", "hash", "check"])
 
 
 def _without(text: str, removed: list[tuple[int, int]]) -> str:
-    """``text`` without the spans, each with the line break after it."""
+    """``text`` without the spans, each with the space or line break after it."""
     kept, at = [], 0
     for start, end in removed:
         kept.append(text[at:start])
-        at = end + text.startswith("\n", end)
+        at = end + text.startswith(("\n", " "), end)
     return "".join(kept) + text[at:]
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def _passages(units: list[dict], gap: int) -> list[list[dict]]:
+    """Repeated units of a document, in order, as passages."""
+    above, latest = list(range(len(units))), {}
+
+    def top(i: int) -> int:
+        while above[i] != i:
+            above[i] = i = above[above[i]]
+        return i
+
+    for i, unit in enumerate(units):
+        if i and unit["unit"] == units[i - 1]["unit"] + 1:
+            above[top(i)] = top(i - 1)
+        before = latest.get(unit["first_id"])
+        if (before is not None and unit["unit"] - units[before]["unit"] <= gap
+                and 0 < unit["first_unit"] - units[before]["first_unit"] <= gap):
+            above[top(i)] = top(before)
+        latest[unit["first_id"]] = i
+    found = {}
+    for i, unit in enumerate(units):
+        found.setdefault(top(i), []).append(unit)
+    return list(found.values())
+
+
+def _long_enough(passage: list[dict], min_words: int) -> bool:
+    """Whether a passage has ``min_words`` words, its ends inside neighbouring units included."""
+    words = sum(x["n_words"] for x in passage)
+    return 2 * words >= min_words and passage[0]["before"] + words + passage[-1]["after"] >= min_words
+
+
+def remove_repeated_lines(docs: DataFrame, min_words: int = 50, gap: int = 8) -> DataFrame:
     """Remove passages of ``docs`` (``doc_id`` and ``text``) that an earlier document has.
 
-    Lines are equal if their words are (runs of letters, digits and non-ASCII
-    characters, A-Z in lower case). Repeated lines that follow each other are a
-    passage; it is removed if it has at least ``min_words`` words, so headings
-    and short phrases that many texts share stay. ``min_words=1`` removes every
-    repeated line.
+    Units are lines, cut after punctuation. They are equal if their words are (runs
+    of letters, digits and non-ASCII characters, A-Z in lower case). Repeated units
+    that follow each other are one passage. So are units that the same earlier
+    document keeps in the same order, with fewer than ``gap`` others between them
+    here and there: a passage stays one where some of it was changed.
+
+    A passage is removed if it has at least ``min_words`` words, so headings and
+    short phrases that many texts share stay. It may begin or end inside a unit, whose
+    hash then differs: where its line goes on, the neighbouring unit counts too, as
+    long as the repeated units have half of the words. ``min_words=1`` removes every
+    repeated unit.
 
     Returns a row per input row: ``doc_id``, the remaining ``text`` (null stays
     null), ``removed`` and ``n_removed``, the number of removed characters
-    without line breaks. ``removed`` lists each line taken out: ``start`` and
-    ``end`` in characters of the original text and ``first_id``, the document
-    that keeps the line. Rows that repeat a ``doc_id`` are one document; rows with
-    a null one keep their text.
+    without the white space between units. ``removed`` lists each unit taken out:
+    ``start`` and ``end`` in characters of the original text and ``first_id``, the
+    document that keeps the unit. Rows that repeat a ``doc_id`` are one document; rows
+    with a null one keep their text.
     """
     docs = docs.select("doc_id", "text")
     send_package(docs.sparkSession)
-    lines = settle(map_blocks(docs.where("doc_id is not null"), _lines,
-                              "doc_id long, line long, start long, end long, n_words long, hash long, check long"))
+    units = settle(map_blocks(docs.where("doc_id is not null"), _units,
+                              "doc_id long, unit long, start long, end long, n_words long, before long, after long, "
+                              "hash long, check long"))
     same = ["hash", "check", "n_words"]
-    first = (lines.groupBy(*same).agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n"))
+    first = (units.groupBy(*same).agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
-    repeated = (lines.join(first, same)
-                .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("line") != F.col("first.line")))
+    repeated = (units.join(first, same)
+                .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("unit") != F.col("first.unit")))
                 .groupBy("doc_id")
-                .agg(F.array_sort(F.collect_set(F.struct("line", "start", "end", "n_words",
-                                                         F.col("first.doc_id").alias("first_id")))).alias("lines")))
+                .agg(F.array_sort(F.collect_set(F.struct(
+                    "unit", "start", "end", "n_words", "before", "after", F.col("first.doc_id").alias("first_id"),
+                    F.col("first.unit").alias("first_unit")))).alias("units")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for text, lines in zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist(), strict=True):
-                lines = lines or []
-                passage = np.cumsum([i == 0 or x["line"] != lines[i - 1]["line"] + 1 for i, x in enumerate(lines)])
-                words = np.bincount(passage.astype(int), [x["n_words"] for x in lines]) if lines else passage
-                out = [x for i, x in enumerate(lines) if words[int(passage[i])] >= min_words]
-                removed.append([{k: x[k] for k in ("start", "end", "first_id")} for x in out])
-                texts.append(text if text is None else _without(text, [(x["start"], x["end"]) for x in out]))
+            for text, units in zip(batch.column("text").to_pylist(), batch.column("units").to_pylist(), strict=True):
+                out = sorted((x["start"], x["end"], x["first_id"]) for passage in _passages(units or [], gap)
+                             if _long_enough(passage, min_words) for x in passage)
+                removed.append([dict(zip(("start", "end", "first_id"), x, strict=True)) for x in out])
+                texts.append(text if text is None else _without(text, [x[:2] for x in out]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.list_(_REMOVED)),
                  pa.array([sum(x["end"] - x["start"] for x in r) for r in removed], pa.int64())],
                 ["doc_id", "text", "removed", "n_removed"])
 
-    return (docs.join(repeated, "doc_id", "left").select("doc_id", "text", "lines")
+    return (docs.join(repeated, "doc_id", "left").select("doc_id", "text", "units")
             .mapInArrow(cut, "doc_id long, text string, "
                              "removed array<struct<start:bigint,end:bigint,first_id:bigint>>, n_removed long"))

@@ -90,36 +90,58 @@ def test_components_of_a_long_path(spark):
     assert found == {**dict.fromkeys(range(201), 0), 500: 500, 501: 500, 900: 900}
 
 
-@pytest.mark.parametrize("least", [1, 12])
-def test_repeated_lines(spark, least):
+@pytest.mark.parametrize("least", [1, 12, 30])
+def test_repeated_lines(spark, least, gap=8):
     lines = sentences(6, 12, 8)
     chance = random.Random(7)
     rows = [(i, "\n".join(chance.choice(lines) if chance.random() < 0.5 else sentences(100 * i + j, 1, 8)[0]
                           for j in range(6))) for i in range(40)] + [r for r in ODD if r[0] != 908]
     first = {}
     for i, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
-        for n, line in enumerate((text or "").split("\n")):
-            if words(line):
-                first.setdefault(tuple(words(line)), (i, n))
-    found = {r.doc_id: r for r in remove_repeated_lines(documents(spark, rows), least).collect()}
+        for n, line in enumerate(x for x in (text or "").split("\n") if words(x)):
+            first.setdefault(tuple(words(line)), (i, n))
+    found = {r.doc_id: r for r in remove_repeated_lines(documents(spark, rows), least, gap).collect()}
     assert len(found) == len(rows)
     for i, text in rows:
-        kept, run = [], []
-        for n, line in enumerate([*(text or "").split("\n"), None]):
-            if line is not None and i is not None and words(line) and first[tuple(words(line))] != (i, n):
-                run.append(line)
-                continue
-            kept += run if sum(len(words(x)) for x in run) < least else []
-            run = []
-            kept += [line] if line is not None else []
+        held = [x for x in (text or "").split("\n") if words(x)]
+        from_ = {n: first[tuple(words(x))] for n, x in enumerate(held)
+                 if i is not None and first[tuple(words(x))] != (i, n)}
+        groups = [{n} for n in from_]                         # merged while any two of them belong together
+        for a in from_:
+            for b in from_:
+                last = max((c for c in from_ if c < b and from_[c][0] == from_[b][0]), default=None)
+                if a + 1 == b or (a == last and b - a <= gap and 0 < from_[b][1] - from_[a][1] <= gap):
+                    both = [g for g in groups if a in g or b in g]
+                    groups = [g for g in groups if g not in both] + [set().union(*both)]
+        gone = {n for g in groups if sum(len(words(held[n])) for n in g) >= least for n in g}
         if text is None:
             assert found[i].text is None
         else:
-            assert found[i].text.rstrip("\n") == "\n".join(kept).rstrip("\n")
+            kept = [x for n, x in enumerate(held) if n not in gone]
+            assert [x for x in found[i].text.split("\n") if words(x)] == kept
         for span in found[i].removed:
             assert tuple(words(text[span.start:span.end])) in first and span.first_id <= i
 
 
+def test_repeated_passages_that_lines_do_not_show(spark):
+    def clauses(seed, n):
+        return [f"{t.capitalize()}{'.,;'[i % 3]}" for i, t in enumerate(sentences(seed, n, 7))]
+
+    passage, own = " ".join(clauses(1, 9)), [" ".join(clauses(i, 12)) for i in range(10, 20)]
+    inside = f"{own[1][:200]} {passage} {own[1][200:]}"        # begins and ends in the middle of a clause
+    lines = passage.split(". ")
+    changed = f"{own[2]}\n{'. '.join(lines[:2])}.\nAn own line, which nobody else has.\n{'. '.join(lines[2:])}\n{own[3]}"
+    short = f"{own[4]} {' '.join(clauses(1, 3))} {own[5]}"     # 21 words in common
+    rows = [(1, f"{own[0]} {passage}"), (2, inside), (3, changed), (4, short), (5, own[6])]
+    found = {r.doc_id: r for r in remove_repeated_lines(documents(spark, rows)).collect()}
+    assert found[1].text == rows[0][1] and found[4].text == short and found[5].text == own[6]
+    assert not {r.first_id for r in found.values() for r in r.removed} - {1}
+    gone = [" ".join(inside[s.start:s.end] for s in found[2].removed), found[3].text]
+    assert len(words(gone[0])) >= 49 and gone[0] in passage
+    assert gone[1].split("\n")[0] == own[2] and gone[1].endswith(own[3])
+    assert len(words(gone[1])) == len(words(own[2] + " " + own[3])) + 7
+
+
 @pytest.mark.parametrize("work", [exact_copies, near_copies, remove_repeated_lines])
 def test_no_documents(spark, work):
     assert work(documents(spark, [])).collect() == []
