@@ -1,9 +1,13 @@
 """Removal of passages that repeat across documents, by hashing lines and their clauses.
 
-Every line is cut where a punctuation mark and a space follow each other. Each of
-these units is reduced to its words and hashed. Of all units with the same words
-the earliest stays: the one in the document with the smallest id, and there the
-first. The others are removed where they form a passage that is long enough.
+Every line is cut where a punctuation mark and a space follow each other; a clause of
+few words stays with the one before it. Each of these units is reduced to its words
+and hashed. Of all units with the same words the earliest stays: the one in the
+document with the smallest id, and there the first. The others are removed where they
+form a passage that is long enough.
+
+Most units occur once. A first pass over the texts finds the hashes that recur; the
+second one returns only units with such a hash, so few of them are shuffled.
 """
 
 from __future__ import annotations
@@ -16,10 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.blocks import ALNUM, LOWER, Block, hash_spans, map_blocks, mix, send_package, settle, spans
+from starforge.llm.filters import key_filter, may_hold
 
 _MARK = np.zeros(256, dtype=bool)
 _MARK[list(b".,;:!?")] = True
 
+#: Words of a clause that is a unit of its own within its line.
+_CLAUSE = 4
+
 _REMOVED = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("first_id", pa.int64())])
 
 
@@ -39,6 +47,11 @@ def _units(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         first, last = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
         full = np.flatnonzero(last > first)
         starts, ends, first, last = starts[full], ends[full], first[full], last[full]
+        doc = np.searchsorted(block.bounds, starts, "right") - 1
+        new = np.ones(len(doc), bool)
+        new[1:] = (last - first >= _CLAUSE)[1:] | (doc[1:] != doc[:-1]) | (line[starts[1:]] != line[starts[:-1]])
+        new, end = np.flatnonzero(new), np.flatnonzero(np.r_[new[1:], np.ones(min(1, len(new)), bool)])
+        starts, ends, first, last = starts[new], ends[end], first[new], last[end]
         doc, n_words = np.searchsorted(block.bounds, starts, "right") - 1, last - first
         number = np.arange(len(doc)) - np.searchsorted(doc, doc)
         together = (doc[1:] == doc[:-1]) & (line[starts[1:]] == line[starts[:-1]])
@@ -54,6 +67,11 @@ def _units(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "unit", "start", "end", "n_words", "before", "after", "hash", "check"])
 
 
+def _unit_hashes(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    for units in _units(blocks):
+        yield units.select(["hash"])
+
+
 def _without(text: str, removed: list[tuple[int, int]]) -> str:
     """``text`` without the spans, each with the space or line break after it."""
     kept, at = [], 0
@@ -95,7 +113,7 @@ def _long_enough(passage: list[dict], min_words: int) -> bool:
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50, gap: int = 8) -> DataFrame:
     """Remove passages of ``docs`` (``doc_id`` and ``text``) that an earlier document has.
 
-    Units are lines, cut after punctuation. They are equal if their words are (runs
+    Units are lines, cut after punctuation where at least four words follow. They are equal if their words are (runs
     of letters, digits and non-ASCII characters, A-Z in lower case). Repeated units
     that follow each other are one passage. So are units that the same earlier
     document keeps in the same order, with fewer than ``gap`` others between them
@@ -116,12 +134,21 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50, gap: int = 8) ->
     """
     docs = docs.select("doc_id", "text")
     send_package(docs.sparkSession)
-    units = settle(map_blocks(docs.where("doc_id is not null"), _units,
+    named = docs.where("doc_id is not null")
+    recurring = settle(map_blocks(named, _unit_hashes, "hash long").groupBy("hash").agg(F.count("*").alias("n"))
+                       .where("n > 1").select("hash"))
+    marks = docs.sparkSession.sparkContext.broadcast(key_filter(recurring, "hash"))
+
+    def recurring_units(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        for units in _units(blocks):
+            yield units.filter(pa.array(may_hold(marks.value, units.column("hash").to_numpy())))
+
+    units = settle(map_blocks(named, recurring_units,
                               "doc_id long, unit long, start long, end long, n_words long, before long, after long, "
                               "hash long, check long"))
     same = ["hash", "check", "n_words"]
-    first = (units.groupBy(*same).agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
+    first = settle(units.groupBy(*same).agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"))
     repeated = (units.join(first, same)
                 .where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("unit") != F.col("first.unit")))
                 .groupBy("doc_id")
