@@ -134,3 +134,26 @@ def join_hot_key(rows: DataFrame, keyed: DataFrame, on: str, spread: Sequence[st
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
     copies = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [on, "_salt"]).drop("_salt")
+
+
+def map_to_columns(df: DataFrame, entries: str, limit: int, weight: str | None = None) -> DataFrame:
+    """Turn the map column ``entries`` into a column for each of its ``limit`` most used keys.
+
+    The keys come from the data: counted over all rows, or summed over the column
+    ``weight``, with ties going to the smaller key. A row without a key has NULL in
+    its column. Column names do not tell upper from lower case, so a key that another
+    one differs from by case alone, or that is a column already, gets a number after it.
+    """
+    uses = F.sum(weight) if weight else F.count(F.lit(1))
+    keys = (df.select(F.explode(F.map_keys(entries)).alias("_key"), *([weight] if weight else []))
+            .groupBy("_key").agg(uses.alias("_uses")).orderBy(F.col("_uses").desc(), "_key").limit(limit).collect())
+    others = [c for c in df.columns if c != entries]
+    taken, columns = {c.lower() for c in others}, []
+    for row in keys:
+        name, n = row["_key"], 1
+        while name.lower() in taken:
+            n += 1
+            name = f"{row['_key']}_{n}"
+        taken.add(name.lower())
+        columns.append(F.try_element_at(entries, F.lit(row["_key"])).alias(name))
+    return df.select(*[F.col(f"`{c}`") for c in others], *columns)

@@ -11,7 +11,7 @@ string, one task or the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -292,3 +292,32 @@ def arrivals_by_port_month(fact: DataFrame, ports: DataFrame) -> DataFrame:
     joined = per_code.join(names, "port_of_entry_code")
     return joined.groupBy("port_name", "year_of_entry", "month_of_entry").agg(
         F.sum("_n").cast("bigint").alias("arrivals"))
+
+
+def visitors_present(raw: DataFrame, lines: DataFrame) -> DataFrame:
+    """Visitors in each state on each day, from their arrival to their departure.
+
+    A stay adds one visitor on its first day and takes one away after its last. These
+    changes are summed by state and day; the number present is their running sum, the
+    same on all days up to the next change. So long stays cost no more than short ones.
+    Stays without a departure, or with one before the arrival, are left out. States
+    that the label file does not list count as ``99``, its code for all others.
+    """
+    states = section(code_tables(lines), "state").select(F.col("code").alias("state")).distinct().withColumn("known", F.lit(True))
+
+    def day(column: str) -> Column:
+        return F.when(~F.isnan(column), F.date_add(F.lit("1960-01-01").cast("date"), F.col(column).cast("int")))
+
+    stays = (raw.dropDuplicates(["cicid"]).select("i94addr", day("arrdate").alias("first"), day("depdate").alias("last"))
+             .where("last >= first"))
+    changes = F.explode(F.array(F.struct(F.col("first").alias("day"), F.lit(1).alias("n")),
+                                F.struct(F.date_add("last", 1).alias("day"), F.lit(-1).alias("n")))).alias("c")
+    by_code = stays.select("i94addr", changes).groupBy("i94addr", "c.day").agg(F.sum("c.n").alias("n"))
+    by_state = (by_code.join(F.broadcast(states), F.col("i94addr") == F.col("state"), "left")
+                .groupBy("day", F.when(F.col("known"), F.col("state")).otherwise("99").alias("state_code"))
+                .agg(F.sum("n").alias("n")))
+    in_order = Window.partitionBy("state_code").orderBy("day")
+    levels = by_state.select("state_code", "day", F.lead("day").over(in_order).alias("next"),
+                             F.sum("n").over(in_order).alias("visitors")).where("visitors > 0")
+    days = F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day")
+    return levels.select(days, "state_code", "visitors").select("day", "state_code", "visitors")

@@ -151,3 +151,11 @@ SELECT p.port_name, f.year_of_entry, f.month_of_entry, count(*) AS arrivals
 FROM fact f JOIN ports p ON f.port_of_entry_code = p.port_code
 GROUP BY 1, 2, 3
 """
+
+VISITORS_PER_STATE_AND_DAY_SQL = _CODES + """,
+stays AS (SELECT DISTINCT ON (cicid) arrdate, depdate,
+    CASE WHEN i94addr IN (SELECT code FROM codes WHERE section = 'state') THEN i94addr ELSE '99' END AS state_code
+  FROM arrival_records WHERE depdate IS NOT NULL AND NOT isnan(depdate)),
+days AS (SELECT state_code, unnest(range(arrdate::INTEGER, depdate::INTEGER + 1)) AS d FROM stays)
+SELECT DATE '1960-01-01' + d::INTEGER AS day, state_code, count(*) AS visitors FROM days GROUP BY 1, 2
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.operators.quality import check_has_rows, raise_on_failure
+from starforge.operators.quality import check_has_rows, raise_on_failure, stored_report, write_checked
 from starforge.sources.sinks import write_partitioned
 
 TRIP_SCHEMA = T.StructType([
@@ -180,3 +180,48 @@ def trips_etl(spark: SparkSession, trips_path: str, stations_path: str, out: str
         loaded[name] = spark.read.parquet(f"{out}/{name}")
     raise_on_failure(check_has_rows(loaded))
     return replace_summary(station_traffic(loaded["trips"]), f"{out}/station_traffic")
+
+
+def trips_checked_load(trips: DataFrame, stations: DataFrame, out: str) -> DataFrame:
+    """Load the trips that pass their checks, set the others aside, and report every check.
+
+    A trip fails if an earlier row has its ``trip_id``, if one of its stations is not in
+    ``stations``, or if it ends before it starts. ``{out}/trips`` holds the trips in
+    ``faulty=false`` and the rows set aside, with their reasons, in ``faulty=true``. The
+    report is stored whether or not checks fail; ``raise_on_failure`` is the gate
+    for jobs that must stop.
+
+    Equal rows are counted before one row of each ``trip_id`` is chosen, so a trip that
+    came very many times costs a task one row.
+    """
+    columns, same = trips.columns, "_copies"
+    counted = trips.groupBy(*columns).agg(F.count(F.lit(1)).alias(same))
+    first = F.row_number().over(Window.partitionBy("trip_id").orderBy(*columns)) == 1
+    each = counted.withColumn("_first", first).select(
+        *columns, F.explode(F.transform(F.sequence(F.lit(1), same), lambda i: ~F.col("_first") | (i > 1))).alias("_again"))
+    for end in ("from", "to"):
+        known = stations.select(F.col("id").alias(f"{end}_station_id")).distinct().withColumn(f"_{end}_known", F.lit(True))
+        each = each.join(known, f"{end}_station_id", "left")
+    faults = {
+        ("unique", "trip_id"): F.col("_again"),
+        ("foreign_key", "from_station_id"): F.col("_from_known").isNull(),
+        ("foreign_key", "to_station_id"): F.col("_to_known").isNull(),
+        ("order", "end_time"): F.col("end_time") < F.col("start_time"),
+    }
+    report = write_checked(each, "trips", faults, f"{out}/trips", columns)
+    return stored_report(report, f"{out}/report").select("check", "column_name", "observed", "expected", "passed")
+
+
+def bike_rebalancing(trips: DataFrame) -> DataFrame:
+    """Bikes taken away from and brought to each station between rides.
+
+    A bike was moved if a trip starts elsewhere than its previous trip ended. Copies of
+    a trip count once; trips follow each other by start, then ``trip_id``.
+    """
+    once = trips.select("trip_id", "bikeid", "start_time", "from_station_id", "to_station_id").dropDuplicates(["trip_id"])
+    before = F.lag("to_station_id").over(Window.partitionBy("bikeid").orderBy("start_time", "trip_id"))
+    moves = once.select(before.alias("taken"), F.col("from_station_id").alias("brought")).where("taken != brought")
+    ends = moves.select(F.explode(F.array(F.struct(F.col("taken").alias("station_id"), F.lit(1).alias("taken")),
+                                          F.struct(F.col("brought").alias("station_id"), F.lit(0).alias("taken")))).alias("e"))
+    return ends.groupBy("e.station_id").agg(F.sum("e.taken").alias("taken_away"),
+                                            F.sum(1 - F.col("e.taken")).alias("brought_in"))

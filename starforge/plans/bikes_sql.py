@@ -44,3 +44,33 @@ SELECT {_TRIP_COLUMNS},
 FROM bike_trips
 WHERE source_file IN ({", ".join(f"'trips/2018/{m}/trips.csv'" for m in range(1, 13))})
 """
+
+CHECKED_TRIPS_SQL = """
+WITH t AS (SELECT *, row_number() OVER (PARTITION BY trip_id) AS nth FROM bike_trips),
+checks AS (
+  SELECT 'unique' AS "check", 'trip_id' AS column_name, count(*) FILTER (nth > 1) AS observed FROM t
+  UNION ALL SELECT 'foreign_key', 'from_station_id',
+    count(*) FILTER (from_station_id IS NULL OR from_station_id NOT IN (SELECT id FROM bike_stations)) FROM t
+  UNION ALL SELECT 'foreign_key', 'to_station_id',
+    count(*) FILTER (to_station_id IS NULL OR to_station_id NOT IN (SELECT id FROM bike_stations)) FROM t
+  UNION ALL SELECT 'order', 'end_time', count(*) FILTER (end_time < start_time) FROM t),
+loaded AS (SELECT count(*) AS n FROM t WHERE nth = 1 AND from_station_id IN (SELECT id FROM bike_stations)
+  AND to_station_id IN (SELECT id FROM bike_stations) AND NOT coalesce(end_time < start_time, false))
+SELECT "check", column_name, observed, 0 AS expected, observed = 0 AS passed FROM checks
+UNION ALL SELECT 'has_rows', '', n, 1, n >= 1 FROM loaded
+"""
+
+BIKES_MOVED_SQL = """
+WITH once AS (SELECT DISTINCT ON (trip_id) * FROM bike_trips),
+m AS (SELECT lag(to_station_id) OVER (PARTITION BY bikeid ORDER BY start_time, trip_id) AS taken,
+             from_station_id AS brought FROM once),
+e AS (SELECT taken AS station_id, 1 AS t, 0 AS b FROM m WHERE taken <> brought
+      UNION ALL SELECT brought, 0, 1 FROM m WHERE taken <> brought)
+SELECT station_id, sum(t)::BIGINT AS taken_away, sum(b)::BIGINT AS brought_in FROM e GROUP BY station_id
+"""
+
+LAST_DOCK_SQL = """
+SELECT DISTINCT ON (bikeid) bikeid, to_station_id AS station_id, to_station_name AS station_name,
+       end_time AS docked_at, trip_id
+FROM bike_trips WHERE bikeid IS NOT NULL ORDER BY bikeid, end_time DESC NULLS LAST, trip_id DESC NULLS LAST
+"""

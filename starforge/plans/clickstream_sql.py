@@ -88,3 +88,24 @@ SELECT userId AS user_id, sessionId AS session_id, min(ts) AS first_ts, max(ts)
        count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays
 FROM play_log GROUP BY 1, 2
 """
+
+SONGS_OF_THE_WEEK_SQL = """
+WITH c AS (SELECT date_trunc('week', epoch_ms(ts))::DATE AS week, artist, song, count(*) AS plays
+  FROM play_log WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY week ORDER BY plays DESC, artist, song)::INTEGER AS rank FROM c),
+chart AS (SELECT * FROM r WHERE rank <= 50)
+SELECT a.week, a.rank, a.artist, a.song, a.plays, b.rank AS last_rank,
+       (row_number() OVER (PARTITION BY a.artist, a.song ORDER BY a.week))::INTEGER AS weeks_on_chart
+FROM chart a LEFT JOIN chart b ON a.artist = b.artist AND a.song = b.song AND b.week = a.week - 7
+"""
+
+PRODUCTS_IN_USER_AGENTS_SQL = r"""
+WITH a AS (SELECT userId, regexp_split_to_array(regexp_replace(userAgent, '"|\([^)]*\)', '', 'g'), '\s+') AS parts
+  FROM play_log WHERE userAgent IS NOT NULL),
+named AS (SELECT userId, list_filter(parts, lambda x: regexp_matches(x, '^[^/]+/.')) AS parts FROM a),
+p AS (SELECT userId, parts, unnest(parts) AS part, generate_subscripts(parts, 1) AS i FROM named)
+SELECT split_part(part, '/', 1) AS product, substr(part, strpos(part, '/') + 1) AS version, count(*) AS events,
+       count(DISTINCT userId) FILTER (userId <> '') AS listeners
+FROM p WHERE list_position(list_transform(parts, lambda x: split_part(x, '/', 1)), split_part(part, '/', 1)) = i
+GROUP BY 1, 2
+"""

@@ -34,3 +34,10 @@ FROM star_users s LEFT JOIN u ON s.user_id = u.userId
 UNION ALL
 SELECT userId, n.f, n.l, n.g, level FROM u WHERE userId NOT IN (SELECT user_id FROM star_users WHERE user_id IS NOT NULL)
 """
+
+ERASED_ROWS_PER_TABLE_SQL = """
+WITH t AS (SELECT 'star_plays' AS table_name, user_id FROM star_plays
+  UNION ALL SELECT 'star_users', user_id FROM star_users UNION ALL SELECT 'play_log', userId FROM play_log)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (user_id = '42') AS rows_erased,
+       count(*) FILTER (user_id IS DISTINCT FROM '42') AS rows_after FROM t GROUP BY table_name
+"""

@@ -243,3 +243,28 @@ SELECT table_name, user_id, first_name, last_name, gender, level, song_id, title
        location, latitude, longitude, start_time, hour, day, week, month, weekday
 FROM found
 """
+
+NEWEST_SONGS_BY_KEY_SQL = """
+WITH k AS (SELECT DISTINCT ON (year, artist_name, title) year, artist_name, title, song_id, duration FROM song_catalog
+           ORDER BY year, artist_name, title, song_id DESC NULLS LAST, duration DESC NULLS LAST),
+f AS (SELECT year, artist_name, title FROM k ORDER BY year DESC NULLS LAST, artist_name NULLS LAST, title NULLS LAST LIMIT 1),
+r AS (SELECT 1 AS request, year, NULL AS artist_name, NULL AS title FROM f
+      UNION ALL SELECT 2, year, artist_name, NULL FROM f UNION ALL SELECT 3, year, artist_name, title FROM f)
+SELECT r.request, k.* FROM r JOIN k ON k.year = r.year AND (r.artist_name IS NULL OR k.artist_name = r.artist_name)
+  AND (r.title IS NULL OR k.title = r.title)
+"""
+
+CATALOG_SONG_OF_PLAYS_SQL = r"""
+WITH p AS (SELECT song, artist, length, count(*) AS plays FROM play_log WHERE page = 'NextSong' GROUP BY 1, 2, 3),
+plain AS (SELECT *, trim(regexp_replace(nfc_normalize(lower(title)), '\s+', ' ', 'g')) AS t,
+                 trim(regexp_replace(nfc_normalize(lower(artist_name)), '\s+', ' ', 'g')) AS a FROM song_catalog),
+asked AS (SELECT *, trim(regexp_replace(nfc_normalize(lower(song)), '\s+', ' ', 'g')) AS t,
+                 trim(regexp_replace(nfc_normalize(lower(artist)), '\s+', ' ', 'g')) AS a FROM p),
+found AS (SELECT asked.song, asked.artist, asked.length, c.song_id, abs(c.duration - asked.length) AS off,
+                 c.title = asked.song AND c.artist_name = asked.artist AND c.duration = asked.length AS exact
+  FROM asked JOIN plain c ON c.t = asked.t AND c.a = asked.a AND abs(c.duration - asked.length) <= 1),
+best AS (SELECT DISTINCT ON (song, artist, length) * FROM found ORDER BY song, artist, length, exact DESC, off, song_id)
+SELECT p.song, p.artist, p.length, p.plays,
+       CASE WHEN b.exact THEN 'exact' WHEN b.song_id IS NOT NULL THEN 'near' ELSE 'none' END AS match, b.song_id
+FROM p LEFT JOIN best b ON b.song = p.song AND b.artist = p.artist AND b.length = p.length
+"""

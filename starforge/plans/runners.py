@@ -11,16 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.operators.quality import stored_report
 from starforge.plans import (
+    agents,
     arrivals,
     bikes,
+    catalog,
+    charts,
     clickstream,
+    erasure,
     listeners,
     music,
     recommendations,
+    repair,
     shop,
     star_loads,
     summaries,
     text,
+    visits,
     weblog,
 )
 from starforge.session import prepare, read_table, work_path
@@ -505,6 +511,50 @@ def run_music_warehouse_dimensions(spark: SparkSession, base: str) -> DataFrame:
     return tables
 
 
+def run_trips_checked_load(spark: SparkSession, base: str) -> DataFrame:
+    return bikes.trips_checked_load(read_table(spark, base, "bike_trips"), read_table(spark, base, "bike_stations"),
+                                    work_path(spark, "trips_checked"))
+
+
+def run_bike_rebalancing(spark: SparkSession, base: str) -> DataFrame:
+    return bikes.bike_rebalancing(read_table(spark, base, "bike_trips"))
+
+
+def run_web_visits(spark: SparkSession, base: str) -> DataFrame:
+    return visits.web_visits(weblog.parse_access_log(read_table(spark, base, "access_lines")))
+
+
+def run_catalog_key_lookups(spark: SparkSession, base: str) -> DataFrame:
+    """Store the catalog by key, then look up its newest year, that year's first artist and their first song."""
+    stored = catalog.store_catalog_by_key(_catalog(spark, base), work_path(spark, "catalog_by_key"))
+    return catalog.look_up(stored, catalog.newest_requests(stored))
+
+
+def run_play_catalog_repair(spark: SparkSession, base: str) -> DataFrame:
+    return repair.play_catalog_repair(_log(spark, base), _catalog(spark, base))
+
+
+def run_browser_versions(spark: SparkSession, base: str) -> DataFrame:
+    return agents.browser_versions(_log(spark, base), work_path(spark, "browser_versions"))
+
+
+def run_weekly_song_chart(spark: SparkSession, base: str) -> DataFrame:
+    return charts.weekly_song_chart(_log(spark, base))
+
+
+def run_visitors_present(spark: SparkSession, base: str) -> DataFrame:
+    return arrivals.visitors_present(_raw_arrivals(spark, base), read_table(spark, base, "label_lines"))
+
+
+def run_listener_erasure(spark: SparkSession, base: str) -> DataFrame:
+    """Store plays, users and activity log, then erase one listener from all three."""
+    columns = {"star_plays": "user_id", "star_users": "user_id", "play_log": "userId"}
+    tables = erasure.ListenerTables(spark, "listeners_" + work_path(spark, "x").rsplit("-", 1)[-1], columns)
+    for name in columns:
+        tables.store(name, read_table(spark, base, name))
+    return tables.erase(["42"])
+
+
 # ---------------------------------------------------------------- sources
 
 SOURCE_TABLES = ["play_log", "song_catalog", "bike_trips", "bike_stations", "arrival_records", "label_lines",

@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from starforge.sources import (
     describe_columns,
     replace_table_as,
@@ -82,6 +85,11 @@ def test_reset_and_replace_tables(spark, out):
     names = reset_tables(spark, "sinks_test_ns", {"t": "id int, v string"}, location=f"{out}/ns")
     assert names == ["sinks_test_ns.t"] and spark.table("sinks_test_ns.t").count() == 0
     df = spark.createDataFrame([(1, "a")], "id int, v string")
-    replace_table_as(df, "sinks_test_ns.t2")
-    replace_table_as(df, "sinks_test_ns.t2")
-    assert spark.table("sinks_test_ns.t2").count() == 1
+    table = "sinks_test_ns.t2"
+    first = replace_table_as(df, table, f"{out}/t2")
+    more = spark.table(table).union(df)                        # reads the table that it replaces
+    assert replace_table_as(more, table, f"{out}/t2") != first
+    assert spark.table(table).count() == 2 and spark.read.parquet(first).count() == 1
+    with pytest.raises(Exception, match="stop here"):
+        replace_table_as(df.select("id", F.raise_error(F.lit("stop here")).cast("string").alias("v")), table, f"{out}/t2")
+    assert spark.table(table).count() == 2

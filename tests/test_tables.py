@@ -13,20 +13,23 @@ import duckdb
 import pytest
 
 from starforge.plans import (
+    agents,
     arrivals,
     arrivals_sql,
     bikes,
     bikes_sql,
+    charts,
     clickstream,
     clickstream_sql,
     music,
     music_sql,
+    repair,
     shop,
     shop_sql,
     weblog,
     weblog_sql,
 )
-from starforge.session import read_table
+from starforge.session import read_table, work_path
 
 
 def _norm(v):
@@ -83,6 +86,15 @@ CASES = [
      bikes_sql.DEPARTURES_AND_ARRIVALS_PER_STATION_SQL),
     ("cashier_third_normal_form", lambda s, b: shop.cashier_third_normal_form(read_table(s, b, "shop_transactions")),
      shop_sql.TRANSACTIONS_WITH_CASHIER_KEYS_SQL),
+    ("bike_rebalancing", lambda s, b: bikes.bike_rebalancing(read_table(s, b, "bike_trips")), bikes_sql.BIKES_MOVED_SQL),
+    ("visitors_present", lambda s, b: arrivals.visitors_present(read_table(s, b, "arrival_records"),
+                                                                read_table(s, b, "label_lines")),
+     arrivals_sql.VISITORS_PER_STATE_AND_DAY_SQL),
+    ("weekly_song_chart", lambda s, b: charts.weekly_song_chart(music.read_log(s, b)), clickstream_sql.SONGS_OF_THE_WEEK_SQL),
+    ("browser_versions", lambda s, b: agents.browser_versions(music.read_log(s, b), work_path(s, "agents")),
+     clickstream_sql.PRODUCTS_IN_USER_AGENTS_SQL),
+    ("play_catalog_repair", lambda s, b: repair.play_catalog_repair(music.read_log(s, b), music.read_catalog(s, b)),
+     music_sql.CATALOG_SONG_OF_PLAYS_SQL),
 ]
 
 
