@@ -101,8 +101,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, span: int = 10, k: int
     ``text``, ``items`` has ``item_id`` and ``text``. Returns a row per document
     row: ``doc_id``, ``n_words``, ``n_hit`` (words inside any passage),
     ``n_items``, ``items`` (ids with a passage in the document, as sorted
-    strings) and ``contaminated``. Rows that repeat a ``doc_id`` are taken as
-    one document and get the same findings. Items with a null id still mark
+    strings) and ``contaminated``. Rows that repeat a ``doc_id`` or have none are
+    documents of their own. Items with a null id still mark
     words; empty items mark none.
     """
     docs = docs.select(F.col("doc_id").alias("id"), "text")
@@ -115,7 +115,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, span: int = 10, k: int
     short = tuple(r[0] for r in item_seeds.where(F.size("before") + F.size("after") == 0)
                   .select("size").distinct().orderBy("size").collect())
     marks = key_filter(item_seeds.select("gram"), "gram")
-    found = settle(_fingerprinted(docs, span, k, short, marks))
+    # Numbered as they are stored, so every later step sees the same numbers.
+    found = settle(_fingerprinted(docs, span, k, short, marks).withColumnRenamed("id", "doc_id")
+                   .withColumn("id", F.monotonically_increasing_id()))
 
     d, p = found.select("id", F.inline("seeds")).alias("d"), passages.alias("p")
     left, right = _alike("d.before", "p.before"), _alike("d.after", "p.after")
@@ -134,10 +136,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, span: int = 10, k: int
              .groupBy("id").agg(F.sum("new").alias("n_hit")))
     named = (hits.select("id", F.explode("ids").alias("item")).distinct()
              .groupBy("id").agg(F.array_sort(F.collect_list("item")).alias("items")))
-    found, words, named = found.alias("f"), words.alias("w"), named.alias("n")
-    return (found.join(words, F.col("f.id").eqNullSafe(F.col("w.id")), "left")
-            .join(named, F.col("f.id").eqNullSafe(F.col("n.id")), "left")
-            .select(F.col("f.id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+    return (found.join(words, "id", "left").join(named, "id", "left")
+            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                     F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated")))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starforge.llm.blocks import LOWER, Block, labelled_sample, map_blocks, mix, text_blocks
+from starforge.llm.blocks import LOWER, Block, labelled_sample, map_blocks, mix, settle, text_blocks
 
 UNDETERMINED = "und"
 
@@ -157,7 +157,7 @@ def fit_languages(training: DataFrame, text: str = "text", lang: str = "lang",
     """Learn centres from rows with a text and a language.
 
     Document frequencies cover every training row. The centres are fitted on
-    about ``per_language`` rows of each language; each language is clustered in
+    about ``per_language`` different texts of each language; each language is clustered in
     a Spark task of its own. The same rows give the limits under which a text is
     in none of the languages: ``leeway`` times the cosine that 95 % of the texts of
     the language with about as many different n-grams reach. Without training
@@ -185,7 +185,10 @@ def fit_languages(training: DataFrame, text: str = "text", lang: str = "lang",
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": [c.tolist() for c in centres],
                              "limits": [limits.tolist()] * len(centres)})
 
-    sample = labelled_sample(training, "lang", per_language, "_key")
+    # Copies of a text count once, so a language of few, much copied texts is learned as well.
+    texts = settle(training.select("lang", "_key").distinct())
+    chosen = labelled_sample(texts, "lang", per_language, "_key")
+    sample = training.join(F.broadcast(chosen), ["lang", "_key"]).dropDuplicates(["lang", "_key"])
     rows = (sample.groupBy("lang").applyInPandas(cluster, "lang string, centre array<float>, limits array<double>")
             .orderBy("lang").collect())
     names = sorted({r.lang for r in rows})

@@ -14,6 +14,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,15 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long, tier int, step_id long")
 
 
-def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
-    """Token bytes and ids of a byte-level BPE file of the ``tokenizers`` library.
+class Vocabulary(NamedTuple):
+    """Ids of a tokenizer's tokens by their bytes, and of its special tokens by their text."""
+
+    tokens: dict[bytes, int]
+    special: dict[str, int]
+
+
+def read_vocabulary(path: str | None = None) -> Vocabulary:
+    """The tokens of a byte-level BPE file of the ``tokenizers`` library.
 
     Without a path, ``byte_bpe_50k.json`` in the folder that the environment
     variable TOKENIZER_DIR names. The file writes each byte as a printable
@@ -44,9 +52,9 @@ def read_vocabulary(path: str | None = None) -> dict[bytes, int]:
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {t["content"] for t in held.get("added_tokens", [])}
-    return {bytes(byte_of[c] for c in token): i
-            for token, i in held["model"]["vocab"].items() if token not in special}
+    special = {t["content"]: t["id"] for t in held.get("added_tokens", [])}
+    return Vocabulary({bytes(byte_of[c] for c in token): i
+                       for token, i in held["model"]["vocab"].items() if token not in special}, special)
 
 
 class _Packer:
@@ -125,11 +133,12 @@ class _Packer:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
-def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int],
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary,
                    tiers: tuple[int, ...] = (1024, 512, 256, 128), step_tokens: int = 1 << 19) -> DataFrame:
     """Pack ``docs`` (``doc_id`` and ``text``) into sequences; one row per piece.
 
-    A document is its token ids and the end id 0; a null text is empty. A piece
+    A document is its token ids and the end id 0; a null text is empty. Where a text holds
+    a special token of the vocabulary, it gets that token's id. A piece
     says which ids of which document (``start``, ``length``, of ``doc_tokens``)
     stand where (``sequence_id``, ``offset``); ``ids_crc32`` is the checksum of
     the ids as little-endian 32-bit numbers. Every sequence is full but for the
@@ -137,15 +146,15 @@ def pack_documents(docs: DataFrame, vocabulary: dict[bytes, int],
     of a ``step_id`` have one length and ``step_tokens`` tokens in all; the last
     step of a tier in a partition can have fewer. Repeated rows are packed again.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def work(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks.value,
-                                     special_tokens={})
+        tokens, special = shared.value
+        encoding = tiktoken.Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=tokens, special_tokens=special)
         packer = _Packer(tiers, step_tokens, TaskContext.get().partitionId())
         for block in blocks:
             for i, doc in enumerate(block.rows.column("doc_id").to_pylist()):
-                ids = encoding.encode_to_numpy(block.text(i).decode("utf-8", "replace"), disallowed_special=())
+                ids = encoding.encode_to_numpy(block.text(i).decode("utf-8", "replace"), allowed_special="all")
                 packer.add(doc, np.append(ids, END).astype("<u4"))
             packer.pack()
             yield packer.taken_rows()

@@ -42,6 +42,9 @@ BLOCKS = frozenset(
 
 _TEXT = frozenset(("article", "main"))
 
+#: Elements of running text. In an article they stand beside the text only if every word of their class says so.
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+
 #: Elements that hold the whole page, so they are never part of a template.
 _WHOLE = frozenset(("html", "body"))
 
@@ -65,6 +68,7 @@ class PageReader(HTMLParser):
         self.host = host
         self.open: list[tuple[str, int, bool, bool, bool]] = []   # tag, first block, silent, aside, in the article
         self.blocks: list[tuple[str, bool, list[int]]] = []
+        self.in_article: list[bool] = []
         self.text: list[str] = []
         self.holds_article = 0
 
@@ -73,6 +77,7 @@ class PageReader(HTMLParser):
         self.text = []
         if text:
             self.blocks.append((text, bool(self.open) and self.open[-1][3], []))
+            self.in_article.append(bool(self.open) and self.open[-1][4])
 
     def _close_to(self, depth: int) -> None:
         while len(self.open) > depth:
@@ -103,14 +108,14 @@ class PageReader(HTMLParser):
             return
         _, _, silent, aside, inside = self.open[-1] if self.open else ("", 0, False, False, False)
         named = dict(attrs)
-        words = set(re.split(r"[^a-z0-9]+", f"{named.get('class') or ''} {named.get('id') or ''}".lower())) \
-            if attrs and tag not in _WHOLE else ()
+        words = set(re.findall(r"[a-z0-9]+", f"{named.get('class') or ''} {named.get('id') or ''}".lower())) \
+            if attrs and tag not in _WHOLE else set()
         if tag in _TEXT:
             aside = aside or "comment" in words
             inside = True
         elif not (inside and tag == "header"):
-            aside = (aside or tag in ASIDE or named.get("role") in ASIDE_ROLES or "hidden" in named
-                     or not ASIDE_NAMES.isdisjoint(words))
+            beside = set() < words <= ASIDE_NAMES if inside and tag in _PROSE else not ASIDE_NAMES.isdisjoint(words)
+            aside = aside or tag in ASIDE or named.get("role") in ASIDE_ROLES or "hidden" in named or beside
         self.open.append((tag, len(self.blocks), silent or tag in SILENT, aside, inside))
 
     def handle_endtag(self, tag: str) -> None:
@@ -129,6 +134,9 @@ class PageReader(HTMLParser):
         self.close()
         self._close_to(0)
         self._end_block()
+        if any(inside and not aside for inside, (_, aside, _) in zip(self.in_article, self.blocks, strict=True)):
+            return [(text, aside or not inside, held)
+                    for inside, (text, aside, held) in zip(self.in_article, self.blocks, strict=True)]
         return self.blocks
 
 
@@ -156,7 +164,8 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame, min_pages: int = 5, max_broadcast: int = 1_000_000) -> DataFrame:
     """The main text of ``pages`` (``page_id``, ``url``, ``html``) as ``text`` and ``n_chars``.
 
-    An element outside the article is template if it stands on at least
+    Where a page has an ``article`` or ``main`` element with text, that is its text and
+    everything else stands beside it. On other pages an element is template if it stands on at least
     ``min_pages`` different pages of its host, however many pages the host has.
     Pages with the same text outside elements named as standing beside it are
     copies and count once, so a page that is copied often keeps its text.

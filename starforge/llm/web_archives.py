@@ -127,7 +127,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_bytes: int = 0,
     Of pages with equal payloads of at least ``min_bytes`` bytes the one with
     the smallest ``page_id`` is a response record and the others refer to it. A
     null ``html`` is an empty payload, a null ``url`` becomes ``about:blank``, and
-    a page with a null ``page_id`` is always a response. ``date`` is the records'
+    a page with a null ``page_id`` refers to an equal one that has an id, if there is any. ``date`` is the records'
     WARC-Date. A task writes bundles of about ``bundle_size`` packed bytes under
     new names; the index lists only those of tasks that succeeded, so a rerun
     task leaves at most a bundle that nothing refers to.
@@ -135,12 +135,12 @@ def write_archives(pages: DataFrame, folder: str, date: str, min_bytes: int = 0,
     send_package(pages.sparkSession)
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumn("digest", F.unhex(F.sha1("payload")))
-    first = settle(pages.where((F.length("payload") >= min_bytes) & F.col("page_id").isNotNull())
+    first = settle(pages.where(F.length("payload") >= min_bytes)
                    .groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
-                   .where("n > 1").drop("n"))
+                   .where("n > 1 and first_id is not null").drop("n"))
     records = pages.join(first, "digest", "left").select(
         "page_id", "url", "payload", "digest",
-        F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")).alias("refers_to"))
+        F.when(~F.col("first_id").eqNullSafe(F.col("page_id")), F.col("first_id")).alias("refers_to"))
     system, inner = open_folder(folder)
     system.create_dir(inner, recursive=True)
     names = [x.split()[0] for x in INDEX.split(", ")]

@@ -50,13 +50,17 @@ def test_contamination(spark):
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == expected
     assert not any(r.contaminated for r in find_contamination(documents(spark, rows), bench.limit(0)).collect())
 
+    alike = [(None, rows[5][1]), (None, own[3]), (7, rows[6][1]), (7, own[4]), (7, own[4])]
+    found = find_contamination(documents(spark, alike), bench).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.contaminated) for r in found) == sorted(
+        (str(i), len(words(t)), t in (rows[5][1], rows[6][1])) for i, t in alike)
+
 
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = [(i, " ".join(sentences(i, 1, random.Random(i).randrange(1, 900)))) for i in range(60)]
-    rows += [r for r in ODD if r[0] not in (None, 908)] + [(950, "ends <|endoftext|> here")]
+    rows += [r for r in ODD if r[0] not in (None, 908)] + [(950, "ends <|endoftext|> here<|endoftext|><|endof")]
     found = packing.pack_documents(documents(spark, rows), packing.read_vocabulary(path), step_tokens=4096).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in found:
@@ -225,7 +229,7 @@ def test_held_out_texts_do_not_change_the_model(spark):
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body>
 <div>Join our {site} club today</div><nav><ul><li><a href=/>Home</a></ul></nav><script>if (a < b) "</p>"</script>
 <article><h1>Head &amp; more</h1><p>First <b>par</b>t {n}.<br>Next&nbsp;line<p>Second   &lt;one&gt;
-<aside>Buy</aside><div class="comments">Nice!</div></article><div>Only here {n}</div><footer>&copy;</footer></body></html>"""
+<aside>Buy</aside><p class="related notes">Notes<p class="ad">Ad<div class="comments">Nice!</div></article><div>Only here {n}</div><footer>&copy;</footer></body></html>"""
 
 
 def test_page_text(spark):
@@ -233,7 +237,7 @@ def test_page_text(spark):
     rows += [(50, None, "<p>lone"), (51, "x", None), (52, "https://c.example.com", ""), (53, "https://a.example.com", "<<>&")]
     found = {r.page_id: r for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     for i in range(20):
-        assert found[i].text == f"Head & more First part {i}. Next line Second <one> Only here {i}"
+        assert found[i].text == f"Head & more First part {i}. Next line Second <one> Notes"
         assert found[i].n_chars == len(found[i].text)
     assert [found[i].text for i in (50, 51, 52)] == ["lone", "", ""]
     assert len(found) == len(rows)
@@ -266,7 +270,7 @@ def test_archives(spark, out):
             first.setdefault(html or "", i)
     for i, _, html in rows:
         payload = (html or "").encode()
-        refers = first[html or ""] if i is not None and first[html or ""] != i else None
+        refers = first[html or ""] if first[html or ""] != i else None
         assert (found[i].payload_bytes, found[i].refers_to) == (len(payload), refers)
         assert found[i].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert found[i].record_type == ("response" if refers is None else "revisit")
@@ -284,7 +288,22 @@ def test_pipeline_on_odd_rows(spark, out, rows):
     docs.write.parquet(f"{out}/documents.parquet")
     spark.createDataFrame([(1, "tie one"), (None, None)], "item_id long, text string").write.parquet(f"{out}/benchmark.parquet")
     left = {r.doc_id for r in corpus_pipeline.run(spark, out).collect()}
-    assert left == ({906, 907, None, 908, *range(20)} if rows else set())
+    assert left - {0, 30} == ({906, 907, None, 908, *range(1, 20)} if rows else set())
+    assert len(left & {0, 30}) == bool(rows)                   # near copies of each other: one stays
+
+
+def test_rows_that_share_an_id_are_dropped_one_by_one(spark):
+    texts = sentences(3, 6)
+    near = [(1, texts[0]), (1, texts[1]), (None, texts[1] + " more"), (None, texts[2])]
+    left = [r.text for r in corpus_pipeline.one_of_near_copies(spark, documents(spark, near), "").collect()]
+    assert len(left) == 3 and {texts[0], texts[2]} < set(left)
+
+
+def test_a_language_of_one_copied_text_is_learned(spark):
+    copied, others = sentences(40, 1)[0], sentences(41, 60)
+    rows = [(copied, "copied")] * 3000 + [(t.replace("a", "ö").replace("e", "ü"), "other") for t in others]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"), per_language=20)
+    assert model.languages == ["copied", "other"]
 
 
 def test_equal_texts_go_also_where_rows_share_an_id(spark):
