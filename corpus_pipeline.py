@@ -15,9 +15,18 @@ from starforge.llm.blocks import settle
 from starforge.session import discard, read_table, work_path
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, the id replaced by a hash of both: rows may share an id or have none.
+
+    Equal texts are gone when this is used, so every row has a key of its own.
+    """
+    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``. Rows with a null id cannot be named, so they stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose keys are in ``dropped``."""
+    keys = dropped.select(F.col("doc_id").alias("_key")).distinct()
+    return docs.join(keys, F.xxhash64(docs.doc_id, docs.text) == F.col("_key"), "left_anti")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,31 +43,30 @@ def one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     id or have none; those rows are told apart by the digest of their text.
     """
     found = settle(exact_copies.exact_copies(docs))
-    ids = found.groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
-    shared = (F.col("rows") > 1) | F.col("id").isNull()
-    marked = settle(ids.select("id", "kept", shared.alias("shared")).where("shared or not kept"))
-    same_id = F.col("doc_id").eqNullSafe(F.col("id"))
-    own = docs.join(marked.select("id"), same_id, "left_anti")
-    if marked.where("shared").isEmpty():
+    ids = found.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept"))
+    shared = (F.col("rows") > 1) | F.col("_id").isNull()
+    marked = settle(ids.select("_id", "kept", shared.alias("_shared")).where("_shared or not kept"))
+    own = docs.join(marked.select("_id"), docs.doc_id.eqNullSafe(F.col("_id")), "left_anti")
+    if marked.where("_shared").isEmpty():
         return own
 
     bare = F.translate(F.coalesce("text", F.lit("")), exact_copies.IGNORED.decode(), "")
-    others = (docs.join(marked.where("shared").select("id"), same_id, "left_semi")
+    others = (docs.join(marked.where("_shared").select("_id"), docs.doc_id.eqNullSafe(F.col("_id")), "left_semi")
               .select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.sha2(bare, 256).alias("digest")))
     kept = found.where("kept").select("doc_id", "text_sha256")
-    one = (others.join(kept, same_id & (F.col("digest") == F.col("text_sha256")), "left_semi")
+    one = (others.join(kept, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("text_sha256")), "left_semi")
            .groupBy("id", "digest").agg(F.max_by("row", F.coalesce(F.length("row.text"), F.lit(0))).alias("row")))
     return own.union(one.select("row.*"))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    return _without(docs, near_copies.near_copies(docs).where("doc_id != class_id"))
+    """Keep one document of each class of near copies."""
+    return _without(docs, near_copies.near_copies(_keyed(docs)).where("doc_id != class_id"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = contamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    found = contamination.find_contamination(_keyed(docs), read_table(spark, sf_dir, "benchmark"))
     return _without(docs, found.where("contaminated"))
 
 
