@@ -13,10 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Up to so many customers of one dish, the number of tables is drawn exactly.
-EXACT = 24
-
-
 @dataclass(frozen=True)
 class Hierarchy:
     """What stays the same while seatings are drawn."""
@@ -27,6 +23,10 @@ class Hierarchy:
     root_discount: float
     strength: float = 1.0
 
+    def unseen(self, root_tables: float) -> float:
+        """Weight of a new table of one word in the root restaurant."""
+        return (self.strength + self.root_discount * root_tables) / (self.types + 1)
+
 
 @dataclass(frozen=True)
 class Totals:
@@ -35,18 +35,13 @@ class Totals:
     tables: np.ndarray
     root_customers: float
     root_tables: float
+    shared_customers: np.ndarray    # of the root, by shared word
+    shared_tables: np.ndarray
 
 
-def _table_ways(discount: float) -> np.ndarray:
-    """Logarithms of generalised Stirling numbers: ways to seat n customers at m tables."""
-    ways = np.full((EXACT + 1, EXACT + 1), -np.inf)
-    ways[0, 0] = 0
-    with np.errstate(divide="ignore"):
-        for n in range(EXACT):
-            m = np.arange(1, EXACT + 1)
-            stay = np.log(np.maximum(n - m * discount, 0)) + ways[n, 1:]
-            ways[n + 1, 1:] = np.logaddexp(ways[n, :-1], stay)
-    return ways
+def _growth(z: np.ndarray, discount: float) -> np.ndarray:
+    """The ratio of gamma functions of ``z`` and ``z - discount``, for ``z`` above ``discount``."""
+    return ((z - discount) * (z + 1 - discount) / (z * (z + 1))) * (z + (3 - discount) / 2) ** discount
 
 
 def draw_tables(customers: np.ndarray, weight: np.ndarray | float, discount: float,
@@ -54,48 +49,68 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray | float, discount: flo
     """Draw how many tables the customers of each dish take, given everyone else.
 
     ``weight`` is the weight of a new table: that of any new table times the
-    probability of the dish one level up. Of more than ``EXACT`` customers the
-    rest enter by the seating rule, in batches that grow with the restaurant.
+    probability of the dish one level up. The customers of a dish sit down one
+    after another, in batches that grow with those seated, so that a billion of
+    them take a few hundred steps. How many there will be is known: a new table
+    leaves fewer ways to seat those who follow, so its weight is multiplied by
+    ``later``, the share of these ways that is left. This is exact for up to
+    three customers. For more, the mean is within a hundredth of the exact one in
+    most cases; it falls short by a tenth or more where a dish has very many
+    tables for its customers.
     """
     weight = np.broadcast_to(np.asarray(weight, float), customers.shape)
     tables = np.minimum(customers, 1).astype(np.int64)
-    ways = _table_ways(discount)
-    order = np.argsort(np.minimum(customers, EXACT), kind="stable")
-    cuts = np.searchsorted(np.minimum(customers, EXACT)[order], np.arange(2, EXACT + 2))
-    for n, first, last in zip(range(2, EXACT + 1), cuts[:-1], cuts[1:], strict=True):
-        at = order[first:last]
-        if len(at):
-            m = np.arange(1, n + 1)
-            odds = ways[n, 1:n + 1] + m * np.log(weight[at])[:, None]
-            total = np.cumsum(np.exp(odds - odds.max(axis=1, keepdims=True)), axis=1)
-            tables[at] = 1 + (total < chance.random(len(at))[:, None] * total[:, -1:]).sum(axis=1)
-    left, seated = np.flatnonzero(customers > EXACT), EXACT
+    left = np.flatnonzero(customers > 1)
+    last, new, taken = customers[left].astype(float), weight[left], np.ones(len(left))
+    later, seated = np.ones(len(left)), 1
     while len(left):
-        batch = np.minimum(customers[left] - seated, max(1, seated // 8))
-        new = weight[left] / (weight[left] + seated - discount * tables[left])
-        tables[left] += chance.binomial(batch, new)
+        batch = np.minimum(last - seated, max(1, seated // 8))
+        here = seated + (batch - 1) / 2                       # seated halfway through the batch
+        end = _growth(last + new - discount * taken, discount)
+        step = ((here + 2) / (here + 1)) ** discount
+        for _ in range(2):
+            following = np.minimum(later * step, 1)
+            later = np.minimum(_growth(here + 1 + new * following - discount * taken, discount) / end, 1)
+        taken += chance.binomial(batch.astype(np.int64), new * later / (new * later + here - discount * taken))
         seated += max(1, seated // 8)
-        left = left[customers[left] > seated]
+        done = last <= seated
+        if done.any():
+            tables[left[done]] = taken[done]
+            left, last, new, taken, later = (x[~done] for x in (left, last, new, taken, later))
     return tables
 
 
 class Seating:
-    """A part of all words with their customers in every context."""
+    """A part of all pairs of context and word.
 
-    def __init__(self, counts: np.ndarray, context: np.ndarray, word: np.ndarray, words: int):
-        self.counts, self.context, self.word, self.words = counts, context, word, words
+    ``shared`` is the place of each word among those that other parts have too,
+    or -1: what the root holds of these is known from the totals alone.
+    """
+
+    def __init__(self, counts: np.ndarray, context: np.ndarray, word: np.ndarray, shared: np.ndarray):
+        self.counts, self.context, self.word, self.shared = counts, context, word, shared
         self.tables = np.minimum(counts, 1)
-        self.root_tables = np.minimum(np.bincount(word, self.tables, words), 1)
+        self.root_tables = np.where(shared < 0, np.minimum(self._by_word(self.tables), 1), 0)
+
+    def _by_word(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.word, values, len(self.shared)).astype(np.int64)
+
+    def whole(self, values: np.ndarray, of_shared: np.ndarray) -> np.ndarray:
+        """The sum of ``values`` by word, and ``of_shared`` for shared words."""
+        return np.where(self.shared < 0, self._by_word(values), of_shared[self.shared])
 
-    def totals(self, contexts: int) -> Totals:
-        return Totals(np.bincount(self.context, self.tables, contexts), float(self.tables.sum()),
-                      float(self.root_tables.sum()))
+    def totals(self, contexts: int) -> np.ndarray:
+        """Tables by context, root customers by shared word, then all root customers and own root tables."""
+        mine = self.shared >= 0
+        return np.concatenate([np.bincount(self.context, self.tables, contexts),
+                               np.bincount(self.shared[mine], self._by_word(self.tables)[mine], contexts),
+                               [self.tables.sum(), self.root_tables.sum()]])
 
     def parent(self, h: Hierarchy, now: Totals) -> np.ndarray:
         """Probability of each word in the root restaurant."""
-        new = (h.strength + h.root_discount * now.root_tables) / (h.types + 1)
-        taken = np.bincount(self.word, self.tables, self.words) - h.root_discount * self.root_tables
-        return (taken + new) / (h.strength + now.root_customers)
+        taken = (self.whole(self.tables, now.shared_customers)
+                 - h.root_discount * np.where(self.shared < 0, self.root_tables, now.shared_tables[self.shared]))
+        return (taken + h.unseen(now.root_tables)) / (h.strength + now.root_customers)
 
     def chances(self, h: Hierarchy, now: Totals) -> np.ndarray:
         """Probability of each pair's word in its context; these add up to 1 over all words."""
@@ -108,7 +123,6 @@ class Seating:
         for now in history:
             new = (h.strength + h.discount * now.tables[self.context]) * self.parent(h, now)[self.word]
             self.tables = draw_tables(self.counts, new, h.discount, chance)
-            root = np.bincount(self.word, self.tables, self.words).astype(np.int64)
-            self.root_tables = draw_tables(root, (h.strength + h.root_discount * now.root_tables) / (h.types + 1),
-                                           h.root_discount, chance)
+            root = np.where(self.shared < 0, self._by_word(self.tables), 0)
+            self.root_tables = draw_tables(root, h.unseen(now.root_tables), h.root_discount, chance)
             yield

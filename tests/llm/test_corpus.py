@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import os
 import random
 import zlib
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from starforge.llm import language, line_quality, packing
 from starforge.llm.contamination import find_contamination
-from starforge.llm.language_model import frequent_words, score_texts
+from starforge.llm.language_model import context_words, score_texts
 from starforge.llm.page_text import extract_text
 from starforge.llm.restaurants import Hierarchy, Seating, Totals, draw_tables
 from starforge.llm.web_archives import open_folder, read_archives, read_seek_table, write_archives
@@ -175,13 +176,18 @@ def test_forward_backward_equals_enumeration():
 def test_restaurant_chances_add_up_to_one():
     chance = np.random.default_rng(2)
     counts = chance.zipf(1.6, 4 * 50).clip(0, 500) * (chance.random(200) < 0.5)
-    part = Seating(counts, np.repeat(np.arange(4), 50), np.tile(np.arange(50), 4), 50)
-    types = int((np.bincount(part.word, counts) > 0).sum())
-    h = Hierarchy(np.bincount(part.context, counts, 4), types, 0.6, 0.4)
-    now = part.totals(4)
+    types = int((np.bincount(np.tile(np.arange(50), 4), counts) > 0).sum())
+    h = Hierarchy(counts.reshape(4, 50).sum(axis=1), types, 0.6, 0.4)
+    part = Seating(counts, np.repeat(np.arange(4), 50), np.tile(np.arange(50), 4), np.full(50, -1))
+
+    def totals():
+        tables, shared, (customers, root) = np.split(part.totals(4), [4, 8])
+        return Totals(tables, customers, root, shared, shared)
+
+    now = totals()
     for _ in range(3):
         next(part.sweeps(h, [now], chance))
-        now = part.totals(4)
+        now = totals()
     unseen = (h.strength + h.discount * now.tables) / (h.strength + h.customers) * (
         (h.strength + h.root_discount * now.root_tables) / (types + 1) / (h.strength + now.root_customers))
     known = np.bincount(part.word, counts)[part.word] > 0
@@ -196,32 +202,120 @@ def test_tables_are_drawn_from_their_distribution():
     assert many[:2].tolist() == [0, 1] and 1 <= many[2] <= 10_000
 
 
+def test_many_tables_are_drawn_as_few_are():
+    ways = np.array([1.0])                                   # to seat n customers at m tables, m from 1
+    for n in range(1, 60):
+        ways = np.append(ways * (n - 0.6 * np.arange(1, n + 1)), 0) + np.append(0, ways)
+        ways /= ways.max()
+        if n + 1 in (4, 12, 24, 25, 60):
+            for weight in (0.05, 0.5, 4.0):
+                odds = ways * weight ** np.arange(1, n + 2)
+                drawn = draw_tables(np.full(40_000, n + 1), weight, 0.6, np.random.default_rng(n))
+                assert abs(drawn.mean() / (odds @ np.arange(1, n + 2) / odds.sum()) - 1) < 0.04
+
+
 def test_language_model(spark, data_dir):
     docs = read_table(spark, f"{data_dir}/sf0.01", "documents").selectExpr("doc_id", "text", "doc_id % 5 = 1 as held_out")
-    odd = documents(spark, [r for r in ODD if r[0] not in (None, 908)]).selectExpr("doc_id + 10000", "text", "null")
-    rows = docs.union(odd).collect()
-    found = {r.doc_id: r for r in score_texts(docs.union(odd), contexts=100, per_owner=20_000).collect()}
-    tokens = {r.doc_id: [*(r.text or "").lower().encode().split(), b""] if (r.text or "").isascii() else None for r in rows}
-    assert len(found) == len(rows)
-    assert all(t is None or found[i].n_tokens == len(t) for i, t in tokens.items())
-    held = [r for r in found.values() if r.held_out]
+    odd = documents(spark, ODD).selectExpr("doc_id + 10000", "text", "null")
+    shared = spark.createDataFrame([(1, "one text", None), (1, "of two", None), (1, "of two", None)], docs.schema)
+    rows = docs.union(odd).union(shared).collect()
+    found = score_texts(docs.union(odd).union(shared), per_owner=20_000).collect()
+    ascii_ids = {r.doc_id for r in rows} - {r.doc_id for r in rows if not (r.text or "").isascii()}
+    assert Counter(r.doc_id for r in found) == Counter(r.doc_id for r in rows)
+    assert (Counter((r.doc_id, r.n_tokens) for r in found if r.doc_id in ascii_ids)
+            == Counter((r.doc_id, len((r.text or "").split()) + 1) for r in rows if r.doc_id in ascii_ids))
+    held = [r for r in found if r.held_out]
     assert sum(r.score for r in held) > 0.95 * sum(r.base_score for r in held)
-    assert {r.train_tokens for r in held} == {sum(r.n_tokens for r in found.values() if not r.held_out)}
+    assert {r.train_tokens for r in held} == {sum(r.n_tokens for r in found if not r.held_out)}
     assert score_texts(docs.limit(0)).collect() == []
 
 
-def test_contexts_are_the_most_used_words_of_all_training_texts(spark):
+def plain_scores(texts, held, sweeps, chance):
+    """The same model with every customer seated singly, by Gibbs sampling one at a time."""
+    tokens = [[*t.split(), ""] for t in texts]
+    seen = Counter(w for t, h in zip(tokens, held, strict=True) if not h for w in t)
+    keep = {"", *[w for w, _ in sorted(seen.items(), key=lambda x: (-x[1], x[0])) if w][:math.isqrt(sum(seen.values()))]}
+    uses = []
+    for t in tokens:
+        last, mine = "", []
+        for w in t:
+            mine.append((last, w))
+            last = w if w in keep else last
+        uses.append(mine)
+    learned = [u for mine, h in zip(uses, held, strict=True) if not h for u in mine]
+    pairs, spread = Counter(learned), Counter(w for _, w in set(learned))
+
+    def discount(values):
+        once, twice = (list(values).count(n) for n in (1, 2))
+        return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
+
+    d, top = discount(pairs.values()), discount(n for w, n in spread.items() if w not in keep)
+    rooms, root = defaultdict(lambda: defaultdict(list)), defaultdict(list)
+    size, tables = Counter(), Counter()                      # customers and tables of each context, and of the root (None)
+
+    def above(w):
+        return ((sum(root[w]) - top * len(root[w]) + (1 + top * tables[None]) / (len(seen) + 1)) / (1 + size[None]))
+
+    def sit(room, key, w, cut, new):
+        odds = [n - cut for n in room[w]] + [new]
+        at = chance.choices(range(len(odds)), odds)[0]
+        size[key] += 1
+        if at < len(room[w]):
+            room[w][at] += 1
+            return False
+        room[w].append(1)
+        tables[key] += 1
+        return True
+
+    def leave(room, key, w):
+        at = chance.choices(range(len(room[w])), room[w])[0]
+        size[key] -= 1
+        room[w][at] -= 1
+        if room[w][at]:
+            return False
+        del room[w][at]
+        tables[key] -= 1
+        return True
+
+    total = [[0.0] * len(mine) for mine in uses]
+    for sweep in range(sweeps):
+        for c, w in learned:
+            if sweep and leave(rooms[c], c, w):
+                leave(root, None, w)
+            if sit(rooms[c], c, w, d, (1 + d * tables[c]) * above(w)):
+                sit(root, None, w, top, (1 + top * tables[None]) / (len(seen) + 1))
+        if sweep >= sweeps // 2:
+            for mine, sums in zip(uses, total, strict=True):
+                for i, (c, w) in enumerate(mine):
+                    held_by = rooms[c][w]
+                    sums[i] += (sum(held_by) - d * len(held_by) + (1 + d * tables[c]) * above(w)) / (1 + size[c])
+    return [sum(math.log10(x / (sweeps - sweeps // 2)) for x in sums) for sums in total]
+
+
+def test_scores_agree_with_a_plain_sampler(spark):
+    chance = random.Random(11)
+    texts = [" ".join(f"often{chance.randrange(44)}" if chance.random() < 0.8 else f"rare{chance.randrange(200)}"
+                      for _ in range(24)) for _ in range(50)] * 2 + ["new words only", ""]
+    held = [i % 5 == 1 for i in range(len(texts))]
+    rows = [(i, t, h) for i, (t, h) in enumerate(zip(texts, held, strict=True))]
+    found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), sweeps=6, burn_in=3)
+    expected = plain_scores(texts, held, 30, random.Random(5))
+    for r in found.collect():
+        assert abs(r.score - expected[r.doc_id]) < 0.05 * abs(expected[r.doc_id]) + 0.1
+
+
+def test_contexts_are_the_most_used_words_and_grow_with_the_texts(spark):
     rows = [(i, f"{'often ' * 5}now Now {t}") for i, t in enumerate(sentences(6, 40))]
-    hashes, others = frequent_words(documents(spark, rows).repartition(3), 2, most=50)
-    more, fewer = frequent_words(documents(spark, [(1, "often now")]), 2)
-    assert hashes.tolist() == more.tolist() and (others, fewer) == (60, 0)
+    few, many = context_words(documents(spark, rows[:4])), context_words(documents(spark, rows).repartition(3), most=50)
+    assert many.words[:3].tolist() == few.words[:3].tolist() and many.counts[:3].tolist() == [40, 200, 80]
+    assert [len(x.words) for x in (few, many)] == [math.isqrt(x.tokens) + 1 for x in (few, many)]
 
 
 def test_held_out_texts_do_not_change_the_model(spark):
     learned = [(i, t, False) for i, t in enumerate(sentences(7, 30))]
     kind = "doc_id long, text string, held_out boolean"
-    alone = score_texts(spark.createDataFrame(learned, kind), contexts=20).collect()
-    beside = score_texts(spark.createDataFrame([*learned, (99, "quite new " * 500, True)], kind), contexts=20).collect()
+    alone = score_texts(spark.createDataFrame(learned, kind)).collect()
+    beside = score_texts(spark.createDataFrame([*learned, (99, "quite new " * 500, True)], kind)).collect()
     assert {(r.doc_id, round(r.score, 6)) for r in alone} == {(r.doc_id, round(r.score, 6)) for r in beside
                                                             if r.doc_id != 99}
 
