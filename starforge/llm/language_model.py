@@ -274,19 +274,24 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", sweeps: int = 3,
     n, types = contexts.tokens, contexts.types
 
     def logs(part: Seating, owner: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each pair of context and word: whether the word is known, its base score and its score."""
+        """For each pair: its score, and for rare words whether the word is known and its base score."""
         total = np.zeros(len(part.counts))
         draws = part.sweeps(hierarchy, history[:-1], np.random.default_rng([seed, owner + 1]))
         for now, _ in zip(history[1:], draws, strict=True):      # the same draws as before
             if not any(now is early for early in history[1:burn_in + 1]):
                 total += part.chances(hierarchy, now)
+        rare = part.shared[part.word] < 0
         used = part.whole(part.counts, contexts.counts)[part.word]
-        return used > 0, np.log10((used + 0.5) / (n + 0.5 * (types + 1))), np.log10(total / (sweeps - burn_in))
+        return rare & (used > 0), rare * alone(used), np.log10(total / (sweeps - burn_in))
+
+    def alone(used: np.ndarray) -> np.ndarray:
+        """The base score of words used so many times."""
+        return np.log10((used + 0.5) / (n + 0.5 * (types + 1)))
 
     # Owners answer each chunk with sums by document; the chunk's own message has the ids.
-    answer = pa.schema([("chunk", pa.int64()), ("docs", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64())), ("doc", pa.list_(pa.int32())),
-                        ("known", pa.list_(pa.int32())), ("base", pa.list_(pa.float64())),
-                        ("score", pa.list_(pa.float64()))])
+    # A score in an answer keeps 16 bits of precision, much more than the sampling gives it.
+    answer = pa.schema([("chunk", pa.int64()), ("docs", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64())),
+                        ("sums", pa.binary())])
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in runs_of(batches, "owner"):
@@ -298,8 +303,9 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", sweeps: int = 3,
             for chunk, a, b in zip(mine.chunks, mine.bounds[:-1], mine.bounds[1:], strict=True):
                 doc, at = np.unique(mine.doc[a:b] >> 1, return_inverse=True)
                 known, base, score = (np.bincount(at, x[mine.pair[a:b]], len(doc)) for x in scores)
-                yield pa.RecordBatch.from_pylist([{"chunk": chunk, "docs": None, "marks": None, "doc": doc, "known": known.astype(int),
-                                                   "base": base, "score": score}], answer)
+                base, score = (x.astype("<f4").view("<u4").astype(np.int64) for x in (base, score))
+                sums = _packed(np.diff(doc, prepend=doc.dtype.type(0)), known.astype(np.int64), base, (score + 128) & ~255)
+                yield pa.RecordBatch.from_pylist([{"chunk": chunk, "docs": None, "marks": None, "sums": sums}], answer)
 
     names = ["doc_id", "mark", "copies", "held_out", "n_tokens", "n_known", "base_score", "score"]
     kinds = "doc_id long, mark long, copies long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -309,30 +315,33 @@ def score_texts(docs: DataFrame, held_out: str = "held_out", sweeps: int = 3,
             ids, marks = next((d, m) for d, m in zip(part.column("docs").to_pylist(), part.column("marks").to_pylist(),
                                                      strict=True) if d is not None)
             none = pa.array(np.zeros(len(ids), np.int64))
-            doc, known, base, score = (np.concatenate([c.flatten().to_numpy() for c in part.column(name).chunks])
-                                       for name in ("doc", "known", "base", "score"))
+            sums = [_unpacked(x).reshape(4, -1) for x in part.column("sums").to_pylist() if x is not None]
+            doc, known, base, score = np.concatenate([np.zeros((4, 0), "<u4"), *[
+                np.vstack([np.cumsum(x[:1], dtype="<u4"), x[1:]]) for x in sums]], axis=1)
+            base, score = base.view("<f4"), score.view("<f4")
             known, base, score = (np.bincount(doc, x, len(ids)) for x in (known, base, score))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(marks, pa.int64()), none, pa.nulls(len(ids), pa.bool_()), none,
                  pa.array(known.astype(np.int64)), pa.array(base, pa.float64()), pa.array(score, pa.float64())], names)
 
-    shared = docs.sparkSession.sparkContext.broadcast(logs(top_seating(), -1))
+    shared = docs.sparkSession.sparkContext.broadcast((alone(contexts.counts), logs(top_seating(), -1)[2]))
 
     def score_top(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
             words, doc = _tokens(block)
             place, context = contexts.of(words)
-            at = (place >= 0) & (place < top) & (context < top)
-            known, base, score = (np.bincount(doc[at], x[context[at] * top + place[at]], block.n)
-                                  for x in shared.value)
+            common, at = place >= 0, (place >= 0) & (place < top) & (context < top)
+            base, chances = shared.value
+            known = np.bincount(doc[common], contexts.counts[place[common]] > 0, block.n)
+            base = np.bincount(doc[common], base[place[common]], block.n)
+            score = np.bincount(doc[at], chances[context[at] * top + place[at]], block.n)
             yield pa.RecordBatch.from_arrays(
                 [block.rows.column("doc_id"), block.rows.column("mark"), pa.array(np.ones(block.n, np.int64)),
                  block.rows.column("held"),
                  pa.array(np.bincount(doc, minlength=block.n)), pa.array(known.astype(np.int64)),
                  pa.array(base, pa.float64()), pa.array(score, pa.float64())], names)
 
-    others = (messages.mapInArrow(answers, "chunk long, docs array<long>, marks array<long>, doc array<int>, known array<int>, "
-                                           "base array<double>, score array<double>")
+    others = (messages.mapInArrow(answers, "chunk long, docs array<long>, marks array<long>, sums binary")
               .repartition("chunk").sortWithinPartitions("chunk").mapInArrow(added, kinds))
     # Rows equal in id and text are scored as one and parted again.
     return (map_blocks(docs, score_top, kinds).union(others).groupBy("doc_id", "mark")

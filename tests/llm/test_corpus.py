@@ -300,8 +300,13 @@ def test_scores_agree_with_a_plain_sampler(spark):
     rows = [(i, t, h) for i, (t, h) in enumerate(zip(texts, held, strict=True))]
     found = score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), sweeps=6, burn_in=3)
     expected = plain_scores(texts, held, 30, random.Random(5))
+    used = Counter(w for t, h in zip(texts, held, strict=True) if not h for w in [*t.split(), ""])
     for r in found.collect():
         assert abs(r.score - expected[r.doc_id]) < 0.05 * abs(expected[r.doc_id]) + 0.1
+        tokens = [*texts[r.doc_id].split(), ""]
+        assert r.n_known == sum(w in used for w in tokens)
+        alone = sum(math.log10((used[w] + 0.5) / (used.total() + 0.5 * (len(used) + 1))) for w in tokens)
+        assert r.base_score == pytest.approx(alone, rel=1e-6)
 
 
 def test_contexts_are_the_most_used_words_and_grow_with_the_texts(spark):
