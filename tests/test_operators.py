@@ -10,7 +10,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starforge.functions import flag_when
-from starforge.operators.keys import dense_rank_key, with_hash_key, with_sequence_key, with_uuid_key
+from starforge.operators.keys import (
+    dense_rank_key,
+    with_hash_key,
+    with_sequence_key,
+    with_sequence_ranges,
+    with_uuid_key,
+)
 from starforge.operators.loads import (
     first_per_key,
     insert_ignore,
@@ -50,6 +56,13 @@ def test_sequence_key_does_not_depend_on_partitioning(spark):
     assert one == many
 
 
+def test_sequence_ranges_leave_no_gap_between_rows(spark):
+    df = spark.createDataFrame([(i, i * 7 % 5 + 1) for i in range(300)], "a int, n bigint")
+    got = with_sequence_ranges(df, "start", "n").collect()
+    taken = [r["start"] + i for r in got for i in range(r["n"])]
+    assert sorted(taken) == list(range(1, sum(r["n"] for r in got) + 1)) and len(got) == 300
+
+
 def test_dense_rank_key_numbers_distinct_values(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("c",)], "name string")
     assert rows(dense_rank_key(df, "name", "id")) == [("a", 1), ("b", 2), ("c", 3)]

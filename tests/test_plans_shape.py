@@ -84,3 +84,24 @@ def test_songplays_scan_reads_only_needed_log_columns(spark, base):
     for unused in ("registration", "method", "status", "auth", "firstName", "log_file"):
         assert f"{unused}:" not in log_schema, log_schema
     assert "EqualTo(page,NextSong)" in text
+
+
+def test_songplays_by_title_are_neither_shuffled_nor_stored(spark, base):
+    """Only plays are: a common title gives each of its many plays all of its many songs."""
+    text = plan_text(music.fact_plays_by_title(music.read_log(spark, base), music.read_catalog(spark, base)))
+    assert "Generate" in text and text.index("Generate") < text.index("Exchange")
+
+
+def test_plays_of_a_common_title_are_dealt_to_slots(spark):
+    # Titles, artists and ids are made up for the test.
+    catalog = spark.createDataFrame([(f"S{i}", "Same", 2000, 100.0 + i, 1, f"A{i}", f"Artist {i}") for i in range(5)],
+                                    "song_id string, title string, year int, duration double, num_songs int, "
+                                    "artist_id string, artist_name string")
+    log = spark.createDataFrame([("NextSong", i, "7", "free", i, None, None, song, f"Artist {i % 5}", 100.0 + i % 5)
+                                 for i, song in enumerate(["Same"] * 40 + ["Other", None])],
+                                "page string, ts bigint, userId string, level string, sessionId int, location string, "
+                                "userAgent string, song string, artist string, length double")
+    got = music.fact_plays_by_title(log, catalog, rows_per_slot=30).collect()
+    assert sorted(r["songplay_id"] for r in got) == list(range(1, 203))
+    assert len({(r["start_time"], r["song_id"]) for r in got}) == 202
+    assert {r["start_time"] for r in got if r["song_id"] is None} == {40, 41}
