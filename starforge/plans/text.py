@@ -159,21 +159,26 @@ def starting_tagger(tokens: DataFrame, vocabulary: int = 20_000) -> Tagger:
     return tagger._replace(model=model_of(start @ readings, move, by_form @ readings))
 
 
+def numbered_batches(batches: Iterator[pa.RecordBatch], tagger: Tagger) -> Iterator[pa.RecordBatch]:
+    """``batches`` with the ``symbols`` of their ``tokens`` and the ``lengths`` of the sentences, few rows at a time."""
+    number = {tag: i for i, tag in enumerate(TAGS)}
+    for batch in small_batches(batches):
+        symbols, lengths = [], []
+        for held in batch.column("tokens").to_pylist():
+            symbols.append([tagger.symbol(t["token"], t["first"], number[t["tag"]]) for t in held])
+            starts = [i for i, t in enumerate(held) if t["first"]]
+            lengths.append(np.diff([*starts, len(held)]) if held else [])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(symbols, pa.list_(pa.int64())),
+                                          pa.array(lengths, pa.list_(pa.int64()))],
+                                         [*batch.schema.names, "symbols", "lengths"])
+
+
 def numbered_sentences(tokens: DataFrame, tagger: Tagger) -> DataFrame:
     """``tokens`` with its ``symbols`` and the ``lengths`` of its sentences."""
-    number, sent = {tag: i for i, tag in enumerate(TAGS)}, tokens.sparkSession.sparkContext.broadcast(tagger.words)
+    sent = tokens.sparkSession.sparkContext.broadcast(tagger.words)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Tagger(sent.value, None)
-        for batch in batches:
-            symbols, lengths = [], []
-            for held in batch.column("tokens").to_pylist():
-                symbols.append([known.symbol(t["token"], t["first"], number[t["tag"]]) for t in held])
-                starts = [i for i, t in enumerate(held) if t["first"]]
-                lengths.append(np.diff([*starts, len(held)]) if held else [])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(symbols, pa.list_(pa.int64())),
-                                              pa.array(lengths, pa.list_(pa.int64()))],
-                                             [*batch.schema.names, "symbols", "lengths"])
+        return numbered_batches(batches, Tagger(sent.value, None))
 
     kind = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tokens.schema)
     return tokens.mapInArrow(work, f"{kind}, symbols array<long>, lengths array<long>")

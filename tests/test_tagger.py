@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starforge.operators.markov import estimate, improve, likeliest, model_of
@@ -63,3 +64,10 @@ def test_tags_follow_from_the_neighbours(spark):
     assert tags["2", 1] == ("plan", "NN") and tags["4", 2] == ("plan", "VB")
     assert tags["5", 12] == ("Arden", "NNP") and tags["5", 13] == (".", ".")
     assert text.proper_noun_counts(text.tag_tokens(posts)).collect() == [("Arden", 20)]
+
+
+def test_posts_become_python_objects_few_at_a_time():
+    batch = pa.RecordBatch.from_pylist([{"tokens": [{"token": f"w{i % 9}", "first": True, "tag": "NN"}]} for i in range(5000)])
+    got = list(text.numbered_batches(iter([batch]), text.Tagger({"w3": 0}, None)))
+    assert max(b.num_rows for b in got) <= 512 and sum(b.num_rows for b in got) == 5000
+    assert pa.Table.from_batches(got).column("symbols").to_pylist()[3] == [0]
