@@ -19,9 +19,13 @@ from pyspark.sql import types as T
 from starforge.functions import strict_int
 
 
+#: JSON files, plain or compressed.
+JSON_FILES = "*.json{,.gz,.bz2}"
+
+
 def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType | str,
                    with_file: str | None = None) -> DataFrame:
-    """Every ``*.json`` file below ``root``, however deeply nested.
+    """Every ``*.json`` file below ``root``, compressed or not, however deeply nested.
 
     A flat read of a nested tree with a declared schema returns no rows, so the
     reader walks the tree recursively.  ``with_file`` names a column that
@@ -29,7 +33,7 @@ def scan_json_tree(spark: SparkSession, root: str, schema: T.StructType | str,
     """
     df = (spark.read.schema(schema)
           .option("recursiveFileLookup", "true")
-          .option("pathGlobFilter", "*.json")
+          .option("pathGlobFilter", JSON_FILES)
           .json(root))
     if with_file:
         df = df.withColumn(with_file, F.col("_metadata.file_path"))
@@ -84,7 +88,7 @@ def stage_json(spark: SparkSession, path: str, schema: T.StructType | str,
     target = _as_schema(schema)
     reader = spark.read.schema(_text_schema(target)).option("primitivesAsString", "true")
     if recursive:
-        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", JSON_FILES)
     return coerce_to_schema(reader.json(path), target)
 
 

@@ -45,6 +45,15 @@ def test_stage_json_maps_exact_names_and_nulls_misfits(spark, out):
                    (None, None, None, "B")]
 
 
+def test_compressed_json_is_staged_too(spark, out):
+    _write_json(f"{out}/plain/a.json", [{"userId": "1", "ts": 2, "length": 1.5, "song": "A"}])
+    spark.read.text(f"{out}/plain").write.text(f"{out}/parts", compression="gzip")
+    (part,) = (name for name in os.listdir(f"{out}/parts") if name.endswith(".gz") and name[0] != ".")
+    os.makedirs(f"{out}/log/2018")
+    os.rename(f"{out}/parts/{part}", f"{out}/log/2018/a.json.gz")
+    assert rows(stage_json(spark, f"{out}/log", SCHEMA)) == rows(stage_json(spark, f"{out}/plain", SCHEMA)) != []
+
+
 def test_json_tree_reads_every_level_with_file_names(spark, out):
     _write_json(f"{out}/songs/A/B/C/one.json", [{"song_id": "S1"}])
     _write_json(f"{out}/songs/A/two.json", [{"song_id": "S2"}])
