@@ -17,17 +17,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.functions import epoch_ms_to_timestamp
+from starforge.session import checkpoint_root
 
 STREAM_COLUMNS = ["start_time", "year", "month", "user_id", "level", "song_id", "artist_id", "session_id",
                   "location", "user_agent", "log_file"]
 
 
-def songplays_from_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Plays joined to the distinct catalog songs on title, artist and exact
+def catalog_songs(catalog: DataFrame) -> DataFrame:
+    """The distinct songs of the catalog, stored, since every batch of a stream reads them again."""
+    checkpoint_root(catalog.sparkSession)
+    return (catalog.select("song_id", "artist_id", F.col("title").alias("_title"),
+                           F.col("artist_name").alias("_artist"), F.col("duration").alias("_duration"))
+            .distinct().checkpoint())
+
+
+def songplays_from_events(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Plays joined to the catalog's ``songs`` on title, artist and exact
     duration (a stream-static left join)."""
-    songs = (catalog.select("song_id", "artist_id", F.col("title").alias("_title"),
-                            F.col("artist_name").alias("_artist"), F.col("duration").alias("_duration"))
-             .distinct())
     plays = events.where(F.col("page") == "NextSong")
     cond = ((plays["song"] == songs["_title"]) & (plays["artist"] == songs["_artist"])
             & (plays["length"] == songs["_duration"]))
@@ -56,7 +62,7 @@ def load_new_files(spark: SparkSession, source: str, schema: T.StructType, catal
     events = reader.load(source)
     if "log_file" not in schema.fieldNames():
         events = events.withColumn("log_file", F.col("_metadata.file_path"))
-    plays = songplays_from_events(events, catalog)
+    plays = songplays_from_events(events, catalog_songs(catalog))
     query = (plays.writeStream.format("parquet")
              .option("checkpointLocation", checkpoint)
              .partitionBy("year", "month")

@@ -309,6 +309,16 @@ def test_stream_load_restarts_without_loss_or_repeat(spark, out, music_data):
     assert rows(final.drop("log_file")) == rows(batch.select(final.drop("log_file").columns))
 
 
+def test_stream_batches_read_the_catalog_songs_as_stored(spark, music_data):
+    from starforge.streaming.file_loads import catalog_songs, songplays_from_events
+
+    log, catalog = music_data
+    songs = catalog_songs(catalog)
+    plan = songplays_from_events(log, songs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Distinct" not in plan
+    assert songs.count() == songs.distinct().count()
+
+
 def test_loads_are_rerunnable(spark, music_data, out):
     log, catalog = music_data
     first = music.music_warehouse_etl(log, catalog, f"{out}/wh1")
