@@ -204,21 +204,21 @@ def tag_tokens(posts: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     """
     tokens = tokenize_posts(posts)
     tagger = tagger or learn_tagger(tokens)
-    sent, names = posts.sparkSession.sparkContext.broadcast(tagger.model), np.array(TAGS)
+    sent, names = posts.sparkSession.sparkContext.broadcast(tagger), np.array(TAGS)
 
+    # Numbering and tagging share a step: two in a row would hold two Python processes for each task.
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in numbered_batches(batches, sent.value):
             symbols = batch.column("symbols")
-            found = likeliest(sent.value, symbols.flatten().to_numpy(), batch.column("lengths").flatten().to_numpy())
-            ends = np.cumsum([0, *(len(s) for s in symbols)])
+            found = likeliest(sent.value.model, symbols.flatten().to_numpy(),
+                              batch.column("lengths").flatten().to_numpy())
+            ends = pa.array(np.cumsum([0, *(len(s) for s in symbols)]), pa.int32())
+            words = batch.column("tokens").flatten().field("token")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("post_id"), batch.column("words"),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(names[found], pa.string()))],
-                ["post_id", "words", "tags"])
+                [batch.column("post_id"), pa.ListArray.from_arrays(ends, words),
+                 pa.ListArray.from_arrays(ends, pa.array(names[found], pa.string()))], ["post_id", "words", "tags"])
 
-    tagged = (numbered_sentences(tokens, tagger)
-              .select("post_id", F.col("tokens.token").alias("words"), "symbols", "lengths")
-              .mapInArrow(work, "post_id string, words array<string>, tags array<string>"))
+    tagged = tokens.mapInArrow(work, "post_id string, words array<string>, tags array<string>")
     return (tagged.select("post_id", F.posexplode(F.arrays_zip(F.col("words").alias("token"), F.col("tags").alias("tag"))))
             .select("post_id", "pos", "col.token", "col.tag"))
 

@@ -71,3 +71,11 @@ def test_posts_become_python_objects_few_at_a_time():
     got = list(text.numbered_batches(iter([batch]), text.Tagger({"w3": 0}, None)))
     assert max(b.num_rows for b in got) <= 512 and sum(b.num_rows for b in got) == 5000
     assert pa.Table.from_batches(got).column("symbols").to_pylist()[3] == [0]
+
+
+def test_tagging_takes_one_python_process_for_each_task(spark):
+    posts = spark.createDataFrame([("1", ("An invented post.", None))],
+                                  "post_id string, data struct<title:string,selftext:string>")
+    tagger = text.starting_tagger(text.tokenize_posts(posts))
+    plan = text.tag_tokens(posts, tagger)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
