@@ -35,10 +35,11 @@ WORD_BITS = 62
 #: Pairs of two of so many most used words are counted in a table.
 TOP = 512
 
-#: ``chunk`` names the documents that a message is about. A chunk also sends one
-#: message with their ids and marks, and the counts of top pairs, under a negative owner.
-_MESSAGE = "owner long, chunk long, words binary, uses binary, docs array<long>, marks array<long>"
-_MESSAGE_ARROW = pa.schema([("owner", pa.int64()), ("chunk", pa.int64()), ("words", pa.binary()),
+#: ``chunk`` names the documents that a message is about. Its words are places of contexts, which come up
+#: in the messages to every owner, and hashes of ``rare`` words. A chunk also sends one
+#: message with the ids and marks of its documents, and the counts of top pairs, under a negative owner.
+_MESSAGE = "owner long, chunk long, words binary, rare binary, uses binary, docs array<long>, marks array<long>"
+_MESSAGE_ARROW = pa.schema([("owner", pa.int64()), ("chunk", pa.int64()), ("words", pa.binary()), ("rare", pa.binary()),
                             ("uses", pa.binary()), ("docs", pa.list_(pa.int64())), ("marks", pa.list_(pa.int64()))])
 
 
@@ -118,18 +119,20 @@ def _messages(docs: DataFrame, contexts: Contexts, owners: int, most: int) -> Da
     top = min(TOP, len(contexts.words))
 
     def sent(chunk: int, held: list[tuple], ids: list, marks: list, table: np.ndarray) -> pa.RecordBatch:
-        word, context, doc, owner = (np.concatenate(x) for x in zip(*held, strict=True))
+        word, place, context, doc, owner = (np.concatenate(x) for x in zip(*held, strict=True))
         order = np.argsort(word)
         order = order[np.argsort(owner[order], kind="stable")]
-        word, context, doc, owner = word[order], context[order], doc[order], owner[order]
+        word, place, context, doc, owner = word[order], place[order], context[order], doc[order], owner[order]
         cells, rows = np.flatnonzero(table), []
-        rows.append({"owner": -1 - chunk % owners, "chunk": chunk, "words": golomb_encode(cells),
+        rows.append({"owner": -1 - chunk % owners, "chunk": chunk, "words": golomb_encode(cells), "rare": None,
                      "uses": zlib.compress(table[cells].astype("<i8").tobytes(), 1), "docs": ids, "marks": marks})
         cuts = [0, *(np.flatnonzero(np.diff(owner)) + 1).tolist(), len(word)]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if b > a:
                 first = np.flatnonzero(np.diff(word[a:b], prepend=-2))
-                rows.append({"owner": int(owner[a]), "chunk": chunk, "words": golomb_encode(word[a:b][first] + 1),
+                mine, known = word[a:b][first], place[a:b][first]
+                rows.append({"owner": int(owner[a]), "chunk": chunk, "words": golomb_encode(np.sort(known[known >= 0])),
+                             "rare": golomb_encode(mine[known < 0]),
                              "uses": _packed(np.diff(first, append=b - a), context[a:b], doc[a:b]), "docs": None, "marks": None})
         return pa.RecordBatch.from_pylist(rows, _MESSAGE_ARROW)
 
@@ -146,8 +149,8 @@ def _messages(docs: DataFrame, contexts: Contexts, owners: int, most: int) -> Da
             words, place, context, doc = words[sent_on], place[sent_on], context[sent_on], doc[sent_on]
             pair = mix((place * len(contexts.words) + context).astype(np.uint64)) >> np.uint64(64 - WORD_BITS)
             owner = (np.where(place < 0, words, pair.astype(np.int64)) >> (WORD_BITS - 31)) * owners >> 31
-            held.append((words, context.astype(np.int32), ((doc + len(ids)) * 2 + away[doc]).astype(np.int32),
-                         owner.astype(np.int32)))
+            held.append((words, place.astype(np.int32), context.astype(np.int32),
+                         ((doc + len(ids)) * 2 + away[doc]).astype(np.int32), owner.astype(np.int32)))
             ids += block.rows.column("doc_id").to_pylist()
             marks += block.rows.column("mark").to_pylist()
             size += len(words)
@@ -165,7 +168,8 @@ class _Owned:
 
     def __init__(self, rows: pa.Table, contexts: Contexts):
         n = len(contexts.words)
-        words = [golomb_decode(w).astype(np.int64) - 1 for w in rows.column("words").to_pylist()]
+        words = [np.sort(np.concatenate([contexts.words[golomb_decode(places)], golomb_decode(rare)])) for places, rare in
+                 zip(rows.column("words").to_pylist(), rows.column("rare").to_pylist(), strict=True)]
         known = np.unique(np.concatenate(words))
         keys, docs = [], []
         for mine, packed in zip(words, rows.column("uses").to_pylist(), strict=True):

@@ -18,7 +18,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from starforge.llm import language, line_quality, packing
 from starforge.llm.contamination import find_contamination
-from starforge.llm.language_model import context_words, score_texts
+from starforge.llm.filters import golomb_decode
+from starforge.llm.language_model import _messages, context_words, score_texts
 from starforge.llm.page_text import extract_text
 from starforge.llm.restaurants import Hierarchy, Seating, Totals, draw_tables
 from starforge.llm.web_archives import open_folder, read_archives, read_seek_table, write_archives
@@ -316,6 +317,15 @@ def test_contexts_are_the_most_used_words_and_grow_with_the_texts(spark):
     assert [len(x.words) for x in (few, many)] == [math.isqrt(x.tokens) + 1 for x in (few, many)]
 
 
+def test_words_that_every_owner_gets_cost_little(spark):
+    draw = random.Random(5)
+    texts = [(i, " ".join(f"w{int(3000 * draw.random() ** 3)}" for _ in range(400)), False, i) for i in range(1500)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, held boolean, mark long").coalesce(1)
+    sent = _messages(docs, context_words(docs), 20, 2_000_000).where("owner >= 0").toArrow()
+    held = [column for name in ("words", "rare") for column in sent.column(name).to_pylist()]
+    assert sum(map(len, held)) < 3 * sum(len(golomb_decode(x)) for x in held)
+
+
 def test_held_out_texts_do_not_change_the_model(spark):
     learned = [(i, t, False) for i, t in enumerate(sentences(7, 30))]
     kind = "doc_id long, text string, held_out boolean"
