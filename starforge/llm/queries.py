@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import (contamination, exact_copies, language, language_model, line_quality, near_copies,
-                           packing, page_text, repeated_lines, search, simhash, web_archives)
+                           packing, page_text, repeated_passages, search, simhash, web_archives)
 from starforge.llm.blocks import unlearned
 from starforge.session import read_table, work_path
 
@@ -50,7 +50,7 @@ def near_document_copies(spark: SparkSession, base: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Every document without the passages that an earlier document has already."""
-    return repeated_lines.remove_repeated_lines(read_table(spark, base, "documents"))
+    return repeated_passages.remove_repeated_passages(read_table(spark, base, "documents"))
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:

@@ -16,7 +16,7 @@ from starforge.llm.components import connected_components
 from starforge.llm.exact_copies import exact_copies
 from starforge.llm.filters import golomb_decode, golomb_encode
 from starforge.llm.near_copies import near_copies
-from starforge.llm.repeated_lines import remove_repeated_lines
+from starforge.llm.repeated_passages import remove_repeated_passages
 from tests.llm.texts import ODD, documents, sentences, words
 
 
@@ -91,36 +91,35 @@ def test_components_of_a_long_path(spark):
 
 
 @pytest.mark.parametrize("least", [1, 12, 30])
-def test_repeated_lines(spark, least, gap=8):
+def test_repeated_lines(spark, least):
     lines = sentences(6, 12, 8)
     chance = random.Random(7)
     rows = [(i, "\n".join(chance.choice(lines) if chance.random() < 0.5 else sentences(100 * i + j, 1, 8)[0]
-                          for j in range(6))) for i in range(40)] + [r for r in ODD if r[0] != 908]
+                          for j in range(6))) for i in range(40)] + ODD
+    held = {i: words(text) for i, text in rows if i is not None}
     first = {}
-    for i, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
-        for n, line in enumerate(x for x in (text or "").split("\n") if words(x)):
-            first.setdefault(tuple(words(line)), (i, n))
-    found = {r.doc_id: r for r in remove_repeated_lines(documents(spark, rows), least, gap).collect()}
+    for i in sorted(held):
+        for n in range(len(held[i]) - least + 1):
+            first.setdefault(tuple(held[i][n:n + least]), (i, n))
+    found = remove_repeated_passages(documents(spark, rows), least).collect()
     assert len(found) == len(rows)
-    for i, text in rows:
-        held = [x for x in (text or "").split("\n") if words(x)]
-        from_ = {n: first[tuple(words(x))] for n, x in enumerate(held)
-                 if i is not None and first[tuple(words(x))] != (i, n)}
-        groups = [{n} for n in from_]                         # merged while any two of them belong together
-        for a in from_:
-            for b in from_:
-                last = max((c for c in from_ if c < b and from_[c][0] == from_[b][0]), default=None)
-                if a + 1 == b or (a == last and b - a <= gap and 0 < from_[b][1] - from_[a][1] <= gap):
-                    both = [g for g in groups if a in g or b in g]
-                    groups = [g for g in groups if g not in both] + [set().union(*both)]
-        gone = {n for g in groups if sum(len(words(held[n])) for n in g) >= least for n in g}
-        if text is None:
-            assert found[i].text is None
-        else:
-            kept = [x for n, x in enumerate(held) if n not in gone]
-            assert [x for x in found[i].text.split("\n") if words(x)] == kept
-        for span in found[i].removed:
-            assert tuple(words(text[span.start:span.end])) in first and span.first_id <= i
+    texts = dict(rows)
+    for row in found:
+        if row.doc_id is None or row.text is None:
+            assert row.text == texts[row.doc_id] and not row.removed
+            continue
+        own, gone = held[row.doc_id], {}
+        for n in range(len(own) - least + 1):
+            i, at = first[tuple(own[n:n + least])]
+            if (i, at) != (row.doc_id, n):                    # the earliest one stays whole where both overlap
+                for place in range(max(n, at + least) if i == row.doc_id else n, n + least):
+                    gone.setdefault(place, set()).add(i)
+        assert words(row.text) == [x for n, x in enumerate(own) if n not in gone]
+        text, ids = texts[row.doc_id], []
+        for span in row.removed:
+            ids += [span.first_id] * len(words(text[span.start:span.end]))
+        assert len(ids) == len(gone) and all(i in gone[n] for i, n in zip(ids, sorted(gone), strict=True))
+        assert row.n_removed == sum(span.end - span.start for span in row.removed)
 
 
 def test_repeated_passages_that_lines_do_not_show(spark):
@@ -133,15 +132,23 @@ def test_repeated_passages_that_lines_do_not_show(spark):
     changed = f"{own[2]}\n{'. '.join(lines[:2])}.\nAn own line, which nobody else has.\n{'. '.join(lines[2:])}\n{own[3]}"
     short = f"{own[4]} {' '.join(clauses(1, 3))} {own[5]}"     # 21 words in common
     rows = [(1, f"{own[0]} {passage}"), (2, inside), (3, changed), (4, short), (5, own[6])]
-    found = {r.doc_id: r for r in remove_repeated_lines(documents(spark, rows)).collect()}
+    found = {r.doc_id: r for r in remove_repeated_passages(documents(spark, rows)).collect()}
     assert found[1].text == rows[0][1] and found[4].text == short and found[5].text == own[6]
     assert not {r.first_id for r in found.values() for r in r.removed} - {1}
-    gone = [" ".join(inside[s.start:s.end] for s in found[2].removed), found[3].text]
-    assert len(words(gone[0])) >= 49 and gone[0] in passage
-    assert gone[1].split("\n")[0] == own[2] and gone[1].endswith(own[3])
-    assert len(words(gone[1])) == len(words(own[2] + " " + own[3])) + 7
+    assert [inside[s.start:s.end] for s in found[2].removed] == [passage]
+    assert found[2].text == f"{own[1][:200]} {own[1][200:]}"
+    assert found[3].text == changed and not found[3].removed   # 28 and 35 words in a row
+
+
+def test_repeated_passages_without_marks(spark):
+    passage, own = sentences(1, 1, 50)[0], sentences(2, 8, 70)
+    fewer = passage.split(" ", 1)[1]
+    rows = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} ({passage.upper()}), {own[3]}"),
+            (3, f"{own[4]} {fewer} {own[5]}"), (4, f"{own[6]} {passage}")]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: f"{own[2]} {own[3]}", 3: rows[2][1], 4: f"{own[6]} "}
 
 
-@pytest.mark.parametrize("work", [exact_copies, near_copies, remove_repeated_lines])
+@pytest.mark.parametrize("work", [exact_copies, near_copies, remove_repeated_passages])
 def test_no_documents(spark, work):
     assert work(documents(spark, [])).collect() == []
